@@ -109,7 +109,12 @@ def compare_wide(values: DataFrame, by: list[str] | tuple = (), value: str = "va
     ``cdf`` is the normal distribution lookup table; without it the exact tail is used.
     The lookup table has a fixed size (one row per 0.001 of z), so it is broadcast.
     """
-    w = welch_columns(arm_moments(values, by, value))
+    return wide_from_moments(arm_moments(values, by, value), by, cdf)
+
+
+def wide_from_moments(moments: DataFrame, by: list[str] | tuple = (), cdf: DataFrame | None = None) -> DataFrame:
+    """The wide comparison from both arms' exact moments (``n_*, s1_*, s2_*, arm_*`` for c and t)."""
+    w = welch_columns(moments)
     w = w.withColumn("t_stat", round_half_away(F.col("t_raw"), 4))
     if cdf is not None:
         table = F.broadcast(cdf.select(F.col("score").cast("decimal(18,3)").alias("_score"),

@@ -21,11 +21,20 @@ from experiment_analytics.functions.numeric import cohort_of, ts
 UNIT_KEYS = ["experiment", "experiment_group", "user_id"]
 
 
+def at_first_exposure(column: str) -> Column:
+    """Aggregate: the value of ``column`` on the unit's earliest non-null exposure row; among
+    several such rows the smallest non-null value; NULL if there is none."""
+    c = F.col(column)
+    pick = F.when(F.col("occurred_at").isNotNull(),
+                  F.struct(F.col("occurred_at").alias("t"), c.isNull().alias("missing"), c.alias("v")))
+    return F.min(pick)["v"]
+
+
 def experiment_units(assignments: DataFrame, members: DataFrame, experiment: str | None = None,
                      arms: list[str] | None = None, member_columns: tuple[str, ...] = ("activated_at",),
-                     keep_unknown: bool = False) -> DataFrame:
+                     exposure_columns: tuple[str, ...] = (), keep_unknown: bool = False) -> DataFrame:
     """One row per unit: ``experiment, experiment_group, user_id, treatment_start`` plus
-    the requested ``members`` columns.
+    the requested ``members`` columns and ``exposure_columns`` of the first exposure row.
 
     ``experiment`` and ``arms`` restrict the units (NULL arms are never units). With
     ``keep_unknown`` the accounts missing from ``members`` are kept with NULL member columns.
@@ -35,10 +44,11 @@ def experiment_units(assignments: DataFrame, members: DataFrame, experiment: str
         rows = rows.where(F.col("experiment") == F.lit(experiment))
     if arms is not None:
         rows = rows.where(F.col("experiment_group").isin(*arms))
-    units = rows.groupBy(*UNIT_KEYS).agg(F.min("occurred_at").alias("treatment_start"))
+    units = rows.groupBy(*UNIT_KEYS).agg(F.min("occurred_at").alias("treatment_start"),
+                                         *[at_first_exposure(c).alias(c) for c in exposure_columns])
     known = members.select("user_id", *member_columns)
     return units.join(known, "user_id", "left" if keep_unknown else "inner").select(
-        *UNIT_KEYS, "treatment_start", *member_columns)
+        *UNIT_KEYS, "treatment_start", *exposure_columns, *member_columns)
 
 
 def experiment_population(assignments: DataFrame, members: DataFrame, experiment: str) -> DataFrame:

@@ -14,12 +14,13 @@ is left out, one with attributed rows but none of the metric's events scores 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.functions.numeric import cohort_of, ts
 from experiment_analytics.operators.attribution import HEADLINE, UnitMetrics, attribute, unit_metrics
-from experiment_analytics.operators.comparison import compare_report, compare_wide
+from experiment_analytics.operators.comparison import (REPORT_COLUMNS, compare_report, compare_wide, report_rows,
+                                                        wide_from_moments)
 from experiment_analytics.operators.population import experiment_units, role_of
 from experiment_analytics.sources.tables import Tables
 from experiment_analytics.spec import ExperimentSpec
@@ -33,13 +34,14 @@ def existing_only(spec: ExperimentSpec) -> Column:
 
 
 def analysed_units(tables: Tables, spec: ExperimentSpec, *, metrics: UnitMetrics = HEADLINE,
-                   member_columns: tuple[str, ...] = ("activated_at",), unit_filter: Column | None = None,
-                   normalize: bool = False, strategy: str = "auto") -> DataFrame:
+                   member_columns: tuple[str, ...] = ("activated_at",), exposure_columns: tuple[str, ...] = (),
+                   unit_filter: Column | None = None, normalize: bool = False, strategy: str = "auto") -> DataFrame:
     """One row per analysed unit of ``spec.experiment`` with its metrics and ``role``.
 
     ``unit_filter`` restricts the units before the activity join (e.g. existing accounts).
     """
-    units = experiment_units(tables.assignments, tables.members, spec.experiment, member_columns=member_columns)
+    units = experiment_units(tables.assignments, tables.members, spec.experiment, member_columns=member_columns,
+                             exposure_columns=exposure_columns)
     if unit_filter is not None:
         units = units.where(unit_filter)
     attributed = attribute(units, tables.activity, end=spec.end, event_type=spec.event_type,
@@ -76,3 +78,133 @@ def cohort_metric_report(tables: Tables, spec: ExperimentSpec, metrics: list[str
     units = units.withColumn("cohort", cohort_of("activated_at", ts(spec.cutoff))).where(F.col("cohort").isNotNull())
     values = units.unpivot(["experiment", "experiment_group", "role", "cohort"], metrics, "metric", "value")
     return compare_report(values, by=["metric", "cohort"], cdf=tables.normal_cdf)
+
+
+def segment_report(tables: Tables, spec: ExperimentSpec, segment: str, metric: str = "logins",
+                   exposure_columns: tuple[str, ...] = (), member_columns: tuple[str, ...] = ("activated_at",),
+                   segment_expr: Column | None = None) -> DataFrame:
+    """The report of ``metric`` within each value of a unit attribute (NULL its own segment).
+
+    The attribute is an exposure-row column (location, device), a member column
+    (language) or ``segment_expr`` over the unit's columns (tenure). Segments with an
+    empty arm have no rows.
+    """
+    units = analysed_units(tables, spec, member_columns=member_columns, exposure_columns=exposure_columns)
+    seg = F.col(segment) if segment_expr is None else segment_expr
+    values = units.select(seg.alias(segment), "experiment", "experiment_group", "role", F.col(metric).alias("value"))
+    return compare_report(values, by=[segment], cdf=tables.normal_cdf)
+
+
+# Tenure bands at exposure, in days since activation (upper bound exclusive).
+TENURE_SEGMENTS_DAYS = [(30, "under_30d"), (182, "30d_to_182d"), (365, "182d_to_365d")]
+
+
+def tenure_segment(exposure: Column, activated_at: Column) -> Column:
+    """Account tenure at exposure: under 30 days (negative included), under 182, under 365,
+    over 365, or ``unknown`` without an activation."""
+    micros = F.timestamp_diff("MICROSECOND", activated_at, exposure)
+    label = F.when(activated_at.isNull(), F.lit("unknown"))
+    for days, name in TENURE_SEGMENTS_DAYS:
+        label = label.when(micros < F.lit(days * 86_400_000_000), F.lit(name))
+    return label.otherwise(F.lit("over_365d"))
+
+
+def event_name_reports(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+    """The report of the per-unit count of every event name among attributed rows.
+
+    Every analysed unit takes part in every name's comparison, with 0 when it has no
+    such row. The zeros are never materialised: per name and arm, ``sum x`` and
+    ``sum x^2`` come from the units that have the name, and ``n`` is the arm's number
+    of analysed units, joined in from a one-row-per-experiment table. Both come from
+    one aggregate of the attributed rows per unit and name.
+    """
+    units = experiment_units(tables.assignments, tables.members, spec.experiment, member_columns=())
+    attributed = attribute(units, tables.activity, end=spec.end, event_type=spec.event_type)
+    role = role_of(F.col("experiment_group"), spec.control, spec.treatment)
+    unit_keys = ["experiment", "experiment_group", "user_id"]
+    per_unit_name = (attributed.withColumn("role", role).where(F.col("role").isNotNull())
+                     .groupBy(*unit_keys, "role", "event_name").agg(F.count(F.lit(1)).alias("x")))
+    arm_sizes = (per_unit_name.select(*unit_keys, "role").distinct()
+                 .groupBy("experiment").agg(F.count_if(F.col("role") == "control").alias("n_c"),
+                                            F.count_if(F.col("role") == "treatment").alias("n_t")))
+    x = F.col("x")
+    sums = (per_unit_name.where(F.col("event_name").isNotNull()).groupBy("event_name", "experiment").agg(
+        F.coalesce(F.sum(F.when(F.col("role") == "control", x)), F.lit(0)).alias("s1_c"),
+        F.coalesce(F.sum(F.when(F.col("role") == "control", x * x)), F.lit(0)).alias("s2_c"),
+        F.coalesce(F.sum(F.when(F.col("role") == "treatment", x)), F.lit(0)).alias("s1_t"),
+        F.coalesce(F.sum(F.when(F.col("role") == "treatment", x * x)), F.lit(0)).alias("s2_t")))
+    # arm_sizes has one row per experiment: safe to broadcast.
+    moments = (sums.join(F.broadcast(arm_sizes), "experiment")
+               .where((F.col("n_c") > 0) & (F.col("n_t") > 0))
+               .withColumn("arm_c", F.lit(spec.control)).withColumn("arm_t", F.lit(spec.treatment)))
+    return report_rows(wide_from_moments(moments, ["event_name"], tables.normal_cdf), ["event_name"])
+
+
+def exposed_units_with(tables: Tables, spec: ExperimentSpec, per_unit: DataFrame, value: str,
+                       units: DataFrame) -> DataFrame:
+    """All ``units`` with ``value`` from ``per_unit`` (0 where a unit has none) and ``role``."""
+    keys = ["experiment", "experiment_group", "user_id"]
+    return (units.join(per_unit.select(*keys, value), keys, "left")
+            .withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("bigint"))
+            .withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment)))
+
+
+def intent_to_treat_report(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+    """The login report over every exposed known unit; units without activity score 0."""
+    units = experiment_units(tables.assignments, tables.members, spec.experiment, member_columns=())
+    units = units.where(F.col("treatment_start").isNotNull())
+    attributed = attribute(units, tables.activity, end=spec.end, event_type=spec.event_type)
+    per_unit = unit_metrics(attributed, ["experiment", "experiment_group", "user_id"],
+                            UnitMetrics(counts={"logins": "login"}, days={}))
+    values = exposed_units_with(tables, spec, per_unit, "logins", units)
+    return compare_report(values.withColumnRenamed("logins", "value"), cdf=tables.normal_cdf)
+
+
+def pre_exposure_units(tables: Tables, spec: ExperimentSpec, days: int = 28,
+                       member_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Every unit with a non-null exposure and its logins in the ``days`` before exposure (0 allowed)."""
+    units = experiment_units(tables.assignments, tables.members, spec.experiment, member_columns=member_columns)
+    units = units.where(F.col("treatment_start").isNotNull())
+    windowed = (units.select("experiment", "experiment_group", "user_id", "treatment_start")
+                .withColumn("_pre_start", F.col("treatment_start") - F.make_dt_interval(F.lit(days)))
+                .withColumn("window_end", F.col("treatment_start")))
+    attributed = attribute(windowed, tables.activity, event_type=spec.event_type, start_col="_pre_start")
+    per_unit = (attributed.where(F.col("event_name") == F.lit("login"))
+                .groupBy("experiment", "experiment_group", "user_id").agg(F.count(F.lit(1)).alias("pre_logins")))
+    return exposed_units_with(tables, spec, per_unit, "pre_logins", units)
+
+
+def pre_exposure_balance(tables: Tables, spec: ExperimentSpec, days: int = 28) -> DataFrame:
+    """A/A check: the login report on the ``days`` before each unit's exposure."""
+    units = pre_exposure_units(tables, spec, days)
+    values = units.select("experiment", "experiment_group", "role", F.col("pre_logins").alias("value"))
+    return compare_report(values, cdf=tables.normal_cdf)
+
+
+def pooled_cap(values: DataFrame, value: str, level: float) -> DataFrame:
+    """Per experiment, the smallest value c with at least ``level`` of the units at or below c.
+
+    Works on the frequency table of values (one row per experiment and distinct value,
+    far fewer than units), with a running sum in value order.
+    """
+    freq = values.groupBy("experiment", F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("f"))
+    running = Window.partitionBy("experiment").orderBy("v").rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+    whole = Window.partitionBy("experiment")
+    millionths = int(round(level * 1_000_000))
+    return (freq.withColumn("cum", F.sum("f").over(running)).withColumn("n", F.sum("f").over(whole))
+            .where(F.col("cum") * F.lit(1_000_000) >= F.col("n") * F.lit(millionths))
+            .groupBy("experiment").agg(F.min("v").cast("bigint").alias("cap")))
+
+
+def winsorized_report(tables: Tables, spec: ExperimentSpec, metric: str = "logins", level: float = 0.99) -> DataFrame:
+    """The report after capping each unit's value at the pooled ``level`` quantile of both arms."""
+    units = analysed_units(tables, spec).where(F.col("role").isNotNull())
+    cap = pooled_cap(units, metric, level)
+    # one row per experiment
+    capped = units.join(F.broadcast(cap), "experiment")
+    values = capped.select("experiment", "experiment_group", "role",
+                           F.least(F.col(metric), F.col("cap")).alias("value"))
+    rows = compare_report(values, cdf=tables.normal_cdf)
+    return rows.join(F.broadcast(cap), "experiment").select(
+        "experiment", "experiment_group", "cap", *REPORT_COLUMNS[2:])

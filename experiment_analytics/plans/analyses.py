@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from experiment_analytics.operators import reports
+from experiment_analytics.operators import reports, scorecards
 from experiment_analytics.operators.attribution import attribute
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
 from experiment_analytics.operators.comparison import arm_summary as _arm_summary
@@ -17,7 +17,7 @@ from experiment_analytics.operators.population import experiment_population as _
 from experiment_analytics.operators.population import experiment_units
 from experiment_analytics.operators.population import user_cohort_labels as _user_cohort_labels
 from experiment_analytics.sources.tables import load_tables, read_table
-from experiment_analytics.spec import PUBLISHER_UPDATE
+from experiment_analytics.spec import INBOX_DIGEST_HOLDOUT, PUBLISHER_UPDATE
 
 
 def login_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +81,63 @@ def activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assignment rows per arm and activation month, across all experiments."""
     t = load_tables(spark, data_dir)
     return _activation_cohorts(t.assignments, t.members)
+
+
+def event_name_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every engagement event name's count per unit."""
+    return reports.event_name_reports(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+
+
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest test's arm against its holdout on logins, in the digest test's own window."""
+    return reports.metric_report(load_tables(spark, data_dir), INBOX_DIGEST_HOLDOUT, "logins")
+
+
+def engagement_event_normalization_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report with event types and names trimmed and lower-cased before matching."""
+    return reports.metric_report(load_tables(spark, data_dir), PUBLISHER_UPDATE, "logins", normalize=True)
+
+
+def location_segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report within each country recorded at a unit's first exposure."""
+    return reports.segment_report(load_tables(spark, data_dir), PUBLISHER_UPDATE, "location",
+                                  exposure_columns=("location",))
+
+
+def device_segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report within each device class recorded at a unit's first exposure."""
+    return reports.segment_report(load_tables(spark, data_dir), PUBLISHER_UPDATE, "device",
+                                  exposure_columns=("device",))
+
+
+def language_segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report within each account language."""
+    return reports.segment_report(load_tables(spark, data_dir), PUBLISHER_UPDATE, "language",
+                                  member_columns=("language",))
+
+
+def tenure_segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report by account tenure at exposure."""
+    return reports.segment_report(
+        load_tables(spark, data_dir), PUBLISHER_UPDATE, "tenure",
+        segment_expr=reports.tenure_segment(F.col("treatment_start"), F.col("activated_at")))
+
+
+def intent_to_treat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report over every exposed known unit, inactive units counting as 0."""
+    return reports.intent_to_treat_report(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+
+
+def pre_exposure_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A/A check on logins in the 28 days before each unit's exposure."""
+    return reports.pre_exposure_balance(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+
+
+def winsorized_login_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report with per-unit counts capped at the pooled 99th percentile."""
+    return reports.winsorized_report(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+
+
+def all_experiments_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both arms' means, statistic and p-value per experiment and headline metric."""
+    return scorecards.all_experiments_scorecard(load_tables(spark, data_dir))

@@ -152,3 +152,138 @@ vals AS (
   SELECT 'messages', cohort, experiment, experiment_group, messages FROM labelled WHERE cohort IS NOT NULL
 ),
 {_report_tail(by='metric, cohort')}"""
+
+
+def _segment_report(segment_sql: str, segment: str) -> str:
+    return f"""WITH {_units('publisher_update')},
+{_per_unit('2014-07-01')},
+seg AS ({segment_sql}),
+vals AS (
+  SELECT s.{segment}, p.experiment, p.experiment_group, p.logins AS value
+  FROM per_unit p JOIN seg s ON s.experiment_group = p.experiment_group AND s.user_id = p.user_id
+),
+{_report_tail(by=segment)}"""
+
+
+def _first_exposure_column(column: str) -> str:
+    return f"""SELECT experiment_group, user_id, {column} FROM (
+    SELECT experiment_group, user_id, {column},
+           ROW_NUMBER() OVER (PARTITION BY experiment_group, user_id
+                              ORDER BY occurred_at, {column} NULLS LAST) AS rn
+    FROM assignments
+    WHERE experiment = 'publisher_update' AND experiment_group IS NOT NULL AND occurred_at IS NOT NULL
+  ) WHERE rn = 1"""
+
+
+LOCATION_SEGMENT_REPORTS_SQL = _segment_report(_first_exposure_column("location"), "location")
+DEVICE_SEGMENT_REPORTS_SQL = _segment_report(_first_exposure_column("device"), "device")
+LANGUAGE_SEGMENT_REPORTS_SQL = _segment_report(
+    "SELECT u.experiment_group, u.user_id, m.language FROM units u JOIN members m ON m.user_id = u.user_id",
+    "language")
+TENURE_SEGMENT_REPORTS_SQL = _segment_report(
+    """SELECT experiment_group, user_id,
+         CASE WHEN activated_at IS NULL THEN 'unknown'
+              WHEN treatment_start < activated_at + INTERVAL 30 DAY THEN 'under_30d'
+              WHEN treatment_start < activated_at + INTERVAL 182 DAY THEN '30d_to_182d'
+              WHEN treatment_start < activated_at + INTERVAL 365 DAY THEN '182d_to_365d'
+              ELSE 'over_365d' END AS tenure
+       FROM units""",
+    "tenure")
+
+HOLDOUT_REPORT_SQL = f"""WITH {_units('inbox_digest')},
+{_per_unit('2014-06-20')},
+vals AS (SELECT experiment, experiment_group, logins AS value FROM per_unit),
+{_report_tail(control='holdout')}"""
+
+ENGAGEMENT_EVENT_NORMALIZATION_REPORT_SQL = f"""WITH {_units('publisher_update')},
+per_unit AS (
+  SELECT u.experiment, u.experiment_group, u.user_id,
+         COUNT(*) FILTER (WHERE LOWER(TRIM(e.event_name)) = 'login') AS logins
+  FROM units u JOIN activity e
+    ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start
+   AND e.occurred_at < TIMESTAMP '2014-07-01' AND LOWER(TRIM(e.event_type)) = 'engagement'
+  GROUP BY ALL
+),
+vals AS (SELECT experiment, experiment_group, logins AS value FROM per_unit),
+{_report_tail()}"""
+
+EVENT_NAME_REPORTS_SQL = f"""WITH {_units('publisher_update')},
+att AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, e.event_name
+  FROM units u JOIN activity e
+    ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start
+   AND e.occurred_at < TIMESTAMP '2014-07-01' AND e.event_type = 'engagement'
+),
+analysed AS (SELECT DISTINCT experiment, experiment_group, user_id FROM att),
+names AS (SELECT DISTINCT event_name FROM att WHERE event_name IS NOT NULL),
+cnt AS (SELECT experiment_group, user_id, event_name, COUNT(*) AS c FROM att GROUP BY ALL),
+vals AS (
+  SELECT n.event_name, a.experiment, a.experiment_group, COALESCE(c.c, 0) AS value
+  FROM analysed a CROSS JOIN names n
+  LEFT JOIN cnt c ON c.experiment_group = a.experiment_group AND c.user_id = a.user_id
+                 AND c.event_name = n.event_name
+),
+{_report_tail(by='event_name')}"""
+
+INTENT_TO_TREAT_REPORT_SQL = f"""WITH {_units('publisher_update')},
+per_unit AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, COUNT(e.user_id) AS logins
+  FROM units u LEFT JOIN activity e
+    ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start
+   AND e.occurred_at < TIMESTAMP '2014-07-01' AND e.event_type = 'engagement' AND e.event_name = 'login'
+  WHERE u.treatment_start IS NOT NULL
+  GROUP BY ALL
+),
+vals AS (SELECT experiment, experiment_group, logins AS value FROM per_unit),
+{_report_tail()}"""
+
+PRE_EXPOSURE_BALANCE_SQL = f"""WITH {_units('publisher_update')},
+per_unit AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, COUNT(e.user_id) AS logins
+  FROM units u LEFT JOIN activity e
+    ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start - INTERVAL 28 DAY
+   AND e.occurred_at < u.treatment_start AND e.event_type = 'engagement' AND e.event_name = 'login'
+  WHERE u.treatment_start IS NOT NULL
+  GROUP BY ALL
+),
+vals AS (SELECT experiment, experiment_group, logins AS value FROM per_unit),
+{_report_tail()}"""
+
+WINSORIZED_LOGIN_REPORT_SQL = f"""WITH {_units('publisher_update')},
+{_per_unit('2014-07-01')},
+pooled AS (SELECT logins AS v FROM per_unit WHERE experiment_group IN ('control_group', 'test_group')),
+freq AS (SELECT v, COUNT(*) AS f FROM pooled GROUP BY v),
+cum AS (SELECT v, SUM(f) OVER (ORDER BY v) AS c, SUM(f) OVER () AS n FROM freq),
+capt AS (SELECT CAST(MIN(v) AS BIGINT) AS cap FROM cum WHERE c * 100 >= 99 * n),
+vals AS (SELECT experiment, experiment_group, LEAST(logins, (SELECT cap FROM capt)) AS value FROM per_unit),
+report AS (WITH {_report_tail()})
+SELECT experiment, experiment_group, (SELECT cap FROM capt) AS cap, users, treatment_percent, total, average,
+       rate_difference, rate_lift, stdev, t_stat, p_value
+FROM report"""
+
+ALL_EXPERIMENTS_SCORECARD_SQL = f"""WITH units AS (
+  SELECT a.experiment, a.experiment_group, a.user_id, MIN(a.occurred_at) AS treatment_start, m.activated_at
+  FROM assignments a JOIN members m ON m.user_id = a.user_id
+  WHERE a.experiment_group IS NOT NULL
+  GROUP BY a.experiment, a.experiment_group, a.user_id, m.activated_at
+),
+per_unit AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, u.activated_at, s.cutoff_at,
+         COUNT(*) FILTER (WHERE e.event_name = 'login') AS logins,
+         COUNT(DISTINCT CASE WHEN e.event_name = 'login' THEN CAST(e.occurred_at AS DATE) END) AS login_days,
+         COUNT(*) FILTER (WHERE e.event_name = 'send_message') AS messages
+  FROM units u JOIN experiment_specs s ON s.experiment = u.experiment
+  JOIN activity e ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start
+   AND e.occurred_at < s.ends_at AND e.event_type = s.event_type
+  GROUP BY ALL
+),
+vals AS (
+  SELECT 'logins' AS metric, experiment, experiment_group, logins AS value FROM per_unit
+  UNION ALL SELECT 'login_days', experiment, experiment_group, login_days FROM per_unit
+  UNION ALL SELECT 'messages', experiment, experiment_group, messages FROM per_unit
+    WHERE cutoff_at IS NULL OR activated_at < cutoff_at
+),
+report AS (WITH {_report_tail(by='metric')})
+SELECT t.experiment, t.metric, c.average AS control_group, t.average AS treatment_group, t.t_stat, t.p_value
+FROM report t JOIN report c ON c.experiment = t.experiment AND c.metric = t.metric
+WHERE t.experiment_group = 'test_group' AND c.experiment_group = 'control_group'"""

@@ -19,6 +19,17 @@ CASES = [
     ("attributed_events", sql.ATTRIBUTED_EVENTS_SQL),
     ("user_cohort_labels", sql.USER_COHORT_LABELS_SQL),
     ("activation_cohorts", sql.ACTIVATION_COHORTS_SQL),
+    ("event_name_reports", sql.EVENT_NAME_REPORTS_SQL),
+    ("holdout_report", sql.HOLDOUT_REPORT_SQL),
+    ("engagement_event_normalization_report", sql.ENGAGEMENT_EVENT_NORMALIZATION_REPORT_SQL),
+    ("location_segment_reports", sql.LOCATION_SEGMENT_REPORTS_SQL),
+    ("device_segment_reports", sql.DEVICE_SEGMENT_REPORTS_SQL),
+    ("language_segment_reports", sql.LANGUAGE_SEGMENT_REPORTS_SQL),
+    ("tenure_segment_reports", sql.TENURE_SEGMENT_REPORTS_SQL),
+    ("intent_to_treat_report", sql.INTENT_TO_TREAT_REPORT_SQL),
+    ("pre_exposure_balance", sql.PRE_EXPOSURE_BALANCE_SQL),
+    ("winsorized_login_report", sql.WINSORIZED_LOGIN_REPORT_SQL),
+    ("all_experiments_scorecard", sql.ALL_EXPERIMENTS_SCORECARD_SQL),
 ]
 
 
