@@ -208,3 +208,28 @@ def winsorized_report(tables: Tables, spec: ExperimentSpec, metric: str = "login
     rows = compare_report(values, cdf=tables.normal_cdf)
     return rows.join(F.broadcast(cap), "experiment").select(
         "experiment", "experiment_group", "cap", *REPORT_COLUMNS[2:])
+
+
+def population_funnel(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+    """Per arm: assignment rows, distinct assigned accounts, known accounts, analysed units and
+    analysed units without a login, to show where units leave the reports."""
+    rows = (tables.assignments.where((F.col("experiment") == spec.experiment)
+                                     & F.col("experiment_group").isNotNull())
+            .groupBy("experiment_group", "user_id").agg(F.count(F.lit(1)).alias("rows")))
+    known = tables.members.select("user_id", F.lit(True).alias("_known"))
+    analysed = analysed_units(tables, spec, member_columns=()).select(
+        "experiment_group", "user_id", F.lit(True).alias("_analysed"), (F.col("logins") == 0).alias("_zero"))
+    marked = rows.join(known, "user_id", "left").join(analysed, ["experiment_group", "user_id"], "left")
+    return marked.groupBy("experiment_group").agg(
+        F.sum("rows").cast("bigint").alias("assignment_rows"), F.count(F.lit(1)).alias("assigned_users"),
+        F.count_if(F.col("_known")).alias("known_users"), F.count_if(F.col("_analysed")).alias("analysed_users"),
+        F.count_if(F.col("_zero")).alias("zero_login_users"))
+
+
+def arm_in_other_experiment(assignments: DataFrame, experiment: str) -> DataFrame:
+    """Per account: its arm in ``experiment`` if it holds exactly one distinct non-null arm there,
+    ``'several'`` if more (accounts with none are absent)."""
+    held = (assignments.where((F.col("experiment") == experiment) & F.col("experiment_group").isNotNull())
+            .groupBy("user_id").agg(F.collect_set("experiment_group").alias("_arms")))
+    return held.select("user_id", F.when(F.size("_arms") == 1, F.col("_arms")[0])
+                       .otherwise(F.lit("several")).alias("other_arm"))

@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from experiment_analytics.operators import reports, scorecards
+from experiment_analytics.functions.normal import normal_two_sided_p
+from experiment_analytics.functions.numeric import cohort_of, ts
+from experiment_analytics.operators import inference, reports, scorecards
 from experiment_analytics.operators.attribution import attribute
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
 from experiment_analytics.operators.comparison import arm_summary as _arm_summary
 from experiment_analytics.operators.population import experiment_population as _experiment_population
-from experiment_analytics.operators.population import experiment_units
+from experiment_analytics.operators.population import experiment_units, role_of
 from experiment_analytics.operators.population import user_cohort_labels as _user_cohort_labels
 from experiment_analytics.sources.tables import load_tables, read_table
-from experiment_analytics.spec import INBOX_DIGEST_HOLDOUT, PUBLISHER_UPDATE
+from experiment_analytics.spec import INBOX_DIGEST_HOLDOUT, ONBOARDING_CHECKLIST, PUBLISHER_UPDATE
 
 
 def login_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +143,119 @@ def winsorized_login_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_experiments_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both arms' means, statistic and p-value per experiment and headline metric."""
     return scorecards.all_experiments_scorecard(load_tables(spark, data_dir))
+
+
+def population_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned, known, analysed and zero-login accounts per arm of the publisher test."""
+    return reports.population_funnel(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+
+
+def cross_experiment_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login effect split by the arm the same account holds in the concurrent digest test."""
+    t = load_tables(spark, data_dir)
+    units = reports.analysed_units(t, PUBLISHER_UPDATE, member_columns=())
+    other = reports.arm_in_other_experiment(t.assignments, INBOX_DIGEST_HOLDOUT.experiment)
+    units = units.join(other, "user_id", "left").withColumn("other_arm", F.coalesce("other_arm", F.lit("none")))
+    w = inference.welch_by(units.withColumnRenamed("logins", "value"), ["other_arm"])
+    return w.select("other_arm", F.col("n_c").alias("n_control"), F.col("n_t").alias("n_treatment"),
+                    F.col("m_c").alias("control_average"), F.col("m_t").alias("treatment_average"),
+                    F.col("diff").alias("difference"), F.col("t_raw").alias("t_stat"), "p_value")
+
+
+def post_stratified_login_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login effect within existing, new and unknown-activation strata, combined by size."""
+    t = load_tables(spark, data_dir)
+    units = reports.analysed_units(t, PUBLISHER_UPDATE)
+    stratum = cohort_of("activated_at", ts(PUBLISHER_UPDATE.cutoff), null_label="unknown")
+    values = units.select("experiment", "experiment_group", "role", stratum.alias("stratum"),
+                          F.col("logins").alias("value"))
+    return inference.post_stratified_difference(values, "stratum")
+
+
+def _headline_values(t, spec=PUBLISHER_UPDATE) -> DataFrame:
+    """Per-unit headline values in long form: logins and login days of every analysed unit,
+    messages of the existing accounts only."""
+    units = reports.analysed_units(t, spec)
+    values = units.unpivot(["experiment", "experiment_group", "role", "activated_at"],
+                           reports.HEADLINE_METRICS, "metric", "value")
+    return values.where((F.col("metric") != "messages") | (F.col("activated_at") < ts(spec.cutoff)))
+
+
+def mean_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for the difference in means of the three headline metrics."""
+    return inference.mean_difference_intervals(_headline_values(load_tables(spark, data_dir)))
+
+
+def minimum_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest detectable difference per headline metric at 5% two-sided and 80% power."""
+    return inference.minimum_detectable_effect(_headline_values(load_tables(spark, data_dir)))
+
+
+def rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney comparison of the arms for the three headline metrics."""
+    return inference.rank_sum_test(_headline_values(load_tables(spark, data_dir)))
+
+
+def message_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of analysed units that sent a message, test versus control."""
+    units = reports.analysed_units(load_tables(spark, data_dir), PUBLISHER_UPDATE, member_columns=())
+    return inference.two_proportion_rows(units, F.col("messages") > 0, "converted")
+
+
+def messages_per_login_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per login as a ratio of totals per arm, with a delta-method z-test."""
+    units = reports.analysed_units(load_tables(spark, data_dir), PUBLISHER_UPDATE, member_columns=())
+    return inference.ratio_of_totals(units, "messages", "logins")
+
+
+def company_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login comparison with company-clustered standard errors."""
+    units = reports.analysed_units(load_tables(spark, data_dir), PUBLISHER_UPDATE, member_columns=("company_id",))
+    return inference.cluster_robust_comparison(units, "logins", "company_id")
+
+
+def cuped_login_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login comparison adjusted by each unit's logins in the 28 days before exposure."""
+    t = load_tables(spark, data_dir)
+    units = reports.analysed_units(t, PUBLISHER_UPDATE, member_columns=())
+    pre = reports.pre_exposure_units(t, PUBLISHER_UPDATE).select("experiment", "experiment_group", "user_id",
+                                                                 "pre_logins")
+    joined = units.join(pre, ["experiment", "experiment_group", "user_id"], "left").withColumn(
+        "pre_logins", F.coalesce(F.col("pre_logins"), F.lit(0)))
+    return inference.cuped_comparison(joined, "logins", "pre_logins")
+
+
+def event_name_fdr_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment effect on every event name with Benjamini-Hochberg adjusted p-values."""
+    rows = reports.event_name_reports(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+    tests = rows.where(F.col("experiment_group") == PUBLISHER_UPDATE.treatment).select(
+        "event_name", "t_stat",
+        normal_two_sided_p(F.round(F.col("t_stat").try_cast("decimal(28,10)"), 3).cast("double")).alias("p_value"))
+    return inference.benjamini_hochberg(tests, "event_name").select(
+        "event_name", "t_stat", "p_value", "adjusted_p", "significant")
+
+
+def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test of an equal control/treatment split per experiment."""
+    t = load_tables(spark, data_dir)
+    return inference.sample_ratio_mismatch(t.assignments, t.experiment_specs)
+
+
+def activation_balance_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test that the publisher test's arms draw evenly across activation months."""
+    t = load_tables(spark, data_dir)
+    return inference.activation_balance_test(t.assignments, t.members, PUBLISHER_UPDATE.experiment)
+
+
+def onboarding_completion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of exposed new accounts finishing setup in the onboarding test, test versus control."""
+    t = load_tables(spark, data_dir)
+    spec = ONBOARDING_CHECKLIST
+    units = experiment_units(t.assignments, t.members, spec.experiment, member_columns=())
+    done = (attribute(units.where(F.col("treatment_start").isNotNull()), t.activity, end=spec.end,
+                      event_type=spec.event_type)
+            .where(F.col("event_name") == "finish_setup")
+            .select("experiment", "experiment_group", "user_id").distinct().withColumn("_done", F.lit(True)))
+    marked = (units.join(done, ["experiment", "experiment_group", "user_id"], "left")
+              .withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment)))
+    return inference.two_proportion_rows(marked, F.col("_done"), "completed")

@@ -37,6 +37,14 @@ INBOX_DIGEST_HOLDOUT = ExperimentSpec(
     cutoff="2014-05-15 00:00:00",
 )
 
+# The onboarding checklist test: new accounts, onboarding events, closes on July 15.
+ONBOARDING_CHECKLIST = ExperimentSpec(
+    experiment="onboarding_checklist",
+    end="2014-07-15 00:00:00",
+    event_type="onboarding",
+    cutoff=None,
+)
+
 # Event names of the headline metrics.
 LOGIN = "login"
 SEND_MESSAGE = "send_message"
