@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from experiment_analytics.functions.normal import normal_two_sided_p
 from experiment_analytics.functions.numeric import cohort_of, ts
-from experiment_analytics.operators import inference, reports, scorecards
+from experiment_analytics.operators import inference, reports, resampling, scorecards, uplift
 from experiment_analytics.operators.attribution import attribute
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
 from experiment_analytics.operators.comparison import arm_summary as _arm_summary
@@ -259,3 +259,31 @@ def onboarding_completion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = (units.join(done, ["experiment", "experiment_group", "user_id"], "left")
               .withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment)))
     return inference.two_proportion_rows(marked, F.col("_done"), "completed")
+
+
+def _login_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.analysed_units(load_tables(spark, data_dir), PUBLISHER_UPDATE, member_columns=())
+
+
+def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile bootstrap 95% interval of the relative lift in logins per unit."""
+    return resampling.bootstrap_lift_interval(_login_units(spark, data_dir), "logins")
+
+
+def permutation_test_p_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Randomisation test of the difference in mean logins per unit."""
+    return resampling.permutation_test(_login_units(spark, data_dir), "logins")
+
+
+def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected login uplift of every analysed unit from a two-model regression fitted on the
+    units of each arm (features: pre-period logins, tenure, language, device, country)."""
+    t = load_tables(spark, data_dir)
+    units = reports.analysed_units(t, PUBLISHER_UPDATE, member_columns=("activated_at", "language"),
+                                   exposure_columns=("device", "location"))
+    pre = reports.pre_exposure_units(t, PUBLISHER_UPDATE).select("experiment", "experiment_group", "user_id",
+                                                                 "pre_logins")
+    units = units.join(pre, ["experiment", "experiment_group", "user_id"], "left").withColumn(
+        "pre_logins", F.coalesce(F.col("pre_logins"), F.lit(0)))
+    units = units.where(F.col("role").isNotNull())
+    return uplift.score_uplift(units, uplift.fit_uplift(units, "logins"))
