@@ -287,3 +287,328 @@ report AS (WITH {_report_tail(by='metric')})
 SELECT t.experiment, t.metric, c.average AS control_group, t.average AS treatment_group, t.t_stat, t.p_value
 FROM report t JOIN report c ON c.experiment = t.experiment AND c.metric = t.metric
 WHERE t.experiment_group = 'test_group' AND c.experiment_group = 'control_group'"""
+
+
+def _attributed(end: str = "2014-07-01", event_type: str = "engagement") -> str:
+    return f"""att AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, u.treatment_start, e.occurred_at, e.event_name,
+         e.ingested_at
+  FROM units u JOIN activity e
+    ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start
+   AND e.occurred_at < TIMESTAMP '{end}' AND e.event_type = '{event_type}'
+)"""
+
+
+POPULATION_FUNNEL_SQL = f"""WITH {_units('publisher_update')},
+{_per_unit('2014-07-01')},
+assigned AS (
+  SELECT experiment_group, user_id, COUNT(*) AS n FROM assignments
+  WHERE experiment = 'publisher_update' AND experiment_group IS NOT NULL GROUP BY ALL
+)
+SELECT r.experiment_group, CAST(SUM(r.n) AS BIGINT) AS assignment_rows, COUNT(*) AS assigned_users,
+       COUNT(*) FILTER (WHERE r.user_id IN (SELECT user_id FROM members)) AS known_users,
+       COUNT(p.user_id) AS analysed_users, COUNT(*) FILTER (WHERE p.logins = 0) AS zero_login_users
+FROM assigned r LEFT JOIN per_unit p ON p.experiment_group = r.experiment_group AND p.user_id = r.user_id
+GROUP BY r.experiment_group"""
+
+ACTIVITY_QUALITY_DAILY_SQL = """WITH g AS (
+  SELECT user_id, occurred_at, event_type, event_name, location, device, client, ingested_at, COUNT(*) AS c
+  FROM activity GROUP BY ALL
+)
+SELECT CAST(ingested_at AS DATE) AS arrival_day, CAST(SUM(c) AS BIGINT) AS rows,
+       CAST(SUM(c - 1) AS BIGINT) AS duplicate_rows,
+       CAST(SUM(CASE WHEN occurred_at IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_occurred_at,
+       CAST(SUM(CASE WHEN event_type IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_event_type,
+       CAST(SUM(CASE WHEN event_name IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_event_name,
+       CAST(SUM(CASE WHEN user_id IN (SELECT user_id FROM members) THEN 0 ELSE c END) AS BIGINT) AS unknown_user_rows,
+       CAST(SUM(CASE WHEN occurred_at IS NOT NULL AND ingested_at > occurred_at + INTERVAL 24 HOUR
+                     THEN c ELSE 0 END) AS BIGINT) AS late_rows,
+       CAST(SUM(CASE WHEN event_name IS NOT NULL AND event_name <> LOWER(TRIM(event_name))
+                     THEN c ELSE 0 END) AS BIGINT) AS nonstandard_names
+FROM g GROUP BY 1"""
+
+LATE_ARRIVAL_PROFILE_SQL = """WITH r AS (
+  SELECT occurred_at, ingested_at, (epoch_us(ingested_at) - epoch_us(occurred_at)) / 1e6 AS lateness
+  FROM activity WHERE occurred_at IS NOT NULL
+)
+SELECT CAST(occurred_at AS DATE) AS event_day, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lateness > 3600) AS late_1h, COUNT(*) FILTER (WHERE lateness > 86400) AS late_1d,
+       COUNT(*) FILTER (WHERE lateness > 604800) AS late_7d, MAX(lateness) AS max_lateness_seconds,
+       COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) > CAST(occurred_at AS DATE)) AS arrived_after_day_end
+FROM r GROUP BY 1"""
+
+ORPHAN_ACCOUNTS_SQL = """WITH a AS (
+  SELECT user_id, COUNT(*) AS n, MIN(occurred_at) AS mn, MAX(occurred_at) AS mx FROM assignments GROUP BY 1
+),
+e AS (SELECT user_id, COUNT(*) AS n, MIN(occurred_at) AS mn, MAX(occurred_at) AS mx FROM activity GROUP BY 1),
+ids AS (SELECT user_id FROM a UNION SELECT user_id FROM e)
+SELECT i.user_id, COALESCE(a.n, 0) AS assignment_rows, COALESCE(e.n, 0) AS activity_rows,
+       CASE WHEN a.mn IS NULL THEN e.mn WHEN e.mn IS NULL THEN a.mn ELSE LEAST(a.mn, e.mn) END AS first_seen,
+       CASE WHEN a.mx IS NULL THEN e.mx WHEN e.mx IS NULL THEN a.mx ELSE GREATEST(a.mx, e.mx) END AS last_seen
+FROM ids i LEFT JOIN a ON a.user_id = i.user_id LEFT JOIN e ON e.user_id = i.user_id
+WHERE i.user_id NOT IN (SELECT user_id FROM members)"""
+
+ASSIGNMENT_CONFLICTS_SQL = """SELECT experiment, user_id, list_sort(list(DISTINCT experiment_group)) AS arms,
+       MIN(occurred_at) AS first_exposure, MAX(occurred_at) AS last_exposure, COUNT(*) AS assignment_rows
+FROM assignments WHERE experiment IS NOT NULL AND experiment_group IS NOT NULL
+GROUP BY experiment, user_id HAVING COUNT(DISTINCT experiment_group) >= 2"""
+
+EXPERIMENT_OVERLAP_SQL = """WITH h AS (
+  SELECT DISTINCT experiment, experiment_group, user_id FROM assignments WHERE experiment_group IS NOT NULL
+)
+SELECT a.experiment AS experiment_a, a.experiment_group AS arm_a, b.experiment AS experiment_b,
+       b.experiment_group AS arm_b, COUNT(DISTINCT a.user_id) AS shared_accounts
+FROM h a JOIN h b ON a.user_id = b.user_id AND a.experiment < b.experiment
+GROUP BY 1, 2, 3, 4"""
+
+EXPOSURE_DAILY_COUNTS_SQL = """WITH f AS (
+  SELECT experiment, experiment_group, user_id, MIN(occurred_at) AS first FROM assignments
+  WHERE experiment_group IS NOT NULL AND occurred_at IS NOT NULL GROUP BY ALL
+),
+d AS (SELECT experiment, experiment_group, CAST(first AS DATE) AS day, COUNT(*) AS new_users FROM f GROUP BY ALL)
+SELECT experiment, experiment_group, day, new_users,
+       CAST(SUM(new_users) OVER (PARTITION BY experiment, experiment_group ORDER BY day) AS BIGINT) AS cumulative_users
+FROM d"""
+
+ACTIVATION_COHORTS_BY_EXPERIMENT_SQL = """WITH acc AS (
+  SELECT DISTINCT a.experiment, a.experiment_group, a.user_id,
+         CAST(DATE_TRUNC('month', m.activated_at) AS TIMESTAMP) AS activation_month
+  FROM assignments a JOIN members m ON m.user_id = a.user_id
+),
+g AS (SELECT experiment, experiment_group, activation_month, COUNT(*) AS users FROM acc GROUP BY ALL)
+SELECT experiment, experiment_group, activation_month, users,
+       users / SUM(users) OVER (PARTITION BY experiment, experiment_group) AS share
+FROM g"""
+
+ARM_COHORT_MIX_SQL = """WITH acc AS (
+  SELECT DISTINCT experiment, experiment_group, user_id FROM assignments WHERE experiment_group IS NOT NULL
+),
+j AS (
+  SELECT acc.experiment, acc.experiment_group, acc.user_id,
+         CASE WHEN m.activated_at IS NULL OR s.cutoff_at IS NULL THEN 'unknown'
+              WHEN m.activated_at < s.cutoff_at THEN 'existing' ELSE 'new' END AS cohort
+  FROM acc JOIN members m ON m.user_id = acc.user_id JOIN experiment_specs s ON s.experiment = acc.experiment
+),
+g AS (SELECT experiment, experiment_group, cohort, COUNT(*) AS users FROM j GROUP BY ALL)
+SELECT experiment, experiment_group, cohort, users,
+       users / SUM(users) OVER (PARTITION BY experiment, experiment_group) AS share
+FROM g"""
+
+DAILY_ARM_METRICS_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()},
+active AS (
+  SELECT experiment_group, CAST(occurred_at AS DATE) AS day, COUNT(DISTINCT user_id) AS active_units,
+         COUNT(*) FILTER (WHERE event_name = 'login') AS logins,
+         COUNT(*) FILTER (WHERE event_name = 'send_message') AS messages
+  FROM att GROUP BY ALL
+)
+SELECT a.experiment_group, a.day, a.active_units, a.logins, a.messages,
+       (SELECT COUNT(*) FROM units u WHERE u.experiment_group = a.experiment_group
+          AND CAST(u.treatment_start AS DATE) <= a.day) AS exposed_units
+FROM active a"""
+
+WEEKLY_RETENTION_BY_ARM_SQL = f"""WITH {_units('publisher_update')},
+w AS (
+  SELECT u.experiment_group, u.user_id, u.treatment_start, CAST(r.k AS INTEGER) AS week
+  FROM units u CROSS JOIN range(0, 4) r(k)
+  WHERE u.treatment_start IS NOT NULL
+    AND u.treatment_start + INTERVAL (7 * (r.k + 1)) DAY <= TIMESTAMP '2014-07-01'
+),
+m AS (
+  SELECT w.*, EXISTS (
+    SELECT 1 FROM activity e WHERE e.user_id = w.user_id AND e.event_type = 'engagement'
+      AND e.occurred_at >= w.treatment_start + INTERVAL (7 * w.week) DAY
+      AND e.occurred_at < w.treatment_start + INTERVAL (7 * (w.week + 1)) DAY) AS retained
+  FROM w
+)
+SELECT experiment_group, week, COUNT(*) AS eligible_units, COUNT(*) FILTER (WHERE retained) AS retained_units,
+       COUNT(*) FILTER (WHERE retained) / COUNT(*) AS retention
+FROM m GROUP BY ALL"""
+
+EVENT_MIX_BY_ARM_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()},
+g AS (
+  SELECT experiment_group, event_name, COUNT(*) AS rows, COUNT(DISTINCT user_id) AS units FROM att GROUP BY ALL
+)
+SELECT experiment_group, event_name, rows, units, rows / SUM(rows) OVER (PARTITION BY experiment_group) AS share
+FROM g"""
+
+HEAVY_USER_OUTLIERS_SQL = f"""WITH {_units('publisher_update')},
+{_per_unit('2014-07-01')},
+r AS (
+  SELECT experiment_group,
+         CAST(ROW_NUMBER() OVER (PARTITION BY experiment_group ORDER BY attributed_rows DESC, user_id) AS INTEGER)
+           AS rank,
+         user_id, attributed_rows, logins, messages,
+         attributed_rows / SUM(attributed_rows) OVER (PARTITION BY experiment_group) AS share_of_arm
+  FROM per_unit
+)
+SELECT * FROM r WHERE rank <= 20"""
+
+SESSIONS_PER_USER_REPORT_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()},
+lagged AS (
+  SELECT *, LAG(occurred_at) OVER (PARTITION BY experiment_group, user_id ORDER BY occurred_at) AS prev FROM att
+),
+sessions AS (
+  SELECT experiment, experiment_group, user_id,
+         COUNT(*) FILTER (WHERE prev IS NULL OR occurred_at > prev + INTERVAL 30 MINUTE) AS n
+  FROM lagged GROUP BY ALL
+),
+vals AS (SELECT experiment, experiment_group, n AS value FROM sessions),
+{_report_tail()}"""
+
+TIME_TO_FIRST_MESSAGE_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()},
+per_unit AS (
+  SELECT experiment_group, user_id, treatment_start,
+         MIN(occurred_at) FILTER (WHERE event_name = 'send_message') AS first_message
+  FROM att GROUP BY ALL
+),
+h AS (
+  SELECT experiment_group, (epoch_us(first_message) - epoch_us(treatment_start)) / 1e6 / 3600.0 AS hours
+  FROM per_unit
+),
+ranked AS (
+  SELECT experiment_group, hours, ROW_NUMBER() OVER (PARTITION BY experiment_group ORDER BY hours) AS rn,
+         COUNT(*) OVER (PARTITION BY experiment_group) AS n
+  FROM h WHERE hours IS NOT NULL
+)
+SELECT p.experiment_group, COUNT(*) AS analysed_units, COUNT(hours) AS messaging_units,
+       AVG(hours) AS mean_hours,
+       (SELECT r.hours FROM ranked r WHERE r.experiment_group = p.experiment_group
+          AND r.rn = CAST(CEIL(r.n / 2.0) AS BIGINT)) AS median_hours,
+       COUNT(*) FILTER (WHERE hours < 24) AS within_24h
+FROM h p GROUP BY p.experiment_group"""
+
+
+def _headline_arms() -> str:
+    return f"""{_units('publisher_update')},
+{_per_unit('2014-07-01')},
+vals AS (
+  SELECT 'logins' AS metric, experiment_group, logins AS v FROM per_unit
+  UNION ALL SELECT 'login_days', experiment_group, login_days FROM per_unit
+  UNION ALL SELECT 'messages', experiment_group, messages FROM per_unit
+    WHERE activated_at < TIMESTAMP '2014-06-01'
+),
+arms AS (
+  SELECT metric, experiment_group, COUNT(*) AS n, AVG(v) AS m, VAR_SAMP(v) AS var
+  FROM vals WHERE experiment_group IN ('control_group', 'test_group') GROUP BY ALL
+),
+cmp AS (
+  SELECT t.metric, t.n AS n_t, c.n AS n_c, t.m AS m_t, c.m AS m_c,
+         t.m - c.m AS difference, SQRT(t.var / t.n + c.var / c.n) AS se
+  FROM arms t JOIN arms c ON c.metric = t.metric
+  WHERE t.experiment_group = 'test_group' AND c.experiment_group = 'control_group'
+)"""
+
+
+MEAN_DIFFERENCE_INTERVALS_SQL = f"""WITH {_headline_arms()}
+SELECT metric, difference, se AS std_error, difference - 1.959963984540054 * se AS ci_low,
+       difference + 1.959963984540054 * se AS ci_high
+FROM cmp"""
+
+MINIMUM_DETECTABLE_EFFECT_SQL = f"""WITH {_headline_arms()}
+SELECT metric, n_c AS n_control, n_t AS n_treatment, m_c AS control_mean,
+       (1.959963984540054 + 0.8416212335729143) * se AS mde,
+       (1.959963984540054 + 0.8416212335729143) * se / NULLIF(m_c, 0) AS relative_mde
+FROM cmp"""
+
+DEDUPE_ACTIVITY_SQL = "SELECT DISTINCT * FROM activity"
+
+ACTIVITY_DAILY_ROLLUP_SQL = """SELECT user_id, CAST(occurred_at AS DATE) AS day, event_type, event_name,
+       COUNT(*) AS rows, MIN(occurred_at) AS first_at, MAX(occurred_at) AS last_at
+FROM activity WHERE occurred_at IS NOT NULL GROUP BY ALL"""
+
+LOAD_MEMBERS_SQL = """SELECT *, CASE WHEN activated_at < TIMESTAMP '2014-06-01' THEN 'existing'
+                     WHEN activated_at >= TIMESTAMP '2014-06-01' THEN 'new' END AS cohort
+FROM members"""
+
+INGEST_ACTIVITY_SQL = """SELECT *, CAST(occurred_at AS DATE) AS event_date FROM activity
+WHERE user_id IS NOT NULL AND occurred_at IS NOT NULL"""
+
+INGEST_ASSIGNMENTS_SQL = """SELECT * FROM assignments
+WHERE user_id IS NOT NULL AND experiment IS NOT NULL AND experiment_group IS NOT NULL AND occurred_at IS NOT NULL"""
+
+_ALL_EXPERIMENT_UNITS = """units AS (
+  SELECT a.experiment, a.experiment_group, a.user_id, MIN(a.occurred_at) AS treatment_start, m.activated_at
+  FROM assignments a JOIN members m ON m.user_id = a.user_id
+  WHERE a.experiment_group IS NOT NULL
+  GROUP BY a.experiment, a.experiment_group, a.user_id, m.activated_at
+),
+per_unit AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, u.activated_at, s.cutoff_at,
+         s.control_arm, s.treatment_arm,
+         COUNT(*) FILTER (WHERE e.event_name = 'login') AS logins,
+         COUNT(DISTINCT CASE WHEN e.event_name = 'login' THEN CAST(e.occurred_at AS DATE) END) AS login_days,
+         COUNT(*) FILTER (WHERE e.event_name = 'send_message') AS messages
+  FROM units u JOIN experiment_specs s ON s.experiment = u.experiment
+  JOIN activity e ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start
+   AND e.occurred_at < s.ends_at AND e.event_type = s.event_type
+  GROUP BY ALL
+)"""
+
+USER_METRIC_TABLE_SQL = f"""WITH {_ALL_EXPERIMENT_UNITS},
+labelled AS (
+  SELECT *, CASE WHEN activated_at < cutoff_at THEN 'existing' WHEN activated_at >= cutoff_at THEN 'new' END AS cohort
+  FROM per_unit
+)
+SELECT experiment, experiment_group, user_id, cohort, 'logins' AS metric, logins AS value FROM labelled
+UNION ALL SELECT experiment, experiment_group, user_id, cohort, 'login_days', login_days FROM labelled
+UNION ALL SELECT experiment, experiment_group, user_id, cohort, 'messages', messages FROM labelled"""
+
+NIGHTLY_EXPERIMENT_REPORTS_SQL = f"""WITH {_ALL_EXPERIMENT_UNITS},
+role_vals AS (
+  SELECT 'logins' AS metric, experiment, experiment_group, control_arm, treatment_arm, logins AS value FROM per_unit
+  UNION ALL SELECT 'login_days', experiment, experiment_group, control_arm, treatment_arm, login_days FROM per_unit
+  UNION ALL SELECT 'messages', experiment, experiment_group, control_arm, treatment_arm, messages FROM per_unit
+    WHERE cutoff_at IS NULL OR activated_at < cutoff_at
+),
+vals AS (
+  SELECT metric, experiment,
+         CASE WHEN experiment_group = control_arm THEN 'control_group'
+              WHEN experiment_group = treatment_arm THEN 'test_group' END AS experiment_group, value
+  FROM role_vals
+),
+report AS (WITH {_report_tail(by='metric')})
+SELECT experiment, metric, experiment_group, users, treatment_percent, total, average, rate_difference, rate_lift,
+       stdev, t_stat, p_value
+FROM report"""
+
+SCORECARD_CSV_SQL = f"""WITH {_units('publisher_update')},
+{_per_unit('2014-07-01')},
+vals AS (
+  SELECT 'Average Logins' AS metric, experiment, experiment_group, logins AS value FROM per_unit
+  UNION ALL SELECT 'Avg. Engaged Days', experiment, experiment_group, login_days FROM per_unit
+  UNION ALL SELECT 'Avg. Messages Posted (only existing users)', experiment, experiment_group, messages
+    FROM per_unit WHERE activated_at < TIMESTAMP '2014-06-01'
+),
+report AS (WITH {_report_tail(by='metric')})
+SELECT t.metric, c.average AS control_group, t.average AS treatment_group, t.t_stat, t.p_value
+FROM report t JOIN report c ON c.metric = t.metric
+WHERE t.experiment_group = 'test_group' AND c.experiment_group = 'control_group'"""
+
+SCORECARD_HISTORY_MERGE_SQL = f"""SELECT DATE '2014-07-01' AS run_date, * FROM ({ALL_EXPERIMENTS_SCORECARD_SQL})"""
+
+STREAMING_LOGIN_COUNTS_SQL = f"""WITH {_units('publisher_update')},
+{_per_unit('2014-07-01')}
+SELECT experiment_group, user_id, attributed_rows, logins, messages FROM per_unit"""
+
+STREAMING_DAILY_ARM_ACTIVITY_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()}
+SELECT experiment_group, CAST(occurred_at AS DATE) AS day, COUNT(*) AS attributed_rows,
+       COUNT(*) FILTER (WHERE event_name = 'login') AS logins,
+       COUNT(*) FILTER (WHERE event_name = 'send_message') AS messages
+FROM att GROUP BY ALL"""
+
+STREAMING_EXPOSURE_REGISTRY_SQL = """SELECT experiment, experiment_group, user_id, MIN(occurred_at) AS first_exposure,
+       COUNT(*) AS exposures
+FROM assignments WHERE experiment_group IS NOT NULL AND occurred_at IS NOT NULL GROUP BY ALL"""
+
+INCREMENTAL_USER_METRIC_MERGE_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()}
+SELECT experiment_group, user_id, COUNT(*) AS attributed_rows,
+       COUNT(*) FILTER (WHERE event_name = 'login') AS logins,
+       COUNT(*) FILTER (WHERE event_name = 'send_message') AS messages,
+       MAX(CAST(ingested_at AS DATE)) AS last_arrival_day
+FROM att GROUP BY ALL"""

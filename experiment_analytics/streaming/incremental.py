@@ -1,12 +1,18 @@
 """Incremental per-unit metric table, updated one arrival day at a time.
 
 Each arrival day's activity (rows whose ``ingested_at`` falls on that date) is counted
-per unit and merged into the stored totals by key. Every merge writes a new version of
-the table (partition ``version=<day>``) and then records the day as done (partition
-``day=<day>`` of the progress table). A rerun of a finished day changes nothing; after
-a stop, the run resumes at the first day not recorded as done, from the version of the
-last finished day. The day filter is a range on ``ingested_at``, so Parquet row groups
-of other days are skipped (the log is stored in arrival order).
+per unit and stored as that day's partition ``arrival_day=<day>`` of the delta table,
+together with one marker row, in a single job. Spark commits the partition only when
+the job succeeds, so a day's partition exists exactly when the day is finished:
+
+- a rerun of a finished day is skipped (or, if forced, replaces the same partition);
+- after a stop, the run resumes at the first day without a partition;
+- the stored totals per unit are the sums over the day partitions, and a unit's
+  ``last_arrival_day`` is the latest day whose delta changed it.
+
+Per day, only that day's rows are read: the filter is a range on ``ingested_at``, and
+the log is stored in arrival order, so Parquet skips other days' row groups. The unit
+table is written once per run and read back by every day's job.
 """
 
 from __future__ import annotations
@@ -22,15 +28,20 @@ from experiment_analytics.operators.population import experiment_units
 from experiment_analytics.session import work_dir
 from experiment_analytics.sources.tables import load_tables
 from experiment_analytics.spec import PUBLISHER_UPDATE, ExperimentSpec
-from experiment_analytics.streaming.queries import UNIT_COUNTS_SCHEMA
 
 KEYS = ["experiment_group", "user_id"]
 COUNTS = ["attributed_rows", "logins", "messages"]
-TABLE_SCHEMA = T.StructType(list(UNIT_COUNTS_SCHEMA.fields) + [T.StructField("last_arrival_day", T.DateType())])
+DELTA_SCHEMA = T.StructType([
+    T.StructField("experiment_group", T.StringType()), T.StructField("user_id", T.LongType()),
+    T.StructField("attributed_rows", T.LongType()), T.StructField("logins", T.LongType()),
+    T.StructField("messages", T.LongType()), T.StructField("marker", T.BooleanType()),
+    T.StructField("arrival_day", T.DateType()),
+])
+UNITS_SCHEMA = "experiment_group string, user_id bigint, treatment_start timestamp_ntz"
 
 
 def day_counts(activity: DataFrame, units: DataFrame, spec: ExperimentSpec, day: dt.date) -> DataFrame:
-    """Per-unit counts of the rows that arrived on ``day``."""
+    """Per-unit attributed rows, logins and messages among the rows that arrived on ``day``."""
     start, stop = day.isoformat(), (day + dt.timedelta(days=1)).isoformat()
     rows = activity.where((F.col("ingested_at") >= ts(start)) & (F.col("ingested_at") < ts(stop))
                           & (F.col("event_type") == spec.event_type) & (F.col("occurred_at") < ts(spec.end)))
@@ -42,49 +53,46 @@ def day_counts(activity: DataFrame, units: DataFrame, spec: ExperimentSpec, day:
                                          F.count_if(name == "send_message").alias("messages"))
 
 
-def merge(current: DataFrame, delta: DataFrame, day: dt.date) -> DataFrame:
-    """Add ``delta`` to ``current`` by key; rows changed by the delta take ``day`` as last arrival day."""
-    d = delta.select(*KEYS, *[F.col(c).alias(f"_d_{c}") for c in COUNTS], F.lit(True).alias("_changed"))
-    joined = current.join(d, KEYS, "full")
-    sums = [(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_d_{c}"), F.lit(0))).cast("bigint").alias(c)
-            for c in COUNTS]
-    last = F.when(F.col("_changed"), F.lit(day)).otherwise(F.col("last_arrival_day")).alias("last_arrival_day")
-    return joined.select(*KEYS, *sums, last)
-
-
 class IncrementalMetricTable:
-    """The stored table under ``root``: versions in ``root/table``, finished days in ``root/done``."""
+    """Day partitions of per-unit deltas under ``root/deltas``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = f"{root}/table"
-        self.done = f"{root}/done"
+        self.deltas = f"{root}/deltas"
 
-    def finished_days(self) -> list[dt.date]:
+    def _read(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.schema("marker int, day date").parquet(self.done).select("day").distinct()
-            return sorted(r["day"] for r in rows.collect())
+            return self.spark.read.schema(DELTA_SCHEMA).parquet(self.deltas)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+                return None
             raise
 
+    def finished_days(self) -> set[dt.date]:
+        df = self._read()
+        if df is None:
+            return set()
+        return {r["arrival_day"] for r in df.where(F.col("marker")).select("arrival_day").distinct().collect()}
+
+    def write_day(self, delta: DataFrame, day: dt.date) -> None:
+        """Store ``delta`` and the day's marker as the partition of ``day`` (replacing it)."""
+        marker = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                              for f in DELTA_SCHEMA.fields[:5]], F.lit(True).alias("marker"))
+        rows = delta.select(*[F.col(f.name).cast(f.dataType) for f in DELTA_SCHEMA.fields[:5]],
+                            F.lit(False).alias("marker"))
+        (rows.unionByName(marker).withColumn("arrival_day", F.lit(day))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("arrival_day").parquet(self.deltas))
+
     def current(self) -> DataFrame:
-        days = self.finished_days()
-        if not days:
-            return self.spark.createDataFrame([], TABLE_SCHEMA)
-        schema = T.StructType(list(TABLE_SCHEMA.fields) + [T.StructField("version", T.DateType())])
-        return (self.spark.read.schema(schema).parquet(self.table)
-                .where(F.col("version") == F.lit(days[-1])).drop("version"))
-
-    def merge_day(self, delta: DataFrame, day: dt.date) -> None:
-        if day in self.finished_days():
-            return
-        merged = merge(self.current(), delta, day).withColumn("version", F.lit(day))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.table))
-        marker = self.spark.range(1).select(F.lit(1).alias("marker"), F.lit(day).alias("day"))
-        marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.done)
+        """The stored totals: one row per unit with its sums and last changing arrival day."""
+        df = self._read()
+        if df is None:
+            return self.spark.createDataFrame([], "experiment_group string, user_id bigint, attributed_rows bigint, "
+                                                  "logins bigint, messages bigint, last_arrival_day date")
+        return (df.where(~F.col("marker")).groupBy(*KEYS)
+                .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS],
+                     F.max("arrival_day").alias("last_arrival_day")))
 
 
 def arrival_days(activity: DataFrame) -> list[dt.date]:
@@ -94,18 +102,20 @@ def arrival_days(activity: DataFrame) -> list[dt.date]:
 
 def run_incremental(spark: SparkSession, root: str, activity: DataFrame, units: DataFrame,
                     spec: ExperimentSpec) -> DataFrame:
-    """Merge every unfinished arrival day, oldest first, and return the current table."""
+    """Merge every unfinished arrival day, oldest first, and return the stored totals."""
+    snapshot = f"{root}/units"
+    units.select("experiment_group", "user_id", "treatment_start").write.mode("overwrite").parquet(snapshot)
+    frozen = spark.read.schema(UNITS_SCHEMA).parquet(snapshot)
     store = IncrementalMetricTable(spark, root)
-    done = set(store.finished_days())
+    done = store.finished_days()
     for day in arrival_days(activity):
         if day not in done:
-            store.merge_day(day_counts(activity, units, spec, day), day)
+            store.write_day(day_counts(activity, frozen, spec, day), day)
     return store.current()
 
 
 def incremental_user_metric_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher test's per-unit counts built by merging one arrival day at a time."""
     t = load_tables(spark, data_dir)
-    units = experiment_units(t.assignments, t.members, PUBLISHER_UPDATE.experiment, member_columns=()).select(
-        "experiment_group", "user_id", "treatment_start")
+    units = experiment_units(t.assignments, t.members, PUBLISHER_UPDATE.experiment, member_columns=())
     return run_incremental(spark, work_dir(spark, "incremental_metrics"), t.activity, units, PUBLISHER_UPDATE)
