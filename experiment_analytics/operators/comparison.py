@@ -86,15 +86,14 @@ def arm_moments(values: DataFrame, by: list[str] | tuple = (), value: str = "val
 
 def welch_columns(moments: DataFrame) -> DataFrame:
     """Add means, variances, difference, lift and the unrounded Welch statistic."""
-    out = moments
-    for sfx in ROLES.values():
-        n, s1, s2 = F.col(f"n_{sfx}"), F.col(f"s1_{sfx}"), F.col(f"s2_{sfx}")
-        out = out.withColumn(f"m_{sfx}", s1 / n).withColumn(f"v_{sfx}", sample_variance(n, s1, s2))
+    n = {sfx: F.col(f"n_{sfx}") for sfx in ROLES.values()}
+    mean = {sfx: F.col(f"s1_{sfx}") / n[sfx] for sfx in ROLES.values()}
+    var = {sfx: sample_variance(n[sfx], F.col(f"s1_{sfx}"), F.col(f"s2_{sfx}")) for sfx in ROLES.values()}
+    out = moments.withColumns({"m_c": mean["c"], "m_t": mean["t"], "v_c": var["c"], "v_t": var["t"]})
     diff = F.col("m_t") - F.col("m_c")
     se = F.sqrt(F.col("v_t") / F.col("n_t") + F.col("v_c") / F.col("n_c"))
-    return (out.withColumn("diff", diff)
-            .withColumn("lift", F.try_divide(diff, F.col("m_c")))
-            .withColumn("t_raw", F.try_divide(diff, se)))
+    return out.withColumns({"diff": diff, "lift": F.try_divide(diff, F.col("m_c")),
+                            "t_raw": F.try_divide(diff, se)})
 
 
 def lookup_p(t_stat: Column) -> Column:

@@ -233,3 +233,22 @@ def arm_in_other_experiment(assignments: DataFrame, experiment: str) -> DataFram
             .groupBy("user_id").agg(F.collect_set("experiment_group").alias("_arms")))
     return held.select("user_id", F.when(F.size("_arms") == 1, F.col("_arms")[0])
                        .otherwise(F.lit("several")).alias("other_arm"))
+
+
+def pre_post_units(tables: Tables, spec: ExperimentSpec, days: int = 28,
+                   member_columns: tuple[str, ...] = (), exposure_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Analysed units with their logins after exposure and in the ``days`` before it, from one
+    pass over the activity log: rows in ``[exposure - days, end)`` are attributed once and split
+    by the exposure time inside the per-unit aggregate."""
+    units = experiment_units(tables.assignments, tables.members, spec.experiment, member_columns=member_columns,
+                             exposure_columns=exposure_columns)
+    units = units.where(F.col("treatment_start").isNotNull())
+    windowed = units.withColumn("_pre_start", F.col("treatment_start") - F.make_dt_interval(F.lit(days)))
+    rows = attribute(windowed, tables.activity, end=spec.end, event_type=spec.event_type, start_col="_pre_start")
+    post = F.col("occurred_at") >= F.col("treatment_start")
+    login = F.col("event_name") == F.lit("login")
+    per_unit = rows.groupBy(*units.columns).agg(
+        F.count_if(post).alias("attributed_rows"), F.count_if(post & login).alias("logins"),
+        F.count_if(~post & login).alias("pre_logins"))
+    return (per_unit.where(F.col("attributed_rows") > 0)
+            .withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment)))

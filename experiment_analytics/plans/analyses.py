@@ -216,13 +216,8 @@ def company_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cuped_login_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login comparison adjusted by each unit's logins in the 28 days before exposure."""
-    t = load_tables(spark, data_dir)
-    units = reports.analysed_units(t, PUBLISHER_UPDATE, member_columns=())
-    pre = reports.pre_exposure_units(t, PUBLISHER_UPDATE).select("experiment", "experiment_group", "user_id",
-                                                                 "pre_logins")
-    joined = units.join(pre, ["experiment", "experiment_group", "user_id"], "left").withColumn(
-        "pre_logins", F.coalesce(F.col("pre_logins"), F.lit(0)))
-    return inference.cuped_comparison(joined, "logins", "pre_logins")
+    units = reports.pre_post_units(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+    return inference.cuped_comparison(units, "logins", "pre_logins")
 
 
 def event_name_fdr_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,12 +273,8 @@ def permutation_test_p_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected login uplift of every analysed unit from a two-model regression fitted on the
     units of each arm (features: pre-period logins, tenure, language, device, country)."""
-    t = load_tables(spark, data_dir)
-    units = reports.analysed_units(t, PUBLISHER_UPDATE, member_columns=("activated_at", "language"),
+    units = reports.pre_post_units(load_tables(spark, data_dir), PUBLISHER_UPDATE,
+                                   member_columns=("activated_at", "language"),
                                    exposure_columns=("device", "location"))
-    pre = reports.pre_exposure_units(t, PUBLISHER_UPDATE).select("experiment", "experiment_group", "user_id",
-                                                                 "pre_logins")
-    units = units.join(pre, ["experiment", "experiment_group", "user_id"], "left").withColumn(
-        "pre_logins", F.coalesce(F.col("pre_logins"), F.lit(0)))
     units = units.where(F.col("role").isNotNull())
     return uplift.score_uplift(units, uplift.fit_uplift(units, "logins"))

@@ -13,8 +13,6 @@ Catalyst can prune everything a plan does not use.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -103,23 +101,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_checked(spark, table_path(data_dir, name), SCHEMAS[name], name)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The input tables of an analysis, as lazy DataFrames."""
+    """The input tables of an analysis as lazy DataFrames.
+
+    Tables passed in are used as they are; with a ``reader``, any other table is opened
+    (schema checked, no data read) on first use, so an analysis touches only its inputs.
+    """
+
+    NAMES = ("members", "assignments", "activity", "normal_cdf", "experiment_specs")
+
+    def __init__(self, members: DataFrame | None = None, assignments: DataFrame | None = None,
+                 activity: DataFrame | None = None, normal_cdf: DataFrame | None = None,
+                 experiment_specs: DataFrame | None = None, reader=None):
+        self._frames = {"members": members, "assignments": assignments, "activity": activity,
+                        "normal_cdf": normal_cdf, "experiment_specs": experiment_specs}
+        self._reader = reader
+
+    def _get(self, name: str) -> DataFrame | None:
+        if self._frames[name] is None and self._reader is not None:
+            self._frames[name] = self._reader(name)
+        return self._frames[name]
+
+    def replace(self, **frames: DataFrame) -> "Tables":
+        """A copy with some tables replaced (the others still come from the same reader)."""
+        merged = {**self._frames, **frames}
+        return Tables(**merged, reader=self._reader)
 
-    members: DataFrame
-    assignments: DataFrame
-    activity: DataFrame
-    normal_cdf: DataFrame | None = None
-    experiment_specs: DataFrame | None = None
+    members = property(lambda self: self._get("members"))
+    assignments = property(lambda self: self._get("assignments"))
+    activity = property(lambda self: self._get("activity"))
+    normal_cdf = property(lambda self: self._get("normal_cdf"))
+    experiment_specs = property(lambda self: self._get("experiment_specs"))
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Lazily open the five tables stored as ``<name>.parquet`` under ``data_dir``."""
-    return Tables(
-        members=read_table(spark, data_dir, "members"),
-        assignments=read_table(spark, data_dir, "assignments"),
-        activity=read_table(spark, data_dir, "activity"),
-        normal_cdf=read_table(spark, data_dir, "normal_cdf"),
-        experiment_specs=read_table(spark, data_dir, "experiment_specs"),
-    )
+    """The five tables stored as ``<name>.parquet`` under ``data_dir``, each opened on first use."""
+    return Tables(reader=lambda name: read_table(spark, data_dir, name))

@@ -98,17 +98,24 @@ def run_exposure_registry(assignments: DataFrame, target: str, checkpoint: str,
     return _start(reg, target, checkpoint, available_now)
 
 
-def _publisher_units(spark: SparkSession, data_dir: str) -> DataFrame:
+UNITS_SCHEMA = "experiment_group string, user_id bigint, treatment_start timestamp_ntz"
+
+
+def unit_snapshot(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The publisher test's units written once to ``folder`` and read back: every micro-batch
+    of the stream-static join reads this small table instead of recomputing the units."""
     t = load_tables(spark, data_dir)
-    return experiment_units(t.assignments, t.members, PUBLISHER_UPDATE.experiment, member_columns=()).select(
+    units = experiment_units(t.assignments, t.members, PUBLISHER_UPDATE.experiment, member_columns=()).select(
         "experiment_group", "user_id", "treatment_start")
+    units.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(UNITS_SCHEMA).parquet(folder)
 
 
 def streaming_login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-unit login counts of the publisher test kept current from the streamed activity log."""
     out = work_dir(spark, "stream_login_counts")
     activity = file_stream(spark, data_dir, ACTIVITY_SCHEMA, "activity.parquet")
-    run_login_counts(activity, _publisher_units(spark, data_dir), PUBLISHER_UPDATE, f"{out}/table",
+    run_login_counts(activity, unit_snapshot(spark, data_dir, f"{out}/units"), PUBLISHER_UPDATE, f"{out}/table",
                      f"{out}/checkpoint").awaitTermination()
     return latest_rows(spark, f"{out}/table", UNIT_COUNTS_SCHEMA, ["experiment_group", "user_id"])
 
@@ -117,7 +124,7 @@ def streaming_daily_arm_activity(spark: SparkSession, data_dir: str) -> DataFram
     """Per-arm daily counts of the publisher test kept current from the streamed activity log."""
     out = work_dir(spark, "stream_daily_arm")
     activity = file_stream(spark, data_dir, ACTIVITY_SCHEMA, "activity.parquet")
-    run_daily_arm_activity(activity, _publisher_units(spark, data_dir), PUBLISHER_UPDATE, f"{out}/table",
+    run_daily_arm_activity(activity, unit_snapshot(spark, data_dir, f"{out}/units"), PUBLISHER_UPDATE, f"{out}/table",
                            f"{out}/checkpoint").awaitTermination()
     return latest_rows(spark, f"{out}/table", DAY_COUNTS_SCHEMA, ["experiment_group", "day"])
 

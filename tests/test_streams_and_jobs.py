@@ -135,8 +135,7 @@ def test_history_merge_replaces_only_its_date(spark, sf0001):
     t = load_tables(spark, sf0001)
     jobs.run_scorecard_history(t, history, "2014-07-01")
     jobs.run_scorecard_history(t, history, "2014-07-02")
-    fewer = t.__class__(members=t.members, assignments=t.assignments, activity=t.activity, normal_cdf=t.normal_cdf,
-                        experiment_specs=t.experiment_specs.where(F.col("experiment") == "publisher_update"))
+    fewer = t.replace(experiment_specs=t.experiment_specs.where(F.col("experiment") == "publisher_update"))
     jobs.run_scorecard_history(fewer, history, "2014-07-01")
     a = jobs.read_run(spark, history, jobs.HISTORY_FIELDS, "2014-07-01")
     b = jobs.read_run(spark, history, jobs.HISTORY_FIELDS, "2014-07-02")
