@@ -271,25 +271,36 @@ def sample_ratio_mismatch(assignments: DataFrame, specs: DataFrame) -> DataFrame
                     chi.alias("chi_square"), chi_square_upper_tail(chi, 1).alias("p_value"))
 
 
+def independence_test(pairs: DataFrame, category: str, arm: str = "experiment_group",
+                      control: str = "control_group", treatment: str = "test_group",
+                      count_name: str = "categories") -> DataFrame:
+    """Pearson chi-square test of independence between ``category`` and the two arms.
+
+    ``pairs`` holds one row per counted unit. Uses ``chi2 = N (sum_i o_ic^2 / (R_i C_c) +
+    sum_i o_it^2 / (R_i C_t)) - N``, so one grouped aggregate per category and one global
+    aggregate suffice. Degrees of freedom: categories with at least one unit, minus one.
+    """
+    cats = pairs.groupBy(category).agg(F.count_if(F.col(arm) == control).alias("oc"),
+                                       F.count_if(F.col(arm) == treatment).alias("ot"))
+    cats = cats.where((F.col("oc") + F.col("ot")) > 0)
+    r = (F.col("oc") + F.col("ot")).cast("double")
+    agg = cats.agg(F.count(F.lit(1)).alias("k"), F.sum("oc").alias("cc"), F.sum("ot").alias("ct"),
+                   F.sum(F.col("oc") * F.col("oc") / r).alias("a"), F.sum(F.col("ot") * F.col("ot") / r).alias("b"))
+    n = (F.col("cc") + F.col("ct")).cast("double")
+    chi = n * (F.try_divide(F.col("a"), F.col("cc").cast("double"))
+               + F.try_divide(F.col("b"), F.col("ct").cast("double"))) - n
+    dof = (F.col("k") - 1).cast("bigint")
+    return agg.select(F.col("k").cast("bigint").alias(count_name), chi.alias("chi_square"),
+                      dof.alias("degrees_of_freedom"), chi_square_upper_tail(chi, dof).alias("p_value"))
+
+
 def activation_balance_test(assignments: DataFrame, members: DataFrame, experiment: str,
                             control: str = "control_group", treatment: str = "test_group") -> DataFrame:
-    """Pearson chi-square test of independence between arm and activation month.
-
-    Uses ``chi2 = N (sum_i o_ic^2 / (R_i C_c) + sum_i o_it^2 / (R_i C_t)) - N`` so that one
-    grouped aggregate per month and one global aggregate suffice.
-    """
+    """Chi-square test that the arms draw distinct known accounts evenly across activation months
+    (accounts without an activation are left out; an account in both arms counts in both)."""
     acc = (assignments.where((F.col("experiment") == experiment)
                              & F.col("experiment_group").isin(control, treatment))
            .select("experiment_group", "user_id").distinct()
            .join(members.where(F.col("activated_at").isNotNull()).select("user_id", "activated_at"), "user_id"))
-    months = acc.groupBy(month_start("activated_at").alias("month")).agg(
-        F.count_if(F.col("experiment_group") == control).alias("oc"),
-        F.count_if(F.col("experiment_group") == treatment).alias("ot"))
-    r = (F.col("oc") + F.col("ot")).cast("double")
-    agg = months.agg(F.count(F.lit(1)).alias("months"), F.sum("oc").alias("cc"), F.sum("ot").alias("ct"),
-                     F.sum(F.col("oc") * F.col("oc") / r).alias("a"), F.sum(F.col("ot") * F.col("ot") / r).alias("b"))
-    n = (F.col("cc") + F.col("ct")).cast("double")
-    chi = n * (F.try_divide(F.col("a"), F.col("cc").cast("double")) + F.try_divide(F.col("b"), F.col("ct").cast("double"))) - n
-    dof = (F.col("months") - 1).cast("bigint")
-    return agg.select(F.col("months").cast("bigint"), chi.alias("chi_square"), dof.alias("degrees_of_freedom"),
-                      chi_square_upper_tail(chi, dof).alias("p_value"))
+    pairs = acc.select("experiment_group", month_start("activated_at").alias("month"))
+    return independence_test(pairs, "month", control=control, treatment=treatment, count_name="months")

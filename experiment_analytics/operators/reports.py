@@ -21,7 +21,7 @@ from experiment_analytics.functions.numeric import cohort_of, ts
 from experiment_analytics.operators.attribution import HEADLINE, UnitMetrics, attribute, unit_metrics
 from experiment_analytics.operators.comparison import (REPORT_COLUMNS, compare_report, compare_wide, report_rows,
                                                         wide_from_moments)
-from experiment_analytics.operators.population import experiment_units, role_of
+from experiment_analytics.operators.population import experiment_units, role_of, with_spec_columns
 from experiment_analytics.sources.tables import Tables
 from experiment_analytics.spec import ExperimentSpec
 
@@ -252,3 +252,42 @@ def pre_post_units(tables: Tables, spec: ExperimentSpec, days: int = 28,
         F.count_if(~post & login).alias("pre_logins"))
     return (per_unit.where(F.col("attributed_rows") > 0)
             .withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment)))
+
+
+def count_reports_with_zeros(units: DataFrame, rows: DataFrame, by: str, cdf: DataFrame | None) -> DataFrame:
+    """Report rows of the per-unit count of each value of ``by`` among ``rows`` (one row per
+    attributed event), over every unit in ``units`` (0 where a unit has none).
+
+    ``units`` carries ``experiment, experiment_group, user_id, role``. Sums of counts and of
+    squared counts come from the units that have rows; arm sizes come from ``units``; the
+    zeros are never materialised.
+    """
+    keys = ["experiment", "experiment_group", "user_id"]
+    per_unit = (rows.where(F.col(by).isNotNull()).groupBy(*keys, by).agg(F.count(F.lit(1)).alias("x"))
+                .join(units.select(*keys, "role").where(F.col("role").isNotNull()), keys))
+    x, is_c, is_t = F.col("x"), F.col("role") == "control", F.col("role") == "treatment"
+    sums = per_unit.groupBy(by, "experiment").agg(
+        F.coalesce(F.sum(F.when(is_c, x)), F.lit(0)).alias("s1_c"),
+        F.coalesce(F.sum(F.when(is_c, x * x)), F.lit(0)).alias("s2_c"),
+        F.coalesce(F.sum(F.when(is_t, x)), F.lit(0)).alias("s1_t"),
+        F.coalesce(F.sum(F.when(is_t, x * x)), F.lit(0)).alias("s2_t"))
+    sizes = (units.where(F.col("role").isNotNull()).groupBy("experiment").agg(
+        F.count_if(F.col("role") == "control").alias("n_c"), F.count_if(F.col("role") == "treatment").alias("n_t"),
+        F.max(F.when(F.col("role") == "control", F.col("experiment_group"))).alias("arm_c"),
+        F.max(F.when(F.col("role") == "treatment", F.col("experiment_group"))).alias("arm_t")))
+    # sizes holds one row per experiment
+    moments = sums.join(F.broadcast(sizes), "experiment").where((F.col("n_c") > 0) & (F.col("n_t") > 0))
+    return report_rows(wide_from_moments(moments, [by], cdf), [by])
+
+
+def guardrail_reports(tables: Tables, event_type: str = "system") -> DataFrame:
+    """For every experiment in the specs, the report of each ``event_type`` event name counted per
+    exposed known unit in the experiment's window (units without such events count 0), to catch
+    harm that engagement metrics do not show (more password resets, more notifications)."""
+    units = with_spec_columns(experiment_units(tables.assignments, tables.members, member_columns=()),
+                              tables.experiment_specs)
+    units = units.where(F.col("treatment_start").isNotNull())
+    rows = attribute(units, tables.activity, event_type=event_type,
+                     columns=("occurred_at", "event_name"))
+    report = count_reports_with_zeros(units, rows, "event_name", tables.normal_cdf)
+    return report.select("experiment", "event_name", *REPORT_COLUMNS[1:])

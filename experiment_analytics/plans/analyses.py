@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from experiment_analytics.functions.normal import normal_two_sided_p
-from experiment_analytics.functions.numeric import cohort_of, ts
+from experiment_analytics.functions.numeric import cohort_of, month_start, ts
 from experiment_analytics.operators import inference, reports, resampling, scorecards, uplift
 from experiment_analytics.operators.attribution import attribute
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
@@ -278,3 +278,26 @@ def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                    exposure_columns=("device", "location"))
     units = units.where(F.col("role").isNotNull())
     return uplift.score_uplift(units, uplift.fit_uplift(units, "logins"))
+
+
+def device_balance_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test that the publisher test's arms draw analysed-population candidates evenly
+    across the device class recorded at first exposure (NULL devices form their own class)."""
+    t = load_tables(spark, data_dir)
+    spec = PUBLISHER_UPDATE
+    units = experiment_units(t.assignments, t.members, spec.experiment, arms=[spec.control, spec.treatment],
+                             member_columns=(), exposure_columns=("device",))
+    pairs = units.select("experiment_group", F.coalesce(F.col("device"), F.lit("unknown")).alias("device"))
+    return inference.independence_test(pairs, "device", control=spec.control, treatment=spec.treatment,
+                                       count_name="devices")
+
+
+def activation_month_segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login report within each activation-month cohort (NULL for never-activated accounts)."""
+    return reports.segment_report(load_tables(spark, data_dir), PUBLISHER_UPDATE, "activation_month",
+                                  segment_expr=month_start("activated_at"))
+
+
+def guardrail_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's treatment effect on each system event name per exposed unit."""
+    return reports.guardrail_reports(load_tables(spark, data_dir))

@@ -612,3 +612,35 @@ SELECT experiment_group, user_id, COUNT(*) AS attributed_rows,
        COUNT(*) FILTER (WHERE event_name = 'send_message') AS messages,
        MAX(CAST(ingested_at AS DATE)) AS last_arrival_day
 FROM att GROUP BY ALL"""
+
+ACTIVATION_MONTH_SEGMENT_REPORTS_SQL = _segment_report(
+    """SELECT experiment_group, user_id, CAST(DATE_TRUNC('month', activated_at) AS TIMESTAMP) AS activation_month
+       FROM units""",
+    "activation_month")
+
+GUARDRAIL_SCORECARD_SQL = f"""WITH units AS (
+  SELECT a.experiment, a.experiment_group, a.user_id, MIN(a.occurred_at) AS start
+  FROM assignments a JOIN members m ON m.user_id = a.user_id
+  WHERE a.experiment_group IS NOT NULL GROUP BY ALL
+),
+su AS (
+  SELECT u.*, s.ends_at FROM units u JOIN experiment_specs s ON s.experiment = u.experiment
+  WHERE u.start IS NOT NULL AND u.experiment_group IN (s.control_arm, s.treatment_arm)
+),
+att AS (
+  SELECT su.experiment, su.experiment_group, su.user_id, e.event_name
+  FROM su JOIN activity e ON e.user_id = su.user_id AND e.occurred_at >= su.start
+   AND e.occurred_at < su.ends_at AND e.event_type = 'system'
+),
+names AS (SELECT DISTINCT experiment, event_name FROM att WHERE event_name IS NOT NULL),
+cnt AS (SELECT experiment, experiment_group, user_id, event_name, COUNT(*) AS c FROM att GROUP BY ALL),
+vals AS (
+  SELECT n.event_name, su.experiment, su.experiment_group, COALESCE(c.c, 0) AS value
+  FROM su JOIN names n ON n.experiment = su.experiment
+  LEFT JOIN cnt c ON c.experiment = su.experiment AND c.experiment_group = su.experiment_group
+                 AND c.user_id = su.user_id AND c.event_name = n.event_name
+),
+report AS (WITH {_report_tail(by='event_name')})
+SELECT experiment, event_name, experiment_group, users, treatment_percent, total, average, rate_difference,
+       rate_lift, stdev, t_stat, p_value
+FROM report"""

@@ -307,3 +307,18 @@ def test_permutation_p(spark, sf001, units):
     tol = 3 * math.sqrt(p_ref * (1 - p_ref) / row["permutations"]) + 1 / row["permutations"] + \
         3 * math.sqrt(p_ref * (1 - p_ref) / perms)
     assert abs(row["p_value"] - p_ref) <= tol
+
+
+def test_device_balance(spark, sf001, duck):
+    table = duck.execute("""SELECT device, experiment_group, COUNT(*) AS n FROM (
+        SELECT experiment_group, user_id, COALESCE(arg_min(device, (occurred_at, device IS NULL, device)), 'unknown')
+               AS device
+        FROM assignments WHERE experiment = 'publisher_update'
+          AND experiment_group IN ('control_group', 'test_group') AND occurred_at IS NOT NULL
+          AND user_id IN (SELECT user_id FROM members)
+        GROUP BY ALL) GROUP BY ALL""").fetchdf()
+    obs = table.pivot_table(index="device", columns="experiment_group", values="n", fill_value=0)
+    expected = np.outer(obs.sum(axis=1), obs.sum(axis=0)) / obs.values.sum()
+    chi = ((obs.values - expected) ** 2 / expected).sum()
+    row = analyses.device_balance_test(spark, sf001).collect()[0]
+    assert row["devices"] == len(obs) and close(row["chi_square"], chi)

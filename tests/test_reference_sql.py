@@ -61,6 +61,8 @@ CASES = [
     ("streaming_login_counts", sql.STREAMING_LOGIN_COUNTS_SQL),
     ("streaming_daily_arm_activity", sql.STREAMING_DAILY_ARM_ACTIVITY_SQL),
     ("streaming_exposure_registry", sql.STREAMING_EXPOSURE_REGISTRY_SQL),
+    ("activation_month_segment_reports", sql.ACTIVATION_MONTH_SEGMENT_REPORTS_SQL),
+    ("guardrail_scorecard", sql.GUARDRAIL_SCORECARD_SQL),
 ]
 
 MODULES = (analyses, monitoring, jobs, streams, incremental)
