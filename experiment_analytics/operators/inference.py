@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from experiment_analytics.functions.normal import Z_80, Z_975, chi_square_upper_tail, normal_two_sided_p
 from experiment_analytics.functions.numeric import month_start
 from experiment_analytics.operators.comparison import arm_moments, welch_columns
+from experiment_analytics.session import materialize
 
 CONTROL, TREATMENT = "control", "treatment"
 
@@ -125,8 +126,8 @@ def cluster_robust_comparison(units: DataFrame, value: str, cluster: str) -> Dat
     """
     u = units.where(F.col("role").isNotNull())
     keys = ["experiment", "role"]
-    per_cluster = u.groupBy(*keys, cluster).agg(F.count(F.lit(1)).alias("ng"), F.sum(value).alias("sg"),
-                                                F.max("experiment_group").alias("arm"))
+    per_cluster = materialize(u.groupBy(*keys, cluster).agg(F.count(F.lit(1)).alias("ng"), F.sum(value).alias("sg"),
+                                                            F.max("experiment_group").alias("arm")))
     arms = per_cluster.groupBy(*keys).agg(F.sum("ng").alias("n"), F.sum("sg").alias("s"),
                                           F.count(F.lit(1)).alias("companies"), F.max("arm").alias("experiment_group"))
     arms = arms.withColumn("m", F.col("s") / F.col("n"))
@@ -157,7 +158,7 @@ def cluster_robust_comparison(units: DataFrame, value: str, cluster: str) -> Dat
 def cuped_comparison(units: DataFrame, y: str, x: str) -> DataFrame:
     """CUPED: compare arms on ``Z = Y - theta (X - mean X)`` with
     ``theta = cov(X, Y) / var(X)`` over both arms (0 when var(X) is 0 or undefined)."""
-    u = units.where(F.col("role").isNotNull())
+    u = materialize(units.where(F.col("role").isNotNull()).select("experiment", "experiment_group", "role", x, y))
     pooled = u.groupBy("experiment").agg(
         F.coalesce(F.try_divide(F.covar_samp(x, y), F.var_samp(x)), F.lit(0.0)).alias("theta"),
         F.avg(x).alias("mean_x"))
@@ -240,6 +241,7 @@ def benjamini_hochberg(tests: DataFrame, key: str, p: str = "p_value", level: fl
     capped at 1; tests with a NULL p-value get NULL. The window runs over one row per test
     (e.g. per event name), a set bounded by the catalogue of tests, not by the data.
     """
+    tests = materialize(tests)
     counted = tests.where(F.col(p).isNotNull())
     ordered = Window.orderBy(F.col(p), F.col(key))
     m = Window.partitionBy()

@@ -22,6 +22,7 @@ from experiment_analytics.operators.attribution import HEADLINE, UnitMetrics, at
 from experiment_analytics.operators.comparison import (REPORT_COLUMNS, compare_report, compare_wide, report_rows,
                                                         wide_from_moments)
 from experiment_analytics.operators.population import experiment_units, role_of, with_spec_columns
+from experiment_analytics.session import materialize
 from experiment_analytics.sources.tables import Tables
 from experiment_analytics.spec import ExperimentSpec
 
@@ -122,8 +123,8 @@ def event_name_reports(tables: Tables, spec: ExperimentSpec) -> DataFrame:
     attributed = attribute(units, tables.activity, end=spec.end, event_type=spec.event_type)
     role = role_of(F.col("experiment_group"), spec.control, spec.treatment)
     unit_keys = ["experiment", "experiment_group", "user_id"]
-    per_unit_name = (attributed.withColumn("role", role).where(F.col("role").isNotNull())
-                     .groupBy(*unit_keys, "role", "event_name").agg(F.count(F.lit(1)).alias("x")))
+    per_unit_name = materialize(attributed.withColumn("role", role).where(F.col("role").isNotNull())
+                                .groupBy(*unit_keys, "role", "event_name").agg(F.count(F.lit(1)).alias("x")))
     arm_sizes = (per_unit_name.select(*unit_keys, "role").distinct()
                  .groupBy("experiment").agg(F.count_if(F.col("role") == "control").alias("n_c"),
                                             F.count_if(F.col("role") == "treatment").alias("n_t")))
@@ -199,7 +200,8 @@ def pooled_cap(values: DataFrame, value: str, level: float) -> DataFrame:
 
 def winsorized_report(tables: Tables, spec: ExperimentSpec, metric: str = "logins", level: float = 0.99) -> DataFrame:
     """The report after capping each unit's value at the pooled ``level`` quantile of both arms."""
-    units = analysed_units(tables, spec).where(F.col("role").isNotNull())
+    units = materialize(analysed_units(tables, spec).where(F.col("role").isNotNull())
+                        .select("experiment", "experiment_group", "role", metric))
     cap = pooled_cap(units, metric, level)
     # one row per experiment
     capped = units.join(F.broadcast(cap), "experiment")

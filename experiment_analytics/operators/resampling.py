@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from experiment_analytics.session import materialize
+
 CONTROL, TREATMENT = "control", "treatment"
 
 
@@ -57,7 +59,7 @@ def bootstrap_means(freq: DataFrame, resamples: int, block_size: int = 250, seed
 def bootstrap_lift_interval(units: DataFrame, value: str, resamples: int = 2000, level: float = 0.95) -> DataFrame:
     """One row: the observed lift ``mean_t / mean_c - 1``, the percentile interval of the resampled
     lifts (resamples whose control mean is 0 are skipped) and the number of resamples used."""
-    freq = value_frequencies(units, value)
+    freq = materialize(value_frequencies(units, value))
     is_t, is_c = F.col("role") == TREATMENT, F.col("role") == CONTROL
     observed = freq.groupBy().agg(
         (F.try_divide(F.sum(F.when(is_t, F.col("v") * F.col("f"))) / F.sum(F.when(is_t, F.col("f"))),

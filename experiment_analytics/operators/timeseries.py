@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from experiment_analytics.functions.numeric import day_of, seconds_between, ts
 from experiment_analytics.operators.order_stats import lower_quantile
+from experiment_analytics.session import materialize
 
 UNIT_KEYS = ["experiment", "experiment_group", "user_id"]
 WEEK_MICROS = 7 * 86_400_000_000
@@ -120,7 +121,7 @@ def time_to_first(per_unit: DataFrame, first_col: str, start_col: str = "treatme
     """Per arm: analysed units, units with the event, mean and lower-median hours from exposure
     to the first event, and units whose first event came within 24 hours."""
     hours = seconds_between(start_col, first_col) / F.lit(3600.0)
-    u = per_unit.withColumn("hours", hours)
+    u = materialize(per_unit.select("experiment_group", hours.alias("hours")))
     stats = u.groupBy("experiment_group").agg(
         F.count(F.lit(1)).alias("analysed_units"), F.count(F.col("hours")).alias("messaging_units"),
         F.avg("hours").alias("mean_hours"), F.count_if(F.col("hours") < 24).alias("within_24h"))
@@ -148,6 +149,7 @@ def top_units(per_unit: DataFrame, k: int = 20, buckets: int = 64) -> DataFrame:
     top ``k`` among those at most ``k * buckets`` candidates; the global top ``k`` always
     survives the first round.
     """
+    per_unit = materialize(per_unit.select("experiment_group", "user_id", "attributed_rows", "logins", "messages"))
     order = [F.col("attributed_rows").desc(), F.col("user_id").asc()]
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
     first = Window.partitionBy("experiment_group", bucket).orderBy(*order)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for. AQE re-plans joins at runtime (broadcast a
 # side that turned out small, split skewed partitions, coalesce tiny ones).
@@ -61,3 +61,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where a small derived table (one row per unit, per value, per name) feeds several
+    branches of a plan: without it each branch would recompute it from the activity log,
+    because Catalyst prunes each branch differently and the shuffles cannot be reused.
+    The checkpoint files live in ``spark.checkpoint.dir``, so they survive executor loss.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
