@@ -79,6 +79,22 @@ def with_spec_columns(units: DataFrame, specs: DataFrame) -> DataFrame:
                                              F.col("treatment_arm")))
 
 
+def spec_window_filter(specs: DataFrame, event_type: str | None = None) -> Column:
+    """A literal filter on activity implied by all experiments' windows together: rows of the
+    event types in use that occurred before the latest window end.
+
+    ``specs`` has one row per experiment (a fixed, small table), so its settings are read on
+    the driver; the filter then reaches the Parquet scan as pushed predicates.
+    """
+    rows = specs.select("ends_at", "event_type").collect()
+    if not rows:
+        return F.lit(False)
+    last_end = max(r["ends_at"] for r in rows if r["ends_at"] is not None)
+    types = [event_type] if event_type is not None else sorted({r["event_type"] for r in rows if r["event_type"]})
+    return (F.col("occurred_at") < F.lit(last_end.isoformat(sep=" ")).cast("timestamp_ntz")) & \
+        F.col("event_type").isin(*types)
+
+
 def role_of(arm: Column, control: Column | str, treatment: Column | str) -> Column:
     control = F.lit(control) if isinstance(control, str) else control
     treatment = F.lit(treatment) if isinstance(treatment, str) else treatment

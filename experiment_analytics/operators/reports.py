@@ -21,7 +21,7 @@ from experiment_analytics.functions.numeric import cohort_of, ts
 from experiment_analytics.operators.attribution import HEADLINE, UnitMetrics, attribute, unit_metrics
 from experiment_analytics.operators.comparison import (REPORT_COLUMNS, compare_report, compare_wide, report_rows,
                                                         wide_from_moments)
-from experiment_analytics.operators.population import experiment_units, role_of, with_spec_columns
+from experiment_analytics.operators.population import experiment_units, role_of, spec_window_filter, with_spec_columns
 from experiment_analytics.session import materialize
 from experiment_analytics.sources.tables import Tables
 from experiment_analytics.spec import ExperimentSpec
@@ -289,7 +289,7 @@ def guardrail_reports(tables: Tables, event_type: str = "system") -> DataFrame:
     units = with_spec_columns(experiment_units(tables.assignments, tables.members, member_columns=()),
                               tables.experiment_specs)
     units = units.where(F.col("treatment_start").isNotNull())
-    rows = attribute(units, tables.activity, event_type=event_type,
-                     columns=("occurred_at", "event_name"))
+    activity = tables.activity.where(spec_window_filter(tables.experiment_specs, event_type))
+    rows = attribute(units, activity, event_type=event_type, columns=("occurred_at", "event_name"))
     report = count_reports_with_zeros(units, rows, "event_name", tables.normal_cdf)
     return report.select("experiment", "event_name", *REPORT_COLUMNS[1:])

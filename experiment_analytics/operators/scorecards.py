@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from experiment_analytics.functions.numeric import ts
 from experiment_analytics.operators.attribution import attribute, unit_metrics
 from experiment_analytics.operators.comparison import REPORT_COLUMNS, compare_report, compare_wide
-from experiment_analytics.operators.population import experiment_units, with_spec_columns
+from experiment_analytics.operators.population import experiment_units, spec_window_filter, with_spec_columns
 from experiment_analytics.operators.reports import HEADLINE_METRICS, analysed_units
 from experiment_analytics.sources.tables import Tables
 from experiment_analytics.spec import ExperimentSpec
@@ -32,7 +32,8 @@ UNIT_COLUMNS = ["experiment", "experiment_group", "user_id", "role", "activated_
 def spec_unit_metrics(tables: Tables) -> DataFrame:
     """Headline metrics of every analysed unit of every experiment in ``experiment_specs``."""
     units = with_spec_columns(experiment_units(tables.assignments, tables.members), tables.experiment_specs)
-    attributed = attribute(units, tables.activity)
+    activity = tables.activity.where(spec_window_filter(tables.experiment_specs))
+    attributed = attribute(units, activity)
     return unit_metrics(attributed, UNIT_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from experiment_analytics.functions.numeric import cohort_of, day_of
 from experiment_analytics.operators import quality, scorecards
 from experiment_analytics.operators.attribution import attribute, unit_metrics
-from experiment_analytics.operators.population import experiment_units, with_spec_columns
+from experiment_analytics.operators.population import experiment_units, spec_window_filter, with_spec_columns
 from experiment_analytics.session import work_dir
 from experiment_analytics.sources import ingest, sinks
 from experiment_analytics.sources.tables import (ACTIVITY_SCHEMA, ASSIGNMENTS_SCHEMA, MEMBERS_SCHEMA, Tables,
@@ -128,7 +128,7 @@ def user_metric_rows(tables: Tables, experiments: list[str] | None = None) -> Da
     if experiments is not None:
         specs = specs.where(F.col("experiment").isin(*experiments))
     units = with_spec_columns(experiment_units(tables.assignments, tables.members), specs)
-    attributed = attribute(units, tables.activity)
+    attributed = attribute(units, tables.activity.where(spec_window_filter(specs)))
     cols = ["experiment", "experiment_group", "user_id", "activated_at", "cutoff_at"]
     per_unit = unit_metrics(attributed, cols).withColumn("cohort", cohort_of("activated_at", F.col("cutoff_at")))
     return (per_unit.unpivot(["experiment", "experiment_group", "user_id", "cohort"],
