@@ -104,3 +104,13 @@ def chi_square_upper_tail(x: Column | str, dof: Column | str | int) -> Column:
     return (F.when(x.isNull() | dof.isNull() | (dof < 1), F.lit(None).cast("double"))
             .when(x <= 0, F.lit(1.0))
             .otherwise(F.least(tail, F.lit(1.0))))
+
+
+def normal_cdf_table(spark, max_score: float = 8.0, step: float = 0.001):
+    """A ``(score decimal(18,3), value double)`` table of the standard normal distribution function
+    from 0 to ``max_score``, generated with ``spark.range`` and the tail expression above; a
+    stand-in for a stored lookup table. Its size is fixed by ``max_score / step``."""
+    n = int(round(max_score / step))
+    z = (F.col("id") * F.lit(step)).cast("decimal(18,3)")
+    return spark.range(n).select(z.alias("score"),
+                                 (F.lit(1.0) - normal_two_sided_p(z.cast("double")) / F.lit(2.0)).alias("value"))
