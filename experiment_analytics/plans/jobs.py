@@ -42,9 +42,22 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 # ---------------------------------------------------------------- loading
 
+def buckets_per_value(spark: SparkSession, values: int) -> int:
+    """Hash buckets per partition value so that (values x buckets) spreads over all shuffle
+    partitions: each task then writes about one file, and no value is funnelled into one task."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-tasks // max(1, values)))
+
+
+def distinct_days(df: DataFrame, column: str) -> int:
+    """Number of distinct dates of ``column`` (a one-column aggregate over the scan)."""
+    return df.select(day_of(column).alias("d")).distinct().count()
+
+
 def run_ingest_activity(spark: SparkSession, source: str, valid_path: str, quarantine_path: str) -> None:
     valid, bad = ingest.ingest_activity(spark.read.parquet(source))
-    sinks.write_partitions(valid, valid_path, ["event_date"])
+    buckets = buckets_per_value(spark, distinct_days(valid, "occurred_at"))
+    sinks.write_partitions(valid, valid_path, ["event_date"], files_per_partition=buckets)
     sinks.write_partitions(bad, quarantine_path, ["reason"])
 
 
@@ -83,9 +96,18 @@ def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- compaction
 
-def run_dedupe_activity(activity: DataFrame, target: str) -> None:
-    rows = quality.dedupe_activity(activity).withColumn("occurred_date", day_of("occurred_at"))
-    sinks.write_partitions(rows, target, ["occurred_date"])
+def run_dedupe_activity(activity: DataFrame, target: str, files_per_day: int | None = None) -> None:
+    """De-duplicate and store by event date in one shuffle: rows are clustered by (date, hash
+    bucket of the row), which also clusters every group of identical rows, so the distinct
+    needs no second exchange and each date is written by at most ``files_per_day`` tasks
+    (by default enough buckets for all dates together to fill the shuffle partitions)."""
+    if files_per_day is None:
+        files_per_day = buckets_per_value(activity.sparkSession, distinct_days(activity, "occurred_at"))
+    rows = activity.select(*quality.ACTIVITY_COLUMNS).withColumns({
+        "occurred_date": day_of("occurred_at"),
+        "_bucket": F.pmod(F.xxhash64(*[F.col(c) for c in quality.ACTIVITY_COLUMNS]), F.lit(files_per_day))})
+    deduped = rows.repartition("occurred_date", "_bucket").distinct().drop("_bucket")
+    sinks.write_partitions(deduped, target, ["occurred_date"])
 
 
 def dedupe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +122,9 @@ def run_activity_daily_rollup(activity: DataFrame, target: str, days: list[str]
     """Write the rollup partitioned by day; with ``days``, recompute and replace only those days."""
     if days is not None:
         activity = activity.where(day_of("occurred_at").isin(*[F.to_date(F.lit(d)) for d in days]))
-    sinks.write_partitions(quality.activity_daily_rollup(activity), target, ["day"])
+    rollup = quality.activity_daily_rollup(activity)
+    buckets = buckets_per_value(activity.sparkSession, distinct_days(activity, "occurred_at"))
+    sinks.write_partitions(rollup, target, ["day"], files_per_partition=buckets)
 
 
 ROLLUP_SCHEMA = T.StructType([
@@ -145,7 +169,10 @@ USER_METRIC_SCHEMA = T.StructType([
 
 def run_user_metric_table(tables: Tables, target: str, experiments: list[str] | None = None) -> None:
     """Write the metric table partitioned by experiment; with ``experiments``, replace only those."""
-    sinks.write_partitions(user_metric_rows(tables, experiments), target, ["experiment"])
+    spark = tables.activity.sparkSession
+    count = len(experiments) if experiments is not None else tables.experiment_specs.count()
+    sinks.write_partitions(user_metric_rows(tables, experiments), target, ["experiment"],
+                           files_per_partition=buckets_per_value(spark, count))
 
 
 def user_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:

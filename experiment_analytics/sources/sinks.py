@@ -9,12 +9,22 @@ commits, so a failed or stopped run leaves no partial partition behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                     files_per_partition: int | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    With ``files_per_partition`` the rows are first clustered by partition value and a hash
+    bucket of the row, so each partition value is written by at most that many tasks (and
+    files) instead of by every task of the preceding shuffle.
+    """
+    if files_per_partition is not None:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in partition_by], bucket)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
