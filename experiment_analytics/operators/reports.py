@@ -84,7 +84,8 @@ def cohort_metric_report(tables: Tables, spec: ExperimentSpec, metrics: list[str
 def segment_report(tables: Tables, spec: ExperimentSpec, segment: str, metric: str = "logins",
                    exposure_columns: tuple[str, ...] = (), member_columns: tuple[str, ...] = ("activated_at",),
                    segment_expr: Column | None = None) -> DataFrame:
-    """The report of ``metric`` within each value of a unit attribute (NULL its own segment).
+    """The report of ``metric`` within each value of a unit attribute (NULL its own segment),
+    one experiment, so rows are keyed by segment and arm.
 
     The attribute is an exposure-row column (location, device), a member column
     (language) or ``segment_expr`` over the unit's columns (tenure). Segments with an
@@ -93,7 +94,7 @@ def segment_report(tables: Tables, spec: ExperimentSpec, segment: str, metric: s
     units = analysed_units(tables, spec, member_columns=member_columns, exposure_columns=exposure_columns)
     seg = F.col(segment) if segment_expr is None else segment_expr
     values = units.select(seg.alias(segment), "experiment", "experiment_group", "role", F.col(metric).alias("value"))
-    return compare_report(values, by=[segment], cdf=tables.normal_cdf)
+    return compare_report(values, by=[segment], cdf=tables.normal_cdf).drop("experiment")
 
 
 # Tenure bands at exposure, in days since activation (upper bound exclusive).

@@ -162,7 +162,10 @@ vals AS (
   SELECT s.{segment}, p.experiment, p.experiment_group, p.logins AS value
   FROM per_unit p JOIN seg s ON s.experiment_group = p.experiment_group AND s.user_id = p.user_id
 ),
-{_report_tail(by=segment)}"""
+report AS (WITH {_report_tail(by=segment)})
+SELECT {segment}, experiment_group, users, treatment_percent, total, average, rate_difference, rate_lift,
+       stdev, t_stat, p_value
+FROM report"""
 
 
 def _first_exposure_column(column: str) -> str:
