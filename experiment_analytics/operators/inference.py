@@ -60,7 +60,8 @@ def both_arms(units: DataFrame, aggs: dict[str, Column], by: list[str] | tuple =
         out.append(F.count_if(_is(role)).alias(f"n_{sfx}"))
         for name, expr in aggs.items():
             out.append(expr(_is(role)).alias(f"{name}_{sfx}"))
-    g = units.where(F.col("role").isNotNull()).groupBy(*by, "experiment").agg(*out)
+    keys = [*by] + ([] if "experiment" in by else ["experiment"])
+    g = units.where(F.col("role").isNotNull()).groupBy(*keys).agg(*out)
     return g.where((F.col("n_c") > 0) & (F.col("n_t") > 0))
 
 
@@ -88,9 +89,10 @@ def two_proportion_rows(units: DataFrame, success: Column, success_name: str) ->
     return split_arms(w, control, treatment)
 
 
-def ratio_of_totals(units: DataFrame, num: str, den: str) -> DataFrame:
-    """Per arm: ``sum num / sum den`` with its delta-method variance; the treatment row carries
-    the z-test of the difference in ratios, the control row 0, 0 and p-value 1."""
+def ratio_of_totals(units: DataFrame, num: str, den: str, by: list[str] | tuple = ()) -> DataFrame:
+    """Per arm (and ``by`` group): ``sum num / sum den`` with its delta-method variance; the
+    treatment row carries the z-test of the difference in ratios, the control row 0, 0 and
+    p-value 1."""
     aggs = {
         "sn": lambda a: F.sum(F.when(a, F.col(num))),
         "sd": lambda a: F.sum(F.when(a, F.col(den))),
@@ -98,7 +100,7 @@ def ratio_of_totals(units: DataFrame, num: str, den: str) -> DataFrame:
         "vdd": lambda a: F.var_samp(F.when(a, F.col(den))),
         "cnd": lambda a: F.covar_samp(F.when(a, F.col(num)), F.when(a, F.col(den))),
     }
-    w = both_arms(units, aggs)
+    w = both_arms(units, aggs, by)
     for sfx in ("c", "t"):
         n = F.col(f"n_{sfx}")
         ratio = F.try_divide(F.col(f"sn_{sfx}").cast("double"), F.col(f"sd_{sfx}").cast("double"))
@@ -114,7 +116,7 @@ def ratio_of_totals(units: DataFrame, num: str, den: str) -> DataFrame:
     treatment = [F.col("arm_t").alias("experiment_group"), F.col("n_t").alias("users"), F.col("r_t").alias("ratio"),
                  F.col("var_t").alias("variance"), F.col("_diff").alias("difference"), F.col("_z").alias("z"),
                  normal_two_sided_p(F.col("_z")).alias("p_value")]
-    return split_arms(w, control, treatment)
+    return split_arms(w, control, treatment, by)
 
 
 def cluster_robust_comparison(units: DataFrame, value: str, cluster: str) -> DataFrame:

@@ -15,7 +15,8 @@ from experiment_analytics.functions.numeric import ts
 from experiment_analytics.operators.attribution import attribute, unit_metrics
 from experiment_analytics.operators.comparison import REPORT_COLUMNS, compare_report, compare_wide
 from experiment_analytics.operators.population import experiment_units, spec_window_filter, with_spec_columns
-from experiment_analytics.operators.reports import HEADLINE_METRICS, analysed_units
+from experiment_analytics.operators.inference import ratio_of_totals
+from experiment_analytics.operators.reports import HEADLINE_METRICS, analysed_units, existing_only
 from experiment_analytics.sources.tables import Tables
 from experiment_analytics.spec import ExperimentSpec
 
@@ -72,3 +73,38 @@ def headline_scorecard(tables: Tables, spec: ExperimentSpec) -> DataFrame:
     names = F.create_map(*[x for k, v in SCORECARD_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return wide.select(names[F.col("metric")].alias("metric"), F.col("control_average").alias("control_group"),
                        F.col("test_average").alias("treatment_group"), "t_stat", "p_value")
+
+
+# Ratio metrics of per-unit counts: (name, numerator, denominator).
+RATIO_METRICS = [
+    ("messages_per_login", "messages", "logins"),
+    ("logins_per_engaged_day", "logins", "login_days"),
+    ("messages_per_engaged_day", "messages", "login_days"),
+]
+
+
+def ratio_metric_reports(tables: Tables, ratios: list[tuple[str, str, str]] = RATIO_METRICS) -> DataFrame:
+    """Per experiment in ``experiment_specs``, ratio metric and arm: the ratio of totals with its
+    delta-method variance and, on the treatment row, the z-test of the difference.
+
+    Every analysed unit counts in ``n``, including units whose denominator is 0, since the
+    unit (not the event) is what the arms randomise. The ratios are stacked per unit with
+    ``inline`` over the one per-unit table, so the log is read once for all of them.
+    """
+    per_unit = spec_unit_metrics(tables)
+    stacked = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(num).cast("bigint").alias("numerator"),
+                 F.col(den).cast("bigint").alias("denominator"))
+        for name, num, den in ratios]))
+    long = per_unit.select("experiment", "experiment_group", "role", stacked)
+    return ratio_of_totals(long, "numerator", "denominator", by=["experiment", "metric"])
+
+
+def existing_accounts_scorecard(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+    """The three headline metrics of one experiment, every one restricted to accounts activated
+    before the cutoff; the restriction is applied to the units before the activity join."""
+    units = analysed_units(tables, spec, unit_filter=existing_only(spec))
+    values = units.unpivot(["experiment", "experiment_group", "role"], HEADLINE_METRICS, "metric", "value")
+    wide = compare_wide(values, by=["metric"], cdf=tables.normal_cdf)
+    return wide.select("metric", F.col("control_average").alias("control_group"),
+                       F.col("test_average").alias("treatment_group"), "t_stat", "p_value")

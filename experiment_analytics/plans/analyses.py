@@ -301,3 +301,14 @@ def activation_month_segment_reports(spark: SparkSession, data_dir: str) -> Data
 def guardrail_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every experiment's treatment effect on each system event name per exposed unit."""
     return reports.guardrail_reports(load_tables(spark, data_dir))
+
+
+def ratio_metric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's ratio metrics (messages per login, logins and messages per engaged
+    day) as ratios of totals per arm with delta-method z-tests, from one activity scan."""
+    return scorecards.ratio_metric_reports(load_tables(spark, data_dir))
+
+
+def existing_accounts_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publisher test's three headline metrics, all restricted to existing accounts."""
+    return scorecards.existing_accounts_scorecard(load_tables(spark, data_dir), PUBLISHER_UPDATE)

@@ -647,3 +647,15 @@ report AS (WITH {_report_tail(by='event_name')})
 SELECT experiment, event_name, experiment_group, users, treatment_percent, total, average, rate_difference,
        rate_lift, stdev, t_stat, p_value
 FROM report"""
+
+EXISTING_ACCOUNTS_SCORECARD_SQL = f"""WITH {_units('publisher_update', "AND m.activated_at < TIMESTAMP '2014-06-01'")},
+{_per_unit('2014-07-01')},
+vals AS (
+  SELECT 'logins' AS metric, experiment, experiment_group, logins AS value FROM per_unit
+  UNION ALL SELECT 'login_days', experiment, experiment_group, login_days FROM per_unit
+  UNION ALL SELECT 'messages', experiment, experiment_group, messages FROM per_unit
+),
+report AS (WITH {_report_tail(by='metric')})
+SELECT t.metric, c.average AS control_group, t.average AS treatment_group, t.t_stat, t.p_value
+FROM report t JOIN report c ON c.metric = t.metric
+WHERE t.experiment_group = 'test_group' AND c.experiment_group = 'control_group'"""

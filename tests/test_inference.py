@@ -111,6 +111,71 @@ def test_messages_per_login_ratio(spark, sf001, units):
     assert close(rows["test_group"]["z"], z, rel=1e-7)
 
 
+ALL_UNITS_SQL = """
+WITH units AS (
+  SELECT a.experiment, a.experiment_group, a.user_id, MIN(a.occurred_at) AS start
+  FROM assignments a WHERE a.experiment_group IS NOT NULL AND a.user_id IN (SELECT user_id FROM members)
+  GROUP BY ALL
+)
+SELECT u.experiment, u.user_id, CASE WHEN u.experiment_group = s.control_arm THEN 'c'
+                          WHEN u.experiment_group = s.treatment_arm THEN 't' END AS role,
+       COUNT(*) FILTER (WHERE e.event_name = 'login') AS logins,
+       COUNT(DISTINCT CASE WHEN e.event_name = 'login' THEN CAST(e.occurred_at AS DATE) END) AS login_days,
+       COUNT(*) FILTER (WHERE e.event_name = 'send_message') AS messages
+FROM units u JOIN experiment_specs s ON s.experiment = u.experiment
+JOIN activity e ON e.user_id = u.user_id AND e.occurred_at >= u.start AND e.occurred_at < s.ends_at
+ AND e.event_type = s.event_type
+GROUP BY ALL
+"""
+
+
+def test_ratio_metric_reports(spark, sf001, duck):
+    per_unit = duck.execute(ALL_UNITS_SQL).fetchdf()
+    got = {(r["experiment"], r["metric"], r["experiment_group"]): r
+           for r in analyses.ratio_metric_reports(spark, sf001).collect()}
+    arm_names = dict(duck.execute("SELECT experiment, control_arm FROM experiment_specs").fetchall())
+    arm_names_t = dict(duck.execute("SELECT experiment, treatment_arm FROM experiment_specs").fetchall())
+    expected = 0
+    for exp, g in per_unit[per_unit.role.notna()].groupby("experiment"):
+        if g.role.nunique() < 2:
+            continue
+        for metric, num, den in [("messages_per_login", "messages", "logins"),
+                                 ("logins_per_engaged_day", "logins", "login_days"),
+                                 ("messages_per_engaged_day", "messages", "login_days")]:
+            res = {}
+            for role, arm in (("c", arm_names[exp]), ("t", arm_names_t[exp])):
+                a = g[g.role == role]
+                x, y = a[num].astype(float), a[den].astype(float)
+                ratio = x.sum() / y.sum() if y.sum() else None
+                r = got[(exp, metric, arm)]
+                assert r["users"] == len(a)
+                if ratio is None:
+                    assert r["ratio"] is None
+                    continue
+                if len(a) > 1:
+                    var = (x.var(ddof=1) - 2 * ratio * np.cov(x, y, ddof=1)[0, 1] + ratio ** 2 * y.var(ddof=1)) / (
+                        len(a) * y.mean() ** 2)
+                    assert close(r["variance"], var, rel=1e-7, abs_tol=1e-15)
+                    res[role] = (ratio, var)
+                assert close(r["ratio"], ratio)
+                expected += 1
+            if len(res) == 2 and res["t"][1] + res["c"][1] > 0:
+                z = (res["t"][0] - res["c"][0]) / math.sqrt(res["t"][1] + res["c"][1])
+                assert close(got[(exp, metric, arm_names_t[exp])]["z"], z, rel=1e-7)
+    assert expected > 0
+    assert len(got) == 2 * 3 * per_unit[per_unit.role.notna()].groupby("experiment").role.nunique().eq(2).sum()
+
+
+def test_ratio_metric_reports_agree_with_single_ratio(spark, sf001):
+    single = {r["experiment_group"]: r for r in analyses.messages_per_login_ratio(spark, sf001).collect()}
+    many = {r["experiment_group"]: r for r in analyses.ratio_metric_reports(spark, sf001).collect()
+            if r["experiment"] == "publisher_update" and r["metric"] == "messages_per_login"}
+    assert single.keys() == many.keys()
+    for arm, r in single.items():
+        for col in ("users", "ratio", "variance", "difference", "z", "p_value"):
+            assert close(many[arm][col], r[col], rel=1e-12)
+
+
 def test_company_cluster(spark, sf001, units):
     rows = {r["experiment_group"]: r for r in analyses.company_cluster_report(spark, sf001).collect()}
     res = {}

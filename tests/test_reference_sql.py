@@ -63,6 +63,7 @@ CASES = [
     ("streaming_exposure_registry", sql.STREAMING_EXPOSURE_REGISTRY_SQL),
     ("activation_month_segment_reports", sql.ACTIVATION_MONTH_SEGMENT_REPORTS_SQL),
     ("guardrail_scorecard", sql.GUARDRAIL_SCORECARD_SQL),
+    ("existing_accounts_scorecard", sql.EXISTING_ACCOUNTS_SCORECARD_SQL),
 ]
 
 MODULES = (analyses, monitoring, jobs, streams, incremental)
