@@ -39,23 +39,25 @@ def build_session(master: str = "local[*]", app_name: str = "experiment-analytic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else the checkpoint folder already
+    set on the SparkContext.
 
-    In local mode with no setting, a fresh folder is made and registered, as tests do.
-    On a cluster the setting is required: a machine-local folder would not survive
-    the loss of the executor that wrote it.
+    In local mode with neither, a fresh folder is made and set as the context's checkpoint
+    folder, as tests do (``spark.checkpoint.dir`` itself cannot be changed on a running
+    session). On a cluster the setting is required: a machine-local folder would not
+    survive the loss of the executor that wrote it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder before running write jobs")
-    root = tempfile.mkdtemp(prefix="experiment-analytics-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="experiment-analytics-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
