@@ -1,5 +1,5 @@
 """Robustness on the small copy of the tables with nulls, repeated rows and repeated keys:
-the analyses with reference SQL still agree with it there."""
+every analysis with reference SQL still agrees with it there."""
 
 from __future__ import annotations
 
@@ -8,15 +8,8 @@ import os
 import duckdb
 import pytest
 
-from experiment_analytics.plans import analyses, jobs, monitoring
-from experiment_analytics.plans import reference_sql as sql
 from tests.conftest import TABLES, assert_matches_sql
-
-NAMES = ["login_report", "engaged_days_report", "message_report", "cohort_report", "event_name_reports",
-         "all_experiments_scorecard", "experiment_population", "attributed_events", "activation_cohorts",
-         "population_funnel", "activity_quality_daily", "orphan_accounts", "assignment_conflicts",
-         "sessions_per_user_report", "time_to_first_message", "heavy_user_outliers", "winsorized_login_report",
-         "guardrail_scorecard", "dedupe_activity", "user_metric_table"]
+from tests.test_reference_sql import CASES, _query
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +29,6 @@ def odd_duck(odd_dir):
     con.close()
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_odd_rows_match_reference_sql(spark, odd_dir, odd_duck, name):
-    fn = next(getattr(m, name) for m in (analyses, monitoring, jobs) if hasattr(m, name))
-    assert_matches_sql(fn(spark, odd_dir), odd_duck, getattr(sql, f"{name.upper()}_SQL"))
+@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, odd_dir, odd_duck, name, reference):
+    assert_matches_sql(_query(name)(spark, odd_dir), odd_duck, reference)
