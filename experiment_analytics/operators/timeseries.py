@@ -43,6 +43,28 @@ def daily_arm_metrics(attributed: DataFrame, units: DataFrame) -> DataFrame:
         F.col("messages").cast("bigint"), F.col("exposed_units").cast("bigint"))
 
 
+def weekly_arm_activity(attributed: DataFrame) -> DataFrame:
+    """Per arm and calendar week (starting Monday) with attributed rows: active units,
+    attributed rows, logins, messages, and rows and logins per active unit.
+
+    Two aggregation levels: per unit and week (partially combined before its shuffle, so a
+    hot account collapses to one row per task and week), then per arm and week, so the
+    distinct count of active units needs no distinct aggregate.
+    """
+    per_unit_week = attributed.groupBy(*UNIT_KEYS, F.trunc(day_of("occurred_at"), "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_name") == "login").alias("logins"),
+        F.count_if(F.col("event_name") == "send_message").alias("messages"))
+    weekly = per_unit_week.groupBy("experiment_group", "week_start").agg(
+        F.count(F.lit(1)).alias("active_units"), F.sum("rows").cast("bigint").alias("attributed_rows"),
+        F.sum("logins").cast("bigint").alias("logins"), F.sum("messages").cast("bigint").alias("messages"))
+    units = F.col("active_units").cast("double")
+    return weekly.select(
+        "experiment_group", "week_start", "active_units", "attributed_rows", "logins", "messages",
+        (F.col("attributed_rows") / units).alias("rows_per_active_unit"),
+        (F.col("logins") / units).alias("logins_per_active_unit"))
+
+
 def unit_weeks(units: DataFrame, end: str, weeks: int = 4) -> DataFrame:
     """One row per unit and week k < ``weeks`` whose interval [exposure + 7k, exposure + 7(k+1)) days
     ends by ``end``."""

@@ -87,6 +87,13 @@ def daily_arm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.daily_arm_metrics(rows, units)
 
 
+def weekly_active_units_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-week active units, attributed rows, logins and messages per arm of the
+    publisher test, with rows and logins per active unit: the engagement trend beside the reports."""
+    _, _, rows = _publisher_units_and_rows(spark, data_dir)
+    return timeseries.weekly_arm_activity(rows)
+
+
 def weekly_retention_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of units active in each of the four weeks after exposure, per arm."""
     _, units, rows = _publisher_units_and_rows(spark, data_dir)

@@ -659,3 +659,13 @@ report AS (WITH {_report_tail(by='metric')})
 SELECT t.metric, c.average AS control_group, t.average AS treatment_group, t.t_stat, t.p_value
 FROM report t JOIN report c ON c.metric = t.metric
 WHERE t.experiment_group = 'test_group' AND c.experiment_group = 'control_group'"""
+
+WEEKLY_ACTIVE_UNITS_BY_ARM_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()}
+SELECT experiment_group, CAST(DATE_TRUNC('week', occurred_at) AS DATE) AS week_start,
+       COUNT(DISTINCT user_id) AS active_units, COUNT(*) AS attributed_rows,
+       COUNT(*) FILTER (WHERE event_name = 'login') AS logins,
+       COUNT(*) FILTER (WHERE event_name = 'send_message') AS messages,
+       COUNT(*)::DOUBLE / COUNT(DISTINCT user_id) AS rows_per_active_unit,
+       (COUNT(*) FILTER (WHERE event_name = 'login'))::DOUBLE / COUNT(DISTINCT user_id) AS logins_per_active_unit
+FROM att GROUP BY ALL"""

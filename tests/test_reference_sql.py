@@ -64,6 +64,7 @@ CASES = [
     ("activation_month_segment_reports", sql.ACTIVATION_MONTH_SEGMENT_REPORTS_SQL),
     ("guardrail_scorecard", sql.GUARDRAIL_SCORECARD_SQL),
     ("existing_accounts_scorecard", sql.EXISTING_ACCOUNTS_SCORECARD_SQL),
+    ("weekly_active_units_by_arm", sql.WEEKLY_ACTIVE_UNITS_BY_ARM_SQL),
 ]
 
 MODULES = (analyses, monitoring, jobs, streams, incremental)
