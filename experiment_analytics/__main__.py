@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    parser.add_argument("--master", default=None, help="Spark master (default: as set by spark-submit, else local[*])")
     parser.add_argument("--rows", type=int, default=50)
     args = parser.parse_args(argv)
     table = analyses()
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.analysis not in table or not args.data_dir:
         parser.error(f"unknown analysis {args.analysis!r} or missing data_dir (see --list)")
     from experiment_analytics.session import build_session
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     df = table[args.analysis](spark, args.data_dir)
     if args.output:
         df.write.mode("overwrite").format(args.format).option("header", True).save(args.output)

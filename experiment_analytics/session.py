@@ -24,9 +24,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "experiment-analytics",
+def build_session(master: str | None = None, app_name: str = "experiment-analytics",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with :data:`RECOMMENDED_CONF`. ``master`` None keeps the one ``spark-submit``
+    set (a plain Python process then runs ``local[*]``)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
