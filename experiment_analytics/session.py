@@ -13,11 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for. AQE re-plans joins at runtime (broadcast a
-# side that turned out small, split skewed partitions, coalesce tiny ones).
+# side that turned out small, split skewed partitions, coalesce tiny ones) and merges
+# shuffle partitions towards the advisory size. Scans read only a few columns of the
+# log, so 512 MB of Parquet per scan task stays well inside executor memory while
+# keeping the task count of a 100 TB scan near 200k instead of 800k.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
