@@ -9,9 +9,10 @@ Join plan (the only place where the large activity log meets the units):
 
 - Literal filters (event type, window end) are applied to the activity scan, so they
   reach Parquet as pushed filters; only the needed columns are read.
-- ``strategy='auto'`` counts the units first. Up to ``broadcast_max_units`` units are
-  broadcast: every activity partition joins locally and the per-unit aggregate is
-  partially combined before the only shuffle, so a hot account never meets one task.
+- ``strategy='auto'`` measures the unit table first (one aggregate: rows, and the bytes of
+  its strings). Up to ``broadcast_max_bytes`` in Spark's row format it is broadcast:
+  every activity partition joins locally and the per-unit aggregate is partially
+  combined before the only shuffle, so a hot account never meets one task.
 - Above that bound the join shuffles on ``user_id``. Accounts with more than
   ``rows_per_task`` activity rows in the window (found by an aggregate over the
   log; at most rows/``rows_per_task`` of them, so that list is safe to broadcast) are
@@ -26,10 +27,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from experiment_analytics.functions.numeric import day_of, ts
 
-BROADCAST_MAX_UNITS = 2_000_000
+# Largest unit table (bytes in Spark's row format) sent to every executor.
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 ROWS_PER_TASK = 4_000_000
 SALT_SEED = 17
 
@@ -56,6 +59,18 @@ def window_rows(activity: DataFrame, end: str | None = None, event_type: str | N
     return rows
 
 
+def row_format_bytes(df: DataFrame) -> int:
+    """Size of ``df`` in Spark's row format, from one aggregate job: per row 8 bytes of null
+    bits per 64 columns and 8 bytes per column, plus every string or binary value's bytes
+    rounded up to a multiple of 8."""
+    variable = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    fixed = 8 * ((len(df.columns) + 63) // 64) + 8 * len(df.columns)
+    padded = [F.coalesce(F.ceil(F.octet_length(F.col(c)) / 8) * 8, F.lit(0)) for c in variable]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(sum(padded, F.lit(0)) if padded else F.lit(0)).alias("b")).first()
+    return int(row["n"]) * fixed + int(row["b"] or 0)
+
+
 def hot_accounts(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Accounts whose rows exceed ``rows_per_task``, with the number of salts to split them.
 
@@ -69,7 +84,7 @@ def hot_accounts(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFra
 def attribute(units: DataFrame, activity: DataFrame, *, end: str | None = None,
               event_type: str | None = None, start_col: str = "treatment_start",
               normalize: bool = False, columns: tuple[str, ...] = ("occurred_at", "event_name"),
-              strategy: str = "auto", broadcast_max_units: int = BROADCAST_MAX_UNITS,
+              strategy: str = "auto", broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
               rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Units joined to their attributed activity rows.
 
@@ -81,7 +96,7 @@ def attribute(units: DataFrame, activity: DataFrame, *, end: str | None = None,
     acts = window_rows(activity, end, event_type, normalize, extra)
     acts = acts.select(*[F.col(c).alias(f"_a_{c}") for c in acts.columns])
     if strategy == "auto":
-        strategy = "broadcast" if units.count() <= broadcast_max_units else "shuffle"
+        strategy = "broadcast" if row_format_bytes(units) <= broadcast_max_bytes else "shuffle"
     u = units
     keys = [F.col("_a_user_id") == F.col("user_id")]
     if strategy == "shuffle":

@@ -8,7 +8,8 @@ import io
 
 from pyspark.sql import functions as F
 
-from experiment_analytics.operators.attribution import attribute, hot_accounts, unit_metrics, window_rows
+from experiment_analytics.operators.attribution import (attribute, hot_accounts, row_format_bytes, unit_metrics,
+                                                         window_rows)
 from experiment_analytics.operators.population import experiment_units
 from experiment_analytics.operators import reports, scorecards
 from experiment_analytics.sources.tables import load_tables
@@ -52,6 +53,18 @@ def test_auto_strategy_matches_forced_ones(spark, sf0001):
     assert auto == sorted(rows_of(_per_unit(spark, sf0001, strategy="broadcast")))
 
 
+def test_row_format_bytes_counts_fixed_slots_and_padded_strings(spark):
+    df = spark.createDataFrame([("ab", 1), (None, 2), ("abcdefghi", 3), ("\u00e9", 4)], "s string, n bigint")
+    # per row: 8 bytes of null bits and 8 per column; strings padded to 8 bytes (NULL takes none)
+    assert row_format_bytes(df) == 4 * (8 + 16) + 8 + 0 + 16 + 8
+    assert row_format_bytes(df.where("n > 10")) == 0
+
+
+def test_auto_strategy_shuffles_above_the_byte_budget(spark, sf0001):
+    auto = sorted(rows_of(_per_unit(spark, sf0001)))
+    assert auto == sorted(rows_of(_per_unit(spark, sf0001, broadcast_max_bytes=1, rows_per_task=3)))
+
+
 def test_report_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
     df = reports.metric_report(load_tables(spark, sf001), PUBLISHER_UPDATE, "logins")
     df.collect()
