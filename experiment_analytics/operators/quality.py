@@ -121,17 +121,22 @@ def assignment_conflicts(assignments: DataFrame) -> DataFrame:
 def experiment_overlap(assignments: DataFrame) -> DataFrame:
     """Accounts shared by each pair of arms of two different experiments.
 
-    Joins the distinct (experiment, arm, account) rows to themselves on the account; an
-    account contributes one row per pair of the arms it holds, a number bounded by the
-    experiments and arms that exist, not by the data volume.
+    Each account is reduced to the sorted set of arms it holds (partially combined per
+    task, so a hot account is a handful of rows before its shuffle); accounts are then
+    counted per distinct set, and arm pairs are formed only from those sets, weighted by
+    their account counts. No join: the pairs grow with the distinct arm sets that occur,
+    not with the accounts.
     """
     held = (assignments.where(F.col("experiment_group").isNotNull())
-            .select("experiment", "experiment_group", "user_id").distinct())
-    a = held.select(F.col("experiment").alias("experiment_a"), F.col("experiment_group").alias("arm_a"), "user_id")
-    b = held.select(F.col("experiment").alias("experiment_b"), F.col("experiment_group").alias("arm_b"), "user_id")
-    pairs = a.join(b, "user_id").where(F.col("experiment_a") < F.col("experiment_b"))
-    return pairs.groupBy("experiment_a", "arm_a", "experiment_b", "arm_b").agg(
-        F.count(F.lit(1)).alias("shared_accounts"))
+            .select("user_id", F.struct("experiment", "experiment_group").alias("arm")))
+    per_account = held.groupBy("user_id").agg(F.array_sort(F.collect_set("arm")).alias("arms"))
+    sets = per_account.groupBy("arms").agg(F.count(F.lit(1)).alias("accounts"))
+    pairs = sets.select("accounts", F.explode(F.flatten(F.transform(
+        "arms", lambda a: F.transform(F.col("arms"), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p"))
+    pairs = pairs.where(F.col("p.a.experiment") < F.col("p.b.experiment"))
+    return pairs.groupBy(F.col("p.a.experiment").alias("experiment_a"), F.col("p.a.experiment_group").alias("arm_a"),
+                         F.col("p.b.experiment").alias("experiment_b"), F.col("p.b.experiment_group").alias("arm_b")
+                         ).agg(F.sum("accounts").cast("bigint").alias("shared_accounts"))
 
 
 def exposure_daily_counts(assignments: DataFrame) -> DataFrame:
