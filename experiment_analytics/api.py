@@ -29,18 +29,7 @@ def activation_cohorts(assignments: DataFrame, users: DataFrame, grain: str = "m
                        experiment: str | None = None) -> DataFrame:
     """Assignment rows per arm and activation period (``grain``: day, week, month, quarter, year),
     with the treatment and control counts, sorted by period (NULL last)."""
-    out = cohorts.activation_cohorts(assignments, users, experiment)
-    if grain == "month":
-        return out
-    rows = assignments if experiment is None else assignments.where(F.col("experiment") == experiment)
-    joined = rows.select("user_id", "experiment_group").join(users.select("user_id", "activated_at"), "user_id")
-    period = F.date_trunc(grain, F.col("activated_at").cast("timestamp")).cast("timestamp_ntz")
-    if grain == "day":
-        period = F.to_date("activated_at").cast("timestamp_ntz")
-    arm = F.col("experiment_group")
-    g = joined.groupBy("experiment_group", period.alias("activation_month")).agg(
-        F.count_if(arm == "test_group").alias("test_group"), F.count_if(arm == "control_group").alias("control_group"))
-    return g.orderBy(F.col("activation_month").asc_nulls_last(), F.col("experiment_group").asc_nulls_last())
+    return cohorts.activation_cohorts(assignments, users, experiment, grain=grain)
 
 
 def user_cohorts(users: DataFrame, cutoff: str) -> DataFrame:
