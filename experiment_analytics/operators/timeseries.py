@@ -120,23 +120,24 @@ def session_counts(attributed: DataFrame, unit_cols: list[str], gap_seconds: int
     """Per unit: the number of sessions, a session being a run of rows with no gap longer than
     ``gap_seconds`` (rows at equal times never start one).
 
-    Gaps inside a day come from a window over (unit, day); gaps across midnight from a
-    window over the unit's per-day first and last times, one row per active day.
+    Time is cut into buckets ``gap_seconds`` wide. Rows of one bucket are less than a gap
+    apart, so a session can only start at a unit's first non-empty bucket or at a bucket
+    whose first time is more than a gap after the previous non-empty bucket's last time.
+    Per (unit, bucket) only the first and last time are kept (partially combined before the
+    shuffle, so a hot account collapses to a row per task and bucket); the window then runs
+    over a unit's non-empty buckets, at most its time span over the gap, however many rows
+    the unit has.
     """
     gap_micros = gap_seconds * 1_000_000
-    rows = attributed.select(*unit_cols, "occurred_at", day_of("occurred_at").alias("day"))
-    in_day = Window.partitionBy(*unit_cols, "day").orderBy("occurred_at")
-    prev = F.lag("occurred_at").over(in_day)
-    starts = rows.withColumn("_new", F.timestamp_diff("MICROSECOND", prev, F.col("occurred_at")) > gap_micros)
-    per_day = starts.groupBy(*unit_cols, "day").agg(F.count_if(F.col("_new")).alias("inner"),
-                                                    F.min("occurred_at").alias("first"),
-                                                    F.max("occurred_at").alias("last"))
-    by_unit = Window.partitionBy(*unit_cols).orderBy("day")
-    prev_last = F.lag("last").over(by_unit)
-    opens = F.when(prev_last.isNull(), True).otherwise(
-        F.timestamp_diff("MICROSECOND", prev_last, F.col("first")) > gap_micros)
-    per_day = per_day.withColumn("_opens", opens.cast("int"))
-    return per_day.groupBy(*unit_cols).agg((F.sum("inner") + F.sum("_opens")).cast("bigint").alias("sessions"))
+    micros = F.timestamp_diff("MICROSECOND", ts("1970-01-01 00:00:00"), F.col("occurred_at"))
+    bucket = micros - F.pmod(micros, F.lit(gap_micros))
+    per_bucket = (attributed.where(F.col("occurred_at").isNotNull())
+                  .groupBy(*unit_cols, bucket.alias("_bucket"))
+                  .agg(F.min("occurred_at").alias("_first"), F.max("occurred_at").alias("_last")))
+    prev_last = F.lag("_last").over(Window.partitionBy(*unit_cols).orderBy("_bucket"))
+    opens = prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > gap_micros)
+    marked = per_bucket.withColumn("_opens", opens)
+    return marked.groupBy(*unit_cols).agg(F.count_if(F.col("_opens")).cast("bigint").alias("sessions"))
 
 
 def time_to_first(per_unit: DataFrame, first_col: str, start_col: str = "treatment_start") -> DataFrame:

@@ -387,3 +387,33 @@ def test_device_balance(spark, sf001, duck):
     chi = ((obs.values - expected) ** 2 / expected).sum()
     row = analyses.device_balance_test(spark, sf001).collect()[0]
     assert row["devices"] == len(obs) and close(row["chi_square"], chi)
+
+
+def _sessions_brute_force(times, gap_seconds):
+    times = sorted(times)
+    return 1 + sum((b - a).total_seconds() > gap_seconds for a, b in zip(times, times[1:]))
+
+
+def test_session_counts_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from experiment_analytics.operators.timeseries import session_counts
+
+    t0 = dt.datetime(2014, 6, 1, 23, 10, 0)
+    gap = dt.timedelta(seconds=1800)
+    # Made-up activity: edge cases around the gap, bucket boundaries and midnight.
+    cases = {
+        1: [t0, t0, t0],                                            # equal times: one session
+        2: [t0, t0 + gap],                                          # gap of exactly 30 minutes
+        3: [t0, t0 + gap + dt.timedelta(microseconds=1)],           # just over: two sessions
+        4: [dt.datetime(2014, 6, 1, 23, 59, 59), dt.datetime(2014, 6, 2, 0, 0, 1)],   # across midnight
+        5: [dt.datetime(2014, 6, 1, 10, 29, 59), dt.datetime(2014, 6, 1, 10, 30, 1)],  # across a bucket edge
+        6: [t0 + dt.timedelta(minutes=29 * k) for k in range(200)],  # a long chain of short gaps
+    }
+    rng = random.Random(7)
+    cases[7] = [t0 + dt.timedelta(seconds=rng.randrange(0, 5 * 86400)) for _ in range(3000)]
+    rows = [(u, t) for u, ts_ in cases.items() for t in ts_]
+    df = spark.createDataFrame(rows, "user_id bigint, occurred_at timestamp_ntz")
+    got = dict(rows_of(session_counts(df, ["user_id"])))
+    assert got == {u: _sessions_brute_force(t, 1800) for u, t in cases.items()}
