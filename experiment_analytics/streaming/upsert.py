@@ -10,7 +10,7 @@ of each key from its latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +24,14 @@ def batch_writer(target: str):
 
 
 def latest_rows(spark: SparkSession, target: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current table: for each key, its row from the latest batch that emitted it."""
+    """The current table: for each key, its row from the latest batch that emitted it.
+
+    A grouped ``max_by`` over the batch number (partially combined in each task), so a key
+    updated in many batches needs no sort of its history.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     rows = spark.read.schema(full).parquet(target)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .select(*[f.name for f in schema.fields]))
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*[F.col(f.name) if f.name in keys else F.col(f"_v.{f.name}").alias(f.name)
+                           for f in schema.fields])
