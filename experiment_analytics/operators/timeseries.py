@@ -170,7 +170,8 @@ def top_units(per_unit: DataFrame, k: int = 20, buckets: int = 64) -> DataFrame:
 
     Two rounds: the top ``k`` within each of ``buckets`` hash buckets of an arm, then the
     top ``k`` among those at most ``k * buckets`` candidates; the global top ``k`` always
-    survives the first round.
+    survives the first round. Spark cuts each map task to its own top ``k`` per window group
+    before every shuffle (``WindowGroupLimit``), so no task sorts a whole bucket of units.
     """
     per_unit = materialize(per_unit.select("experiment_group", "user_id", "attributed_rows", "logins", "messages"))
     order = [F.col("attributed_rows").desc(), F.col("user_id").asc()]

@@ -102,3 +102,11 @@ def test_event_type_column_window(spark, sf0001):
     rows = attribute(units, t.activity)
     by_column = unit_metrics(rows, ["experiment", "experiment_group", "user_id"])
     assert sorted(rows_of(by_column.select("experiment_group", "user_id", "logins"))) == by_literal
+
+
+def test_top_units_limit_each_task_before_the_shuffle(spark, sf001):
+    from experiment_analytics.plans import monitoring
+    plan = _plan(monitoring.heavy_user_outliers(spark, sf001), "formatted")
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line and "WindowGroupLimit" in lines[i + 1]]
+    assert exchanges, plan
