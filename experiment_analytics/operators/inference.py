@@ -33,6 +33,38 @@ def welch_by(values: DataFrame, by: list[str], value: str = "value") -> DataFram
     return w.withColumn("p_value", normal_two_sided_p(F.col("t_raw")))
 
 
+def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float = 0.05,
+                          min_units: int = 100, value: str = "value") -> DataFrame:
+    """Per look (e.g. per day of data): the mixture sequential probability ratio test of the
+    difference in means, whose p-values stay valid however often the test is looked at.
+
+    With difference d and its variance V = v_t/n_t + v_c/n_c at a look, and a normal mixture
+    of effects with standard deviation ``tau`` (fixed before looking, in the metric's units),
+    the likelihood ratio is sqrt(V / (V + tau^2)) * exp(d^2 tau^2 / (2 V (V + tau^2))); the
+    always-valid p-value is the running minimum over looks of min(1, 1 / ratio). Computed in
+    log space. Monitoring starts at the first look with ``min_units`` units in each arm
+    (before that the variance estimate is too unsteady, and one early look would fix the
+    minimum); earlier looks are reported with a NULL always-valid p-value. The running
+    minimum is a window over one row per look, so its single partition holds as many rows
+    as there are looks.
+    """
+    w = welch_columns(arm_moments(values, [look], value))
+    var = F.col("v_t") / F.col("n_t") + F.col("v_c") / F.col("n_c")
+    tau2 = F.lit(float(tau) ** 2)
+    log_ratio = (F.lit(0.5) * F.log(F.try_divide(var, var + tau2))
+                 + F.try_divide(F.col("diff") * F.col("diff") * tau2, F.lit(2.0) * var * (var + tau2)))
+    started = (F.col("n_c") >= F.lit(min_units)) & (F.col("n_t") >= F.lit(min_units))
+    w = w.withColumn("_log_ratio", log_ratio).withColumn(
+        "_p_look", F.when(started, F.exp(-F.greatest(F.coalesce(F.col("_log_ratio"), F.lit(0.0)), F.lit(0.0)))))
+    so_far = Window.orderBy(look).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = w.withColumn("_p", F.min("_p_look").over(so_far))
+    return w.select(look, F.col("n_c").alias("n_control"), F.col("n_t").alias("n_treatment"),
+                    F.col("diff").alias("difference"), F.sqrt(var).alias("std_error"),
+                    F.col("_log_ratio").alias("log_likelihood_ratio"),
+                    normal_two_sided_p(F.col("t_raw")).alias("fixed_horizon_p"),
+                    F.col("_p").alias("always_valid_p"), (F.col("_p") < F.lit(level)).alias("significant"))
+
+
 def mean_difference_intervals(values: DataFrame, z: float = Z_975) -> DataFrame:
     """Per metric: difference in means, its standard error and a two-sided normal interval."""
     w = welch_columns(arm_moments(values, ["metric"]))

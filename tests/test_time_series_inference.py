@@ -116,3 +116,37 @@ def test_sequential_daily_monitoring(spark, sf001, duck):
     assert (last["n_control"], last["n_treatment"]) == (report["control_group"]["users"],
                                                         report["test_group"]["users"])
     assert abs(last["t_stat"] - report["test_group"]["t_stat"]) <= 5e-5 + 1e-12
+
+
+def test_always_valid_daily_monitoring(spark, sf001, duck):
+    tau, min_units = 0.5, 100
+    rows = duck.execute(f"""
+        WITH units AS ({UNITS.format(experiment='publisher_update')})
+        SELECT u.experiment_group, u.user_id, e.occurred_at, e.event_name = 'login' AS is_login
+        FROM units u JOIN activity e ON e.user_id = u.user_id AND e.event_type = 'engagement'
+         AND e.occurred_at >= u.s AND e.occurred_at < TIMESTAMP '2014-07-01'""").fetchdf()
+    rows["is_login"] = rows["is_login"].fillna(False).astype(bool)
+    got = {r["as_of"]: r for r in monitoring.always_valid_daily_monitoring(spark, sf001).collect()}
+    day, running, seen = dt.date(2014, 6, 2), None, 0
+    while day <= dt.date(2014, 7, 1):
+        per_unit = rows[rows.occurred_at < pd.Timestamp(day)].groupby(["experiment_group", "user_id"]).is_login.sum()
+        c = per_unit.get("control_group", pd.Series(dtype=float)).astype(float)
+        t = per_unit.get("test_group", pd.Series(dtype=float)).astype(float)
+        if len(c) and len(t):
+            seen += 1
+            r = got[day]
+            d = t.mean() - c.mean()
+            v = t.var(ddof=1) / len(t) + c.var(ddof=1) / len(c)
+            log_ratio = 0.5 * math.log(v / (v + tau ** 2)) + d * d * tau ** 2 / (2 * v * (v + tau ** 2))
+            assert close(r["difference"], d) and close(r["std_error"], math.sqrt(v), rel=1e-7)
+            assert close(r["log_likelihood_ratio"], log_ratio, rel=1e-7, abs_tol=1e-9)
+            if len(c) >= min_units and len(t) >= min_units:
+                p_look = math.exp(-max(log_ratio, 0.0))
+                running = p_look if running is None else min(running, p_look)
+            if running is None:
+                assert r["always_valid_p"] is None and r["significant"] is None
+            else:
+                assert close(r["always_valid_p"], running, rel=1e-7)
+                assert r["significant"] == (running < 0.05)
+        day += dt.timedelta(days=1)
+    assert len(got) == seen > 0 and running is not None
