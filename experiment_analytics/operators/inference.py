@@ -45,8 +45,8 @@ def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float
     log space. Monitoring starts at the first look with ``min_units`` units in each arm
     (before that the variance estimate is too unsteady, and one early look would fix the
     minimum); earlier looks are reported with a NULL always-valid p-value. The running
-    minimum is a window over one row per look, so its single partition holds as many rows
-    as there are looks.
+    minimum is a window per experiment over one row per look, so each of its partitions
+    holds as many rows as there are looks.
     """
     w = welch_columns(arm_moments(values, [look], value))
     var = F.col("v_t") / F.col("n_t") + F.col("v_c") / F.col("n_c")
@@ -56,9 +56,10 @@ def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float
     started = (F.col("n_c") >= F.lit(min_units)) & (F.col("n_t") >= F.lit(min_units))
     w = w.withColumn("_log_ratio", log_ratio).withColumn(
         "_p_look", F.when(started, F.exp(-F.greatest(F.coalesce(F.col("_log_ratio"), F.lit(0.0)), F.lit(0.0)))))
-    so_far = Window.orderBy(look).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("experiment").orderBy(look).rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
     w = w.withColumn("_p", F.min("_p_look").over(so_far))
-    return w.select(look, F.col("n_c").alias("n_control"), F.col("n_t").alias("n_treatment"),
+    return w.select("experiment", look, F.col("n_c").alias("n_control"), F.col("n_t").alias("n_treatment"),
                     F.col("diff").alias("difference"), F.sqrt(var).alias("std_error"),
                     F.col("_log_ratio").alias("log_likelihood_ratio"),
                     normal_two_sided_p(F.col("t_raw")).alias("fixed_horizon_p"),

@@ -137,7 +137,7 @@ def always_valid_daily_monitoring(spark: SparkSession, data_dir: str, tau: float
         F.count_if(F.col("event_name") == "login").alias("value"))
     as_of = timeseries.as_of_values(per_day, "2014-06-02", "2014-07-01")
     as_of = as_of.withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment))
-    return inference.always_valid_p_values(as_of, "as_of", tau)
+    return inference.always_valid_p_values(as_of, "as_of", tau).drop("experiment")
 
 
 def time_to_first_message(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,28 @@ def test_always_valid_daily_monitoring(spark, sf001, duck):
                 assert r["significant"] == (running < 0.05)
         day += dt.timedelta(days=1)
     assert len(got) == seen > 0 and running is not None
+
+
+def test_always_valid_p_values_keep_false_positives_under_daily_peeking(spark):
+    from pyspark.sql import functions as F
+
+    from experiment_analytics.operators.inference import always_valid_p_values
+
+    # Made-up A/A experiments: no true effect; 40 more units per arm at each of 20 looks.
+    experiments, looks, step = 200, 20, 40
+    per_arm = looks * step
+    units = spark.range(experiments * 2 * per_arm).select(
+        (F.col("id") / (2 * per_arm)).cast("bigint").cast("string").alias("experiment"),
+        F.when(F.pmod(F.floor(F.col("id") / per_arm), F.lit(2)) == 0, "control").otherwise("treatment").alias("role"),
+        F.pmod(F.col("id"), F.lit(per_arm)).alias("i"),
+        F.floor(F.rand(7) * 10).cast("bigint").alias("value"))
+    values = units.select("experiment", "role", F.col("role").alias("experiment_group"), "value",
+                          F.explode(F.sequence((F.col("i") / step).cast("bigint") + 1, F.lit(looks))).alias("look"))
+    out = always_valid_p_values(values, "look", tau=0.5)
+    per_exp = out.groupBy("experiment").agg(
+        F.max(F.col("significant").cast("int")).alias("always_valid"),
+        F.max((F.col("fixed_horizon_p") < 0.05).cast("int")).alias("any_fixed_look"),
+        F.count(F.lit(1)).alias("looks")).toPandas()
+    assert len(per_exp) == experiments and (per_exp.looks == looks).all()
+    assert per_exp.always_valid.sum() <= 0.10 * experiments
+    assert per_exp.any_fixed_look.sum() > per_exp.always_valid.sum()
