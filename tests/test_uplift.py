@@ -2,7 +2,7 @@
 
 The units are made up for the test: logins grow with pre-period logins in both arms, and
 treatment adds four logins on mobile devices only. The models are fitted on about 70% of
-the units (by a hash of the account) and judged on the rest.
+the units (by a hash of the account) and evaluated on the rest.
 """
 
 from __future__ import annotations
