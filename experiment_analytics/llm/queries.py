@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from experiment_analytics.llm import exact_dedup, mixing, packing, simhash, token_files, url_filters
+from experiment_analytics.llm import (
+    exact_dedup,
+    html_content,
+    line_dedup,
+    mixing,
+    packing,
+    quality_crf,
+    quality_rules,
+    simhash,
+    token_files,
+    url_filters,
+)
 from experiment_analytics.llm.tokens import tokenizer_file
 
 # Sites judged by hand, as host and path prefix; the longest that fits a URL decides.
@@ -56,3 +67,30 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    return html_content.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of all documents by their lines. A fifth of the ids is held out: their
+    labels are never learned from, so they can measure the score."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_crf.fit_on_labels(docs, labels.where(~held_out))
+    return quality_crf.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of all documents, and which of them the learned quality rules keep."""
+    docs = _table(spark, data_dir, "documents")
+    rules = quality_rules.rules_from_labels(docs, _table(spark, data_dir, "labels"))
+    return quality_rules.judge_documents(docs, rules)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that came before, in them or in others."""
+    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "dropped_lines")
