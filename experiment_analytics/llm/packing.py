@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.llm.text import stored, text_or_empty
-from experiment_analytics.llm.tokens import TextEncoder, in_portions
+from experiment_analytics.llm.tokens import in_portions, text_encoder
 
 GRID = 64
 MOST_IN_PATTERN = 4
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: st
     """The token sequence of every text (null: empty) with its end id, cut into pieces of
     ``capacity`` tokens if it is longer; the first piece takes what is left over."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tokenizer_path, end_id)
+        encoder = text_encoder(tokenizer_path, end_id)
         for batch in batches:
             texts, doc_ids = batch["text"].tolist(), batch["id"].to_numpy()
             for some in in_portions(texts):

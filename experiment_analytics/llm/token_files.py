@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.llm.text import text_or_empty
-from experiment_analytics.llm.tokens import TextEncoder, in_portions
+from experiment_analytics.llm.tokens import in_portions, text_encoder
 from experiment_analytics.session import checkpoint_root
 
 BLOCK_IDS = 4096
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     they come. An empty table gives files without rows.
     """
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, number = TextEncoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, number = text_encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         ids: list[np.ndarray] = []
         starts = [0]

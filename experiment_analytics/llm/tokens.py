@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,7 +17,7 @@ _MARKS = ".,!?;:#$%&*|"
 # Pieces that a byte-level tokenizer never merges across: letters up to a mark or a blank, else
 # all up to a blank, each with the single blank before it; and runs of blanks.
 _PIECES = re.compile(f" ?[{_LETTERS}]+(?=[{_MARKS}{_BLANKS}])| ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]")
-_PLAIN = re.compile(" [A-Za-z]+")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -23,6 +25,28 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_characters() -> dict[int, str]:
+    """How a byte-level vocabulary spells the blank and each letter of ``_LETTERS``: one character
+    per UTF-8 byte, itself where that is visible, else the next one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    spelled = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return {ord(c): "".join(spelled[b] for b in c.encode()) for c in map(chr, range(256)) if re.match(f"[ {_LETTERS}]", c)}
+
+
+def text_encoder(path: str, end_id: int = 0) -> TextEncoder:
+    """The encoder of this process for a tokenizer file.
+
+    Tasks that follow each other in a Python worker share it and what it remembers. It is kept
+    among the loaded modules, as functions that travel with tasks come anew with each of them.
+    """
+    kept = sys.modules.setdefault("_text_encoders", types.ModuleType("_text_encoders")).__dict__
+    key = f"{path}:{end_id}"
+    if key not in kept:
+        kept[key] = TextEncoder(path, end_id)
+    return kept[key]
+
+
 class TextEncoder:
     """Encodes texts and appends ``end_id`` to each.
 
@@ -31,11 +55,11 @@ class TextEncoder:
     encoded once and remembered, up to ``memory`` pieces.
     """
 
-    def __init__(self, path: str, end_id: int = 0, memory: int = 1_000_000):
+    def __init__(self, path: str, end_id: int = 0, memory: int = 400_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._end_id, self._memory = end_id, memory
+        self._end_id, self._memory, self._spelling = end_id, memory, _byte_characters()
         self._forget()
 
     def _forget(self) -> None:
@@ -47,9 +71,9 @@ class TextEncoder:
         if len(self._place) + len(pieces) > self._memory:
             self._forget()
         word_ids = self._tokenizer.model.tokenize
-        plain = [p for p in pieces if _PLAIN.fullmatch(p)]  # one word: straight to the vocabulary
-        rest = [p for p in pieces if not _PLAIN.fullmatch(p)]
-        found = [[t.id for t in word_ids("Ġ" + p[1:])] for p in plain]
+        plain = [p for p in pieces if _WORD.fullmatch(p)]  # one word needs no further cutting
+        rest = [p for p in pieces if not _WORD.fullmatch(p)]
+        found = [[t.id for t in word_ids(p.translate(self._spelling))] for p in plain]
         found += [e.ids for e in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         for piece in (*plain, *rest):
             self._place[piece] = len(self._place)
@@ -79,7 +103,7 @@ class TextEncoder:
         return ids, np.concatenate([[0], stops[np.array(ends, np.int64) - 1]]).astype(np.int64)
 
 
-def in_portions(texts: Sequence[str], characters: int = 2_000_000) -> Iterator[slice]:
+def in_portions(texts: Sequence[str], characters: int = 1_000_000) -> Iterator[slice]:
     """Slices of ``texts`` of about so many characters each, at least one text."""
     first, size = 0, 0
     for i, text in enumerate(texts):
