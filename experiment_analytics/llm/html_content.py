@@ -218,9 +218,10 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", id_cols: tuple[s
     The block model is fitted on ``fitted_pages`` pages, those with the smallest hashes of
     their HTML. A null or empty page has an empty text. Repeated rows give equal results.
     """
-    some = (pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).alias("page"), F.xxhash64(html_col).alias("place"))
-            .orderBy("place").limit(fitted_pages).collect())
-    weights = fit_weights([row.page for row in some])
+    hashed = pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).alias("page"), F.xxhash64(html_col).alias("place"))
+    places = [row.place for row in hashed.select("place").orderBy("place").limit(fitted_pages).collect()]
+    some = hashed.where(F.col("place") <= max(places)).limit(fitted_pages).collect() if places else []
+    weights = fit_weights(sorted(row.page for row in some))
 
     def texts(column: pd.Series) -> pd.Series:
         return column.map(lambda page: main_text(page or "", weights))
