@@ -7,10 +7,10 @@ units with attributed rows but none of a metric's events score 0.
 
 Join plan (the only place where the large activity log meets the units):
 
-- Literal filters (event type, window end) are applied to the activity scan, so they
-  reach Parquet as pushed filters; only the needed columns are read.
-- ``strategy='auto'`` measures the unit table first (one aggregate: rows, and the bytes of
-  its strings). Up to ``broadcast_max_bytes`` in Spark's row format it is broadcast:
+- Literal filters (event type, earliest start, window end) are applied to the activity scan,
+  so they reach Parquet as pushed filters; only the needed columns are read.
+- The unit table is measured first (one aggregate: earliest start, rows, and the bytes of its
+  strings). Up to ``broadcast_max_bytes`` in Spark's row format it is broadcast:
   every activity partition joins locally and the per-unit aggregate is partially
   combined before the only shuffle, so a hot account never meets one task.
 - Above that bound the join shuffles on ``user_id``. Accounts with more than
@@ -60,15 +60,21 @@ def window_rows(activity: DataFrame, end: str | None = None, event_type: str | N
 
 
 def row_format_bytes(df: DataFrame) -> int:
-    """Size of ``df`` in Spark's row format, from one aggregate job: per row 8 bytes of null
-    bits per 64 columns and 8 bytes per column, plus every string or binary value's bytes
-    rounded up to a multiple of 8."""
+    """Size of ``df`` in Spark's row format, see :func:`_measure`."""
+    return _measure(df)[0]
+
+
+def _measure(df: DataFrame, *more: Column) -> tuple:
+    """Size of ``df`` in Spark's row format and the values of ``more`` aggregates, from one job.
+
+    The size is per row 8 bytes of null bits per 64 columns and 8 bytes per column, plus every
+    string or binary value's bytes rounded up to a multiple of 8."""
     variable = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
     fixed = 8 * ((len(df.columns) + 63) // 64) + 8 * len(df.columns)
     padded = [F.coalesce(F.ceil(F.octet_length(F.col(c)) / 8) * 8, F.lit(0)) for c in variable]
     row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(sum(padded, F.lit(0)) if padded else F.lit(0)).alias("b")).first()
-    return int(row["n"]) * fixed + int(row["b"] or 0)
+                 F.sum(sum(padded, F.lit(0)) if padded else F.lit(0)).alias("b"), *more).first()
+    return (int(row["n"]) * fixed + int(row["b"] or 0), *row[2:])
 
 
 def hot_accounts(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -95,8 +101,16 @@ def attribute(units: DataFrame, activity: DataFrame, *, end: str | None = None,
     extra = tuple(c for c in columns if c not in ("user_id", "occurred_at", "event_type", "event_name"))
     acts = window_rows(activity, end, event_type, normalize, extra)
     acts = acts.select(*[F.col(c).alias(f"_a_{c}") for c in acts.columns])
+    # No row before the first unit's start, or after the last window, can be attributed: these
+    # times go into the scan, which then skips the rest of the log.
+    last_end = F.lit(None) if end is not None else F.max("window_end")
+    size, first_start, last_end = _measure(units, F.min(start_col), last_end)
+    if first_start is not None:
+        acts = acts.where(F.col("_a_occurred_at") >= ts(first_start.isoformat(sep=" ")))
+    if last_end is not None:
+        acts = acts.where(F.col("_a_occurred_at") < ts(last_end.isoformat(sep=" ")))
     if strategy == "auto":
-        strategy = "broadcast" if row_format_bytes(units) <= broadcast_max_bytes else "shuffle"
+        strategy = "broadcast" if size <= broadcast_max_bytes else "shuffle"
     u = units
     keys = [F.col("_a_user_id") == F.col("user_id")]
     if strategy == "shuffle":
@@ -166,11 +180,3 @@ def unit_metrics(attributed: DataFrame, unit_cols: list[str], metrics: UnitMetri
         second_level.append(F.min(f"_first_{metric}").alias(metric))
     return per_day.groupBy(*unit_cols).agg(*second_level)
 
-
-def long_form(wide: DataFrame, id_cols: list[str], metric_cols: list[str], value_name: str = "value") -> DataFrame:
-    """Unpivot metric columns into ``(metric, value)`` rows (one scan, no union)."""
-    return wide.unpivot(id_cols, metric_cols, "metric", value_name)
-
-
-def as_column(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c

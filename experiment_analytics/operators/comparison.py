@@ -54,11 +54,12 @@ def sample_variance(n: Column, s1: Column, s2: Column) -> Column:
 
 def moment_aggs(value: Column, predicate: Column | None, suffix: str) -> list[Column]:
     v = value.cast("bigint")
+    square = v.cast("decimal(19,0)") * v.cast("decimal(19,0)")  # of a machine account may exceed a bigint
     if predicate is None:
         return [F.count(F.lit(1)).alias(f"n_{suffix}"), F.sum(v).alias(f"s1_{suffix}"),
-                F.sum(v * v).alias(f"s2_{suffix}")]
+                F.sum(square).alias(f"s2_{suffix}")]
     return [F.count_if(predicate).alias(f"n_{suffix}"), F.sum(F.when(predicate, v)).alias(f"s1_{suffix}"),
-            F.sum(F.when(predicate, v * v)).alias(f"s2_{suffix}")]
+            F.sum(F.when(predicate, square)).alias(f"s2_{suffix}")]
 
 
 def arm_summary(values: DataFrame, by: list[str] | tuple = (), value: str = "value") -> DataFrame:

@@ -34,7 +34,7 @@ def welch_by(values: DataFrame, by: list[str], value: str = "value") -> DataFram
 
 
 def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float = 0.05,
-                          min_units: int = 100, value: str = "value") -> DataFrame:
+                          monitor_from: Column | None = None, value: str = "value") -> DataFrame:
     """Per look (e.g. per day of data): the mixture sequential probability ratio test of the
     difference in means, whose p-values stay valid however often the test is looked at.
 
@@ -42,9 +42,9 @@ def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float
     of effects with standard deviation ``tau`` (fixed before looking, in the metric's units),
     the likelihood ratio is sqrt(V / (V + tau^2)) * exp(d^2 tau^2 / (2 V (V + tau^2))); the
     always-valid p-value is the running minimum over looks of min(1, 1 / ratio). Computed in
-    log space. Monitoring starts at the first look with ``min_units`` units in each arm
-    (before that the variance estimate is too unsteady, and one early look would fix the
-    minimum); earlier looks are reported with a NULL always-valid p-value. The running
+    log space. Monitoring starts at the look ``monitor_from``, fixed before looking, or at the
+    first one; earlier looks are reported with a NULL always-valid p-value (with a handful of
+    units the variance estimate is unsteady, and one such look would fix the minimum). The running
     minimum is a window per experiment over one row per look, so each of its partitions
     holds as many rows as there are looks.
     """
@@ -53,7 +53,7 @@ def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float
     tau2 = F.lit(float(tau) ** 2)
     log_ratio = (F.lit(0.5) * F.log(F.try_divide(var, var + tau2))
                  + F.try_divide(F.col("diff") * F.col("diff") * tau2, F.lit(2.0) * var * (var + tau2)))
-    started = (F.col("n_c") >= F.lit(min_units)) & (F.col("n_t") >= F.lit(min_units))
+    started = F.lit(True) if monitor_from is None else F.col(look) >= monitor_from
     w = w.withColumn("_log_ratio", log_ratio).withColumn(
         "_p_look", F.when(started, F.exp(-F.greatest(F.coalesce(F.col("_log_ratio"), F.lit(0.0)), F.lit(0.0)))))
     so_far = Window.partitionBy("experiment").orderBy(look).rowsBetween(Window.unboundedPreceding,
@@ -258,7 +258,7 @@ def rank_sum_test(values: DataFrame) -> DataFrame:
         "_mid", (F.col("_upto") - s).cast("double") + (s + 1) / F.lit(2.0))
     agg = ranked.groupBy("metric").agg(F.sum("fc").alias("n_c"), F.sum("ft").alias("n_t"),
                                        F.sum(F.col("ft") * F.col("_mid")).alias("r_t"),
-                                       F.sum((s * s * s - s).cast("double")).alias("ties"))
+                                       F.sum(F.pow(s.cast("double"), F.lit(3.0)) - s).alias("ties"))
     n_c, n_t = F.col("n_c").cast("double"), F.col("n_t").cast("double")
     big_n = n_c + n_t
     u = F.col("r_t") - n_t * (n_t + 1) / F.lit(2.0)

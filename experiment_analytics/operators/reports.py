@@ -130,11 +130,12 @@ def event_name_reports(tables: Tables, spec: ExperimentSpec) -> DataFrame:
                  .groupBy("experiment").agg(F.count_if(F.col("role") == "control").alias("n_c"),
                                             F.count_if(F.col("role") == "treatment").alias("n_t")))
     x = F.col("x")
+    square = x.cast("decimal(19,0)") * x.cast("decimal(19,0)")
     sums = (per_unit_name.where(F.col("event_name").isNotNull()).groupBy("event_name", "experiment").agg(
         F.coalesce(F.sum(F.when(F.col("role") == "control", x)), F.lit(0)).alias("s1_c"),
-        F.coalesce(F.sum(F.when(F.col("role") == "control", x * x)), F.lit(0)).alias("s2_c"),
+        F.coalesce(F.sum(F.when(F.col("role") == "control", square)), F.lit(0)).alias("s2_c"),
         F.coalesce(F.sum(F.when(F.col("role") == "treatment", x)), F.lit(0)).alias("s1_t"),
-        F.coalesce(F.sum(F.when(F.col("role") == "treatment", x * x)), F.lit(0)).alias("s2_t")))
+        F.coalesce(F.sum(F.when(F.col("role") == "treatment", square)), F.lit(0)).alias("s2_t")))
     # arm_sizes has one row per experiment: safe to broadcast.
     moments = (sums.join(F.broadcast(arm_sizes), "experiment")
                .where((F.col("n_c") > 0) & (F.col("n_t") > 0))
@@ -268,12 +269,13 @@ def count_reports_with_zeros(units: DataFrame, rows: DataFrame, by: str, cdf: Da
     keys = ["experiment", "experiment_group", "user_id"]
     per_unit = (rows.where(F.col(by).isNotNull()).groupBy(*keys, by).agg(F.count(F.lit(1)).alias("x"))
                 .join(units.select(*keys, "role").where(F.col("role").isNotNull()), keys))
+    square = F.col("x").cast("decimal(19,0)") * F.col("x").cast("decimal(19,0)")
     x, is_c, is_t = F.col("x"), F.col("role") == "control", F.col("role") == "treatment"
     sums = per_unit.groupBy(by, "experiment").agg(
         F.coalesce(F.sum(F.when(is_c, x)), F.lit(0)).alias("s1_c"),
-        F.coalesce(F.sum(F.when(is_c, x * x)), F.lit(0)).alias("s2_c"),
+        F.coalesce(F.sum(F.when(is_c, square)), F.lit(0)).alias("s2_c"),
         F.coalesce(F.sum(F.when(is_t, x)), F.lit(0)).alias("s1_t"),
-        F.coalesce(F.sum(F.when(is_t, x * x)), F.lit(0)).alias("s2_t"))
+        F.coalesce(F.sum(F.when(is_t, square)), F.lit(0)).alias("s2_t"))
     sizes = (units.where(F.col("role").isNotNull()).groupBy("experiment").agg(
         F.count_if(F.col("role") == "control").alias("n_c"), F.count_if(F.col("role") == "treatment").alias("n_t"),
         F.max(F.when(F.col("role") == "control", F.col("experiment_group"))).alias("arm_c"),

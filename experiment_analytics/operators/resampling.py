@@ -87,7 +87,18 @@ def permutation_test(units: DataFrame, value: str, permutations: int = 4000, blo
     pooled = freq.groupBy("v").agg(F.sum("f").alias("f"),
                                    F.sum(F.when(F.col("role") == TREATMENT, F.col("f")).otherwise(0)).alias("ft"))
 
+    def draw_units(rng: np.random.Generator, available: np.ndarray, size: int) -> np.ndarray:
+        """How many of ``size`` units drawn without repeats have each value: each unit is taken
+        with the same chance, and then as many as are missing or over are added or dropped."""
+        taken = rng.binomial(available, size / available.sum())
+        over = int(taken.sum()) - size
+        pool = taken if over > 0 else available - taken
+        picks = rng.choice(int(pool.sum()), abs(over), replace=False, shuffle=False)
+        change = np.bincount(np.searchsorted(np.cumsum(pool), picks, side="right"), minlength=len(pool))
+        return taken - change if over > 0 else taken + change
+
     def draw(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("v")  # the order of a shuffle differs between runs
         block = int(pdf["block"].iloc[0])
         start = block * block_size
         count = max(0, min(block_size, permutations - start))
@@ -98,8 +109,7 @@ def permutation_test(units: DataFrame, value: str, permutations: int = 4000, blo
         s, s_t = float(colors @ values), float(in_t @ values)
         observed = s_t / n_t - (s - s_t) / (n - n_t)
         rng = np.random.default_rng([seed, block])
-        picks = rng.multivariate_hypergeometric(colors, n_t, size=count)
-        drawn = picks @ values
+        drawn = np.array([draw_units(rng, colors, n_t) @ values for _ in range(count)])
         diffs = drawn / n_t - (s - drawn) / (n - n_t)
         extreme = np.abs(diffs) >= abs(observed) - 1e-12 * max(1.0, abs(observed))
         return pd.DataFrame({"difference": [observed], "permutations": [count], "extreme": [int(extreme.sum())]})

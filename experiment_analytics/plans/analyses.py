@@ -18,6 +18,7 @@ from experiment_analytics.operators.comparison import arm_summary as _arm_summar
 from experiment_analytics.operators.population import experiment_population as _experiment_population
 from experiment_analytics.operators.population import experiment_units, role_of
 from experiment_analytics.operators.population import user_cohort_labels as _user_cohort_labels
+from experiment_analytics.session import materialize
 from experiment_analytics.sources.tables import load_tables, read_table
 from experiment_analytics.spec import INBOX_DIGEST_HOLDOUT, ONBOARDING_CHECKLIST, PUBLISHER_UPDATE
 
@@ -276,7 +277,7 @@ def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     units = reports.pre_post_units(load_tables(spark, data_dir), PUBLISHER_UPDATE,
                                    member_columns=("activated_at", "language"),
                                    exposure_columns=("device", "location"))
-    units = units.where(F.col("role").isNotNull())
+    units = materialize(units.where(F.col("role").isNotNull()))  # fitting and scoring read it many times
     return uplift.score_uplift(units, uplift.fit_uplift(units, "logins"))
 
 

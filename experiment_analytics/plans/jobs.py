@@ -4,9 +4,9 @@ Each job has a form taking explicit output paths (``run_*``) and a form of
 ``(spark, data_dir)`` that writes under a fresh folder of the shared work area
 (``spark.checkpoint.dir``) and returns what it wrote, read back from storage.
 
-Partitioned outputs are replaced partition by partition (dynamic overwrite): a rerun
-of the same run date, day or experiment replaces exactly that partition, and a failed
-run leaves no partial partition because Spark commits a job's files only at its end.
+A rerun of a full load replaces the whole table. A rerun for a run date, day or experiment
+replaces exactly that partition, also where it has no rows any more. A failed run leaves no
+partial partition because Spark commits a job's files only at its end.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from experiment_analytics.functions.numeric import cohort_of, day_of
 from experiment_analytics.operators import quality, scorecards
 from experiment_analytics.operators.attribution import attribute, unit_metrics
 from experiment_analytics.operators.population import experiment_units, spec_window_filter, with_spec_columns
-from experiment_analytics.session import work_dir
+from experiment_analytics.session import materialize, work_dir
 from experiment_analytics.sources import ingest, sinks
 from experiment_analytics.sources.tables import (ACTIVITY_SCHEMA, ASSIGNMENTS_SCHEMA, MEMBERS_SCHEMA, Tables,
                                                   load_tables, table_path)
@@ -42,22 +42,9 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 # ---------------------------------------------------------------- loading
 
-def buckets_per_value(spark: SparkSession, values: int) -> int:
-    """Hash buckets per partition value so that (values x buckets) spreads over all shuffle
-    partitions: each task then writes about one file, and no value is funnelled into one task."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, -(-tasks // max(1, values)))
-
-
-def distinct_days(df: DataFrame, column: str) -> int:
-    """Number of distinct dates of ``column`` (a one-column aggregate over the scan)."""
-    return df.select(day_of(column).alias("d")).distinct().count()
-
-
 def run_ingest_activity(spark: SparkSession, source: str, valid_path: str, quarantine_path: str) -> None:
     valid, bad = ingest.ingest_activity(spark.read.parquet(source))
-    buckets = buckets_per_value(spark, distinct_days(valid, "occurred_at"))
-    sinks.write_partitions(valid, valid_path, ["event_date"], files_per_partition=buckets)
+    sinks.write_partitions(valid, valid_path, ["event_date"])
     sinks.write_partitions(bad, quarantine_path, ["reason"])
 
 
@@ -96,18 +83,11 @@ def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- compaction
 
-def run_dedupe_activity(activity: DataFrame, target: str, files_per_day: int | None = None) -> None:
-    """De-duplicate and store by event date in one shuffle: rows are clustered by (date, hash
-    bucket of the row), which also clusters every group of identical rows, so the distinct
-    needs no second exchange and each date is written by at most ``files_per_day`` tasks
-    (by default enough buckets for all dates together to fill the shuffle partitions)."""
-    if files_per_day is None:
-        files_per_day = buckets_per_value(activity.sparkSession, distinct_days(activity, "occurred_at"))
-    rows = activity.select(*quality.ACTIVITY_COLUMNS).withColumns({
-        "occurred_date": day_of("occurred_at"),
-        "_bucket": F.pmod(F.xxhash64(*[F.col(c) for c in quality.ACTIVITY_COLUMNS]), F.lit(files_per_day))})
-    deduped = rows.repartition("occurred_date", "_bucket").distinct().drop("_bucket")
-    sinks.write_partitions(deduped, target, ["occurred_date"])
+def run_dedupe_activity(activity: DataFrame, target: str) -> None:
+    """De-duplicate and store by event date. Copies of a row are combined before the shuffle, so
+    a row repeated any number of times never gathers in one task."""
+    rows = activity.select(*quality.ACTIVITY_COLUMNS).distinct()
+    sinks.write_partitions(rows.withColumn("occurred_date", day_of("occurred_at")), target, ["occurred_date"])
 
 
 def dedupe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +103,12 @@ def run_activity_daily_rollup(activity: DataFrame, target: str, days: list[str]
     if days is not None:
         activity = activity.where(day_of("occurred_at").isin(*[F.to_date(F.lit(d)) for d in days]))
     rollup = quality.activity_daily_rollup(activity)
-    buckets = buckets_per_value(activity.sparkSession, distinct_days(activity, "occurred_at"))
-    sinks.write_partitions(rollup, target, ["day"], files_per_partition=buckets)
+    if days is None:
+        sinks.write_partitions(rollup, target, ["day"])
+    else:
+        rollup = materialize(rollup)
+        for day in days:
+            sinks.replace_partition(rollup, target, "day", day)
 
 
 ROLLUP_SCHEMA = T.StructType([
@@ -146,13 +130,13 @@ def activity_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- metric tables and reports
 
 def user_metric_rows(tables: Tables, experiments: list[str] | None = None) -> DataFrame:
-    """Long-form headline metrics of every analysed unit of every experiment in the specs
+    """Long-form headline metrics, from engagement rows, of every analysed unit of every experiment in the specs
     (every arm as stored), with the unit's cohort by its experiment's cutoff."""
     specs = tables.experiment_specs
     if experiments is not None:
         specs = specs.where(F.col("experiment").isin(*experiments))
     units = with_spec_columns(experiment_units(tables.assignments, tables.members), specs)
-    attributed = attribute(units, tables.activity.where(spec_window_filter(specs)))
+    attributed = attribute(units, tables.activity.where(spec_window_filter(specs, "engagement")), event_type="engagement")
     cols = ["experiment", "experiment_group", "user_id", "activated_at", "cutoff_at"]
     per_unit = unit_metrics(attributed, cols).withColumn("cohort", cohort_of("activated_at", F.col("cutoff_at")))
     return (per_unit.unpivot(["experiment", "experiment_group", "user_id", "cohort"],
@@ -169,10 +153,13 @@ USER_METRIC_SCHEMA = T.StructType([
 
 def run_user_metric_table(tables: Tables, target: str, experiments: list[str] | None = None) -> None:
     """Write the metric table partitioned by experiment; with ``experiments``, replace only those."""
-    spark = tables.activity.sparkSession
-    count = len(experiments) if experiments is not None else tables.experiment_specs.count()
-    sinks.write_partitions(user_metric_rows(tables, experiments), target, ["experiment"],
-                           files_per_partition=buckets_per_value(spark, count))
+    rows = user_metric_rows(tables, experiments)
+    if experiments is None:
+        sinks.write_partitions(rows, target, ["experiment"])
+    else:
+        rows = materialize(rows)
+        for experiment in experiments:
+            sinks.replace_partition(rows, target, "experiment", experiment)
 
 
 def user_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +183,7 @@ REPORT_FIELDS = [
 def run_nightly_reports(tables: Tables, target: str, run_date: str) -> None:
     """All experiments' reports in one job, stored under ``run_date`` (a rerun replaces that date)."""
     rows = scorecards.all_experiment_reports(tables).withColumn("run_date", F.to_date(F.lit(run_date)))
-    sinks.write_partitions(rows, target, ["run_date"])
+    sinks.replace_partition(rows, target, "run_date", run_date)
 
 
 def read_run(spark: SparkSession, target: str, fields: list[T.StructField], run_date: str) -> DataFrame:
@@ -223,7 +210,7 @@ def run_scorecard_history(tables: Tables, history: str, run_date: str) -> None:
     """Upsert one run's all-experiment scorecard into the history under ``run_date``: the run's
     rows replace every row of that date and leave other dates untouched."""
     rows = scorecards.all_experiments_scorecard(tables).withColumn("run_date", F.to_date(F.lit(run_date)))
-    sinks.write_partitions(rows, history, ["run_date"])
+    sinks.replace_partition(rows, history, "run_date", run_date)
 
 
 def scorecard_history_merge(spark: SparkSession, data_dir: str, run_date: str = "2014-07-01") -> DataFrame:

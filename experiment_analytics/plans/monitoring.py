@@ -126,18 +126,19 @@ def sequential_daily_monitoring(spark: SparkSession, data_dir: str) -> DataFrame
                     F.col("t_raw").alias("t_stat"), "p_value")
 
 
-def always_valid_daily_monitoring(spark: SparkSession, data_dir: str, tau: float = 0.5) -> DataFrame:
+def always_valid_daily_monitoring(spark: SparkSession, data_dir: str, tau: float = 0.5,
+                                  monitor_from: str = "2014-06-08") -> DataFrame:
     """The daily look at the login test with always-valid p-values (mixture sequential
     probability ratio test, effect scale ``tau`` logins per unit): unlike the fixed-horizon
     p-value of each day, stopping at the first day it falls below 5% keeps the false
-    positive rate at 5%."""
+    positive rate at 5%. Monitoring starts on ``monitor_from``, a week after launch."""
     spec = PUBLISHER_UPDATE
     _, units, rows = _publisher_units_and_rows(spark, data_dir)
     per_day = rows.groupBy(*UNIT_KEYS, F.to_date("occurred_at").alias("day")).agg(
         F.count_if(F.col("event_name") == "login").alias("value"))
     as_of = timeseries.as_of_values(per_day, "2014-06-02", "2014-07-01")
     as_of = as_of.withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment))
-    return inference.always_valid_p_values(as_of, "as_of", tau).drop("experiment")
+    return inference.always_valid_p_values(as_of, "as_of", tau, monitor_from=F.to_date(F.lit(monitor_from))).drop("experiment")
 
 
 def time_to_first_message(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -551,7 +551,7 @@ per_unit AS (
   GROUP BY ALL
 )"""
 
-USER_METRIC_TABLE_SQL = f"""WITH {_ALL_EXPERIMENT_UNITS},
+USER_METRIC_TABLE_SQL = f"""WITH {_ALL_EXPERIMENT_UNITS.replace("e.event_type = s.event_type", "e.event_type = 'engagement'")},
 labelled AS (
   SELECT *, CASE WHEN activated_at < cutoff_at THEN 'existing' WHEN activated_at >= cutoff_at THEN 'new' END AS cohort
   FROM per_unit

@@ -1,6 +1,6 @@
 """Loading raw tables: schema check, valid rows kept, invalid rows quarantined with a reason.
 
-Valid and quarantined rows come from one read of the input; together they are the
+Valid and quarantined rows are written one after the other; together they are the
 input, row for row (duplicates are kept: reports count them).
 """
 

@@ -1,32 +1,38 @@
-"""Writing results: partitioned tables with replace-by-partition, and small CSV files.
+"""Writing results: partitioned tables, single partitions of them, and small CSV files.
 
-Table writes use Spark's dynamic partition overwrite: a rerun replaces exactly the
-partitions it writes (one run date, one experiment, one day) and leaves the others.
-Spark stages the files of a write and moves them into place only when the job
-commits, so a failed or stopped run leaves no partial partition behind.
+A full load replaces the whole table, and a run for one date, day or experiment replaces that
+partition, also where the new result is empty. Spark puts the files of a write in place only
+when the job commits, so a failed or stopped run leaves no partial partition behind.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Characters that Spark writes as %XX in the folder names of partitions.
+ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                     files_per_partition: int | None = None) -> None:
-    """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df``.
+def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the table at ``path`` with ``df``, partitioned by ``partition_by``.
 
-    With ``files_per_partition`` the rows are first clustered by partition value and a hash
-    bucket of the row, so each partition value is written by at most that many tasks (and
-    files) instead of by every task of the preceding shuffle.
+    The rows are clustered by partition value first; adaptive execution splits large values
+    over several tasks and files.
     """
-    if files_per_partition is not None:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        df = df.repartition(*[F.col(c) for c in partition_by], bucket)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the partition ``column = value`` of the table at ``path`` with the rows of ``df``
+    that have this value, and leave the other partitions."""
+    rows = df.where(F.col(column).cast("string") == F.lit(value)).drop(column)
+    name = ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    rows.write.mode("overwrite").parquet(f"{path}/{column}={name}")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -5,7 +5,8 @@ per unit and stored as that day's partition ``arrival_day=<day>`` of the delta t
 together with one marker row, in a single job. Spark commits the partition only when
 the job succeeds, so a day's partition exists exactly when the day is finished:
 
-- a rerun of a finished day is skipped (or, if forced, replaces the same partition);
+- a rerun skips finished days, but for the newest: rows may have arrived for it since, so it
+  is counted again and its partition replaced;
 - after a stop, the run resumes at the first day without a partition;
 - the stored totals per unit are the sums over the day partitions, and a unit's
   ``last_arrival_day`` is the latest day whose delta changed it.
@@ -95,22 +96,25 @@ class IncrementalMetricTable:
                      F.max("arrival_day").alias("last_arrival_day")))
 
 
-def arrival_days(activity: DataFrame) -> list[dt.date]:
-    """The distinct arrival dates of the log, oldest first (one row per day reaches the driver)."""
+def arrival_days(activity: DataFrame, since: dt.date | None = None) -> list[dt.date]:
+    """The distinct arrival dates of the log from ``since`` on, oldest first (one row per day
+    reaches the driver)."""
+    if since is not None:
+        activity = activity.where(F.col("ingested_at") >= ts(since.isoformat()))
     return sorted(r["d"] for r in activity.select(F.to_date("ingested_at").alias("d")).distinct().collect())
 
 
 def run_incremental(spark: SparkSession, root: str, activity: DataFrame, units: DataFrame,
                     spec: ExperimentSpec) -> DataFrame:
-    """Merge every unfinished arrival day, oldest first, and return the stored totals."""
+    """Merge every arrival day from the newest stored one on, oldest first, and return the totals.
+
+    Rows arrive in order of time, so days before the newest stored one are complete."""
     snapshot = f"{root}/units"
     units.select("experiment_group", "user_id", "treatment_start").write.mode("overwrite").parquet(snapshot)
     frozen = spark.read.schema(UNITS_SCHEMA).parquet(snapshot)
     store = IncrementalMetricTable(spark, root)
-    done = store.finished_days()
-    for day in arrival_days(activity):
-        if day not in done:
-            store.write_day(day_counts(activity, frozen, spec, day), day)
+    for day in arrival_days(activity, since=max(store.finished_days(), default=None)):
+        store.write_day(day_counts(activity, frozen, spec, day), day)
     return store.current()
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from experiment_analytics.functions.numeric import day_of, ts
 from experiment_analytics.operators.population import experiment_units
 from experiment_analytics.session import work_dir
-from experiment_analytics.sources.tables import ACTIVITY_SCHEMA, ASSIGNMENTS_SCHEMA, load_tables
+from experiment_analytics.sources.tables import ACTIVITY_SCHEMA, ASSIGNMENTS_SCHEMA, load_tables, table_path
 from experiment_analytics.spec import PUBLISHER_UPDATE, ExperimentSpec
 from experiment_analytics.streaming.upsert import batch_writer, latest_rows
 
@@ -45,11 +45,13 @@ REGISTRY_SCHEMA = T.StructType([
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` matching ``file_glob``, in arrival order."""
+    """A stream of the Parquet files in ``folder`` (or of one file) matching ``file_glob``, in
+    arrival order."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern (of one match), the path may also name a single file.
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
 def attributed_stream(activity: DataFrame, units: DataFrame, spec: ExperimentSpec) -> DataFrame:
@@ -114,7 +116,7 @@ def unit_snapshot(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 def streaming_login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-unit login counts of the publisher test kept current from the streamed activity log."""
     out = work_dir(spark, "stream_login_counts")
-    activity = file_stream(spark, data_dir, ACTIVITY_SCHEMA, "activity.parquet")
+    activity = file_stream(spark, table_path(data_dir, "activity"), ACTIVITY_SCHEMA)
     run_login_counts(activity, unit_snapshot(spark, data_dir, f"{out}/units"), PUBLISHER_UPDATE, f"{out}/table",
                      f"{out}/checkpoint").awaitTermination()
     return latest_rows(spark, f"{out}/table", UNIT_COUNTS_SCHEMA, ["experiment_group", "user_id"])
@@ -123,7 +125,7 @@ def streaming_login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_arm_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-arm daily counts of the publisher test kept current from the streamed activity log."""
     out = work_dir(spark, "stream_daily_arm")
-    activity = file_stream(spark, data_dir, ACTIVITY_SCHEMA, "activity.parquet")
+    activity = file_stream(spark, table_path(data_dir, "activity"), ACTIVITY_SCHEMA)
     run_daily_arm_activity(activity, unit_snapshot(spark, data_dir, f"{out}/units"), PUBLISHER_UPDATE, f"{out}/table",
                            f"{out}/checkpoint").awaitTermination()
     return latest_rows(spark, f"{out}/table", DAY_COUNTS_SCHEMA, ["experiment_group", "day"])
@@ -132,6 +134,6 @@ def streaming_daily_arm_activity(spark: SparkSession, data_dir: str) -> DataFram
 def streaming_exposure_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry of first exposures maintained from the streamed assignments."""
     out = work_dir(spark, "stream_registry")
-    assignments = file_stream(spark, data_dir, ASSIGNMENTS_SCHEMA, "assignments.parquet")
+    assignments = file_stream(spark, table_path(data_dir, "assignments"), ASSIGNMENTS_SCHEMA)
     run_exposure_registry(assignments, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return latest_rows(spark, f"{out}/table", REGISTRY_SCHEMA, ["experiment", "experiment_group", "user_id"])

@@ -109,9 +109,10 @@ def test_incremental_merge_equals_full_recomputation(spark, sf0001):
     full = incremental.run_incremental(spark, root, activity, units, PUBLISHER_UPDATE)
     got = sorted(rows_of(full.select("experiment_group", "user_id", "attributed_rows", "logins", "messages")))
     assert got == _batch_counts(spark, sf0001, activity)
+    before = sorted(rows_of(full))
     again = incremental.run_incremental(spark, root, activity, units, PUBLISHER_UPDATE)
-    assert sorted(rows_of(again)) == sorted(rows_of(full))
-    days = {r["last_arrival_day"] for r in full.collect()}
+    assert sorted(rows_of(again)) == before
+    days = {r["last_arrival_day"] for r in again.collect()}
     assert days <= {dt.date(2014, 6, d) for d in range(10, 20)}
 
 

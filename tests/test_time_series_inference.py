@@ -119,7 +119,7 @@ def test_sequential_daily_monitoring(spark, sf001, duck):
 
 
 def test_always_valid_daily_monitoring(spark, sf001, duck):
-    tau, min_units = 0.5, 100
+    tau, start = 0.5, dt.date(2014, 6, 8)
     rows = duck.execute(f"""
         WITH units AS ({UNITS.format(experiment='publisher_update')})
         SELECT u.experiment_group, u.user_id, e.occurred_at, e.event_name = 'login' AS is_login
@@ -140,7 +140,7 @@ def test_always_valid_daily_monitoring(spark, sf001, duck):
             log_ratio = 0.5 * math.log(v / (v + tau ** 2)) + d * d * tau ** 2 / (2 * v * (v + tau ** 2))
             assert close(r["difference"], d) and close(r["std_error"], math.sqrt(v), rel=1e-7)
             assert close(r["log_likelihood_ratio"], log_ratio, rel=1e-7, abs_tol=1e-9)
-            if len(c) >= min_units and len(t) >= min_units:
+            if day >= start:
                 p_look = math.exp(-max(log_ratio, 0.0))
                 running = p_look if running is None else min(running, p_look)
             if running is None:
