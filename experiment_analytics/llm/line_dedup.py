@@ -19,6 +19,8 @@ from experiment_analytics.llm.text import WORD, stored, text_or_empty
 
 EDITS = 1
 GROUP_LIMIT = 64
+# Lines that make up more than one in so many are fewer than that, so a list of them is short.
+COMMON_SHARE = 1000
 
 
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -82,7 +84,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     seen = stored(_lines(docs, id_col, text_col).select(
         "place", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"), length.alias("length"),
         F.array(*keys).alias("keys")), "line-hashes")
-    distinct = seen.groupBy("hash", "hash2").agg(F.min(F.struct("place", "length", "keys")).alias("first")).select("hash", "hash2", "first.*")
+    distinct = seen.groupBy("hash", "hash2").agg(F.min(F.struct("place", "length", "keys")).alias("first"),
+                                                   F.count("*").alias("copies")).select("hash", "hash2", "copies", "first.*")
 
     # Distinct lines that share a segment with another: only their texts are fetched.
     keyed = distinct.select("place", "length", F.posexplode("keys").alias("n", "key")).where("key is not null")
@@ -93,8 +96,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     parts = connected_components(_near_links(cut))
     firsts = (distinct.join(parts, F.col("place") == F.col("node"), "left")
-              .select("hash", "hash2", F.coalesce("component", "place").alias("first")))
-    return seen.join(firsts, ["hash", "hash2"]).where("place != first").select("place", "first")
+              .select("hash", "hash2", "copies", F.coalesce("component", "place").alias("first")))
+    # The copies of a very common line stay where they are and do not gather in one task.
+    lines, same = seen.select("place", "hash", "hash2"), ["hash", "hash2"]
+    common = F.broadcast(firsts.where(F.col("copies") * COMMON_SHARE > seen.count()))
+    named = lines.join(common, same).unionByName(lines.join(common, same, "left_anti").join(firsts, same))
+    return named.where("place != first").select("place", "first")
 
 
 def _near_links(cut: DataFrame) -> DataFrame:
