@@ -105,7 +105,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint(text_or_empty(text_col), shingle).alias("bits")),
                     "simhash-fingerprints")
     owners = prints.groupBy("bits").agg(F.min("id").alias("first_id"))
-    groups = (owners.select("bits", F.explode(anchors(F.col("bits"))).alias("anchor"))
+    # Fingerprints are short but become 32 rows each, so adaptive execution may not merge their parts.
+    spread = owners.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    groups = (spread.select("bits", F.explode(anchors(F.col("bits"))).alias("anchor"))
               .groupBy("anchor").agg(F.collect_list("bits").alias("members")).where(F.size("members") > 1))
     links_within = F.pandas_udf(_links_within, "array<struct<a: long, b: long>>")
     links = groups.select(F.inline(links_within("members"))).distinct()
