@@ -121,7 +121,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near duplicates."""
+    """``docs`` with one document, that of the smallest id, of each group of near duplicates.
+    Rows that repeat this id all stay."""
     groups = near_duplicates(docs, id_col, text_col, shingle)
     kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
     return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")

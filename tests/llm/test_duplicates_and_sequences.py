@@ -130,6 +130,12 @@ def test_each_source_reaches_its_target(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_come_at_most_twice_each(spark):
+    docs = documents(spark, ["a b c", "d e", "f"] * 20)
+    counts = mixing.mixture(docs.unionByName(docs)).groupBy("doc_id").count().collect()
+    assert counts and all(row["count"] in (2, 4) for row in counts)
+
+
 def encoded(texts):
     plain = Tokenizer.from_file(tokens.tokenizer_file())
     return {i: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in enumerate(texts)}
