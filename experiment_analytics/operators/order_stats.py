@@ -6,10 +6,10 @@ the group's ascending values (for ``q = 0.5`` the lower median). Two passes:
 1. a mergeable quantile sketch (``percentile_approx``) brackets the target position:
    with accuracy ``a`` its answers are within ``n / a`` positions, so the values at
    ``q -/+ 3 / a`` enclose the target;
-2. rows below the bracket are only counted; the few rows inside it (about ``6 n / a``)
-   are ranked exactly with a window, offset by that count.
+2. rows below the bracket are only counted; the few rows inside it (about ``6 n / a``, and
+   any number of ties) are counted per value, and running counts then find the position.
 
-The sketch and counts are partial aggregates; only the bracket rows reach a window.
+The sketch and counts are partial aggregates; only distinct bracket values reach a window.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ def lower_quantile(df: DataFrame, group_cols: list[str], value: str, q: float, a
     below = tagged.where(F.col("_v") < F.col("_lo")).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_below"))
     inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     inside = inside.join(below, group_cols, "left").withColumn("_below", F.coalesce(F.col("_below"), F.lit(0)))
-    pos = Window.partitionBy(*group_cols).orderBy("_v")
-    ranked = inside.withColumn("_pos", F.col("_below") + F.row_number().over(pos))
-    return ranked.where(F.col("_pos") == F.col("_k")).select(*group_cols, F.col("_v").alias(value))
+    by_value = inside.groupBy(*group_cols, "_v", "_below", "_k").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = by_value.withColumn("_last", F.col("_below") + F.sum("_rows").over(upto))
+    reached = (F.col("_last") >= F.col("_k")) & (F.col("_last") - F.col("_rows") < F.col("_k"))
+    return last.where(reached).select(*group_cols, F.col("_v").alias(value))

@@ -132,8 +132,8 @@ def experiment_overlap(assignments: DataFrame) -> DataFrame:
     per_account = held.groupBy("user_id").agg(F.array_sort(F.collect_set("arm")).alias("arms"))
     sets = per_account.groupBy("arms").agg(F.count(F.lit(1)).alias("accounts"))
     pairs = sets.select("accounts", F.explode(F.flatten(F.transform(
-        "arms", lambda a: F.transform(F.col("arms"), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p"))
-    pairs = pairs.where(F.col("p.a.experiment") < F.col("p.b.experiment"))
+        "arms", lambda a: F.transform(F.filter(F.col("arms"), lambda b: a.experiment < b.experiment),
+                                      lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p"))
     return pairs.groupBy(F.col("p.a.experiment").alias("experiment_a"), F.col("p.a.experiment_group").alias("arm_a"),
                          F.col("p.b.experiment").alias("experiment_b"), F.col("p.b.experiment_group").alias("arm_b")
                          ).agg(F.sum("accounts").cast("bigint").alias("shared_accounts"))

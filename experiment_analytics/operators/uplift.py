@@ -51,8 +51,10 @@ def fit_uplift(units: DataFrame, label: str = "logins"):
 def score_uplift(units: DataFrame, models, keys: list[str] = ("experiment_group", "user_id")) -> DataFrame:
     """Per unit: predicted outcome under control and under treatment, and their difference."""
     control, treatment = models
-    feats = unit_features(units)
-    pc = control.transform(feats).select(*keys, F.col("prediction").alias("predicted_control"))
-    pt = treatment.transform(feats).select(*keys, F.col("prediction").alias("predicted_treatment"))
-    return pc.join(pt, list(keys)).withColumn("uplift", F.col("predicted_treatment") - F.col("predicted_control"))
-
+    # Both models score the same row in turn; each adds its own columns, which the next must not find.
+    rows = unit_features(units)
+    kept = rows.columns
+    rows = control.transform(rows).select(*kept, F.col("prediction").alias("predicted_control"))
+    rows = treatment.transform(rows).withColumnRenamed("prediction", "predicted_treatment")
+    return rows.select(*keys, "predicted_control", "predicted_treatment",
+                       (F.col("predicted_treatment") - F.col("predicted_control")).alias("uplift"))
