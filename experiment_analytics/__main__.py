@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     parser.add_argument("--output", help="write the result here instead of showing it")
+    parser.add_argument("--target", help="where a job keeps its table, so that the next run builds on it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--master", default=None, help="Spark master (default: as set by spark-submit, else local[*])")
     parser.add_argument("--rows", type=int, default=50)
@@ -51,9 +52,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.analysis not in table or not args.data_dir:
         parser.error(f"unknown analysis {args.analysis!r} or missing data_dir (see --list)")
+    if args.target and "target" not in inspect.signature(table[args.analysis]).parameters:
+        parser.error(f"{args.analysis} stores no table, so it takes no --target")
     from experiment_analytics.session import build_session
     spark = build_session(args.master)
-    df = table[args.analysis](spark, args.data_dir)
+    df = table[args.analysis](spark, args.data_dir, **({"target": args.target} if args.target else {}))
     if args.output:
         df.write.mode("overwrite").format(args.format).option("header", True).save(args.output)
     else:

@@ -1,8 +1,9 @@
 """Jobs that write tables: loading, de-duplication, rollups, metric tables and reports.
 
 Each job has a form taking explicit output paths (``run_*``) and a form of
-``(spark, data_dir)`` that writes under a fresh folder of the shared work area
-(``spark.checkpoint.dir``) and returns what it wrote, read back from storage.
+``(spark, data_dir)`` that returns what it wrote, read back from storage. The latter writes
+to ``target``, so that runs can build on each other, or else under a fresh folder of the
+shared work area (``spark.checkpoint.dir``).
 
 A rerun of a full load replaces the whole table. A rerun for a run date, day or experiment
 replaces exactly that partition, also where it has no rows any more. A failed run leaves no
@@ -48,9 +49,9 @@ def run_ingest_activity(spark: SparkSession, source: str, valid_path: str, quara
     sinks.write_partitions(bad, quarantine_path, ["reason"])
 
 
-def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the activity log: valid rows into a table partitioned by event date, the rest quarantined."""
-    out = work_dir(spark, "ingest_activity")
+    out = target or work_dir(spark, "ingest_activity")
     run_ingest_activity(spark, table_path(data_dir, "activity"), f"{out}/valid", f"{out}/quarantine")
     schema = _with(ACTIVITY_SCHEMA, T.StructField("event_date", T.DateType()))
     return spark.read.schema(schema).parquet(f"{out}/valid")
@@ -62,9 +63,9 @@ def run_ingest_assignments(spark: SparkSession, source: str, valid_path: str, qu
     sinks.write_partitions(bad, quarantine_path, ["reason"])
 
 
-def ingest_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_assignments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load assignments: usable rows into a table partitioned by experiment, the rest quarantined."""
-    out = work_dir(spark, "ingest_assignments")
+    out = target or work_dir(spark, "ingest_assignments")
     run_ingest_assignments(spark, table_path(data_dir, "assignments"), f"{out}/valid", f"{out}/quarantine")
     schema = _with(ASSIGNMENTS_SCHEMA, T.StructField("_experiment", T.StringType()))
     return spark.read.schema(schema).parquet(f"{out}/valid").drop("_experiment")
@@ -74,9 +75,9 @@ def run_load_members(spark: SparkSession, source: str, target: str, cutoff: str)
     sinks.write_table(ingest.load_members(spark.read.parquet(source), cutoff), target)
 
 
-def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check and load the account dimension with each account's cohort label."""
-    out = work_dir(spark, "members")
+    out = target or work_dir(spark, "members")
     run_load_members(spark, table_path(data_dir, "members"), out, PUBLISHER_UPDATE.cutoff)
     return spark.read.schema(_with(MEMBERS_SCHEMA, T.StructField("cohort", T.StringType()))).parquet(out)
 
@@ -90,9 +91,9 @@ def run_dedupe_activity(activity: DataFrame, target: str) -> None:
     sinks.write_partitions(rows.withColumn("occurred_date", day_of("occurred_at")), target, ["occurred_date"])
 
 
-def dedupe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One copy of each distinct activity row, stored partitioned by event date."""
-    out = work_dir(spark, "activity_dedup")
+    out = target or work_dir(spark, "activity_dedup")
     run_dedupe_activity(load_tables(spark, data_dir).activity, out)
     schema = _with(ACTIVITY_SCHEMA, T.StructField("occurred_date", T.DateType()))
     return spark.read.schema(schema).parquet(out).drop("occurred_date")
@@ -119,9 +120,9 @@ ROLLUP_SCHEMA = T.StructType([
 ])
 
 
-def activity_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_daily_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Daily per-account counts of each event type and name, stored partitioned by day."""
-    out = work_dir(spark, "activity_rollup")
+    out = target or work_dir(spark, "activity_rollup")
     run_activity_daily_rollup(load_tables(spark, data_dir).activity, out)
     return spark.read.schema(ROLLUP_SCHEMA).parquet(out).select(
         "user_id", "day", "event_type", "event_name", "rows", "first_at", "last_at")
@@ -162,9 +163,9 @@ def run_user_metric_table(tables: Tables, target: str, experiments: list[str] |
             sinks.replace_partition(rows, target, "experiment", experiment)
 
 
-def user_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_metric_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per-unit logins, login days and messages of every experiment, stored by experiment."""
-    out = work_dir(spark, "user_metrics")
+    out = target or work_dir(spark, "user_metrics")
     run_user_metric_table(load_tables(spark, data_dir), out)
     return spark.read.schema(USER_METRIC_SCHEMA).parquet(out).select(
         "experiment", "experiment_group", "user_id", "cohort", "metric", "value")
@@ -191,10 +192,11 @@ def read_run(spark: SparkSession, target: str, fields: list[T.StructField], run_
     return spark.read.schema(schema).parquet(target).where(F.col("run_date") == F.to_date(F.lit(run_date)))
 
 
-def nightly_experiment_reports(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+def nightly_experiment_reports(spark: SparkSession, data_dir: str, run_date: str | None = None,
+                               target: str | None = None) -> DataFrame:
     """The daily entry point: every experiment's report for the three headline metrics."""
     run_date = run_date or dt.date.today().isoformat()
-    out = work_dir(spark, "nightly_reports")
+    out = target or work_dir(spark, "nightly_reports")
     run_nightly_reports(load_tables(spark, data_dir), out, run_date)
     return read_run(spark, out, REPORT_FIELDS, run_date).drop("run_date")
 
@@ -213,9 +215,10 @@ def run_scorecard_history(tables: Tables, history: str, run_date: str) -> None:
     sinks.replace_partition(rows, history, "run_date", run_date)
 
 
-def scorecard_history_merge(spark: SparkSession, data_dir: str, run_date: str = "2014-07-01") -> DataFrame:
+def scorecard_history_merge(spark: SparkSession, data_dir: str, run_date: str = "2014-07-01",
+                            target: str | None = None) -> DataFrame:
     """Merge today's all-experiment scorecard into the scorecard history and return that date's rows."""
-    history = work_dir(spark, "scorecard_history")
+    history = target or work_dir(spark, "scorecard_history")
     run_scorecard_history(load_tables(spark, data_dir), history, run_date)
     rows = read_run(spark, history, HISTORY_FIELDS, run_date)
     return rows.select("run_date", *[f.name for f in HISTORY_FIELDS])
@@ -225,8 +228,8 @@ def run_scorecard_csv(tables: Tables, target: str) -> None:
     sinks.write_single_csv(scorecards.headline_scorecard(tables, PUBLISHER_UPDATE), target)
 
 
-def scorecard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The publisher test's headline scorecard written as one headed CSV file, read back."""
-    out = work_dir(spark, "scorecard_csv")
+    out = target or work_dir(spark, "scorecard_csv")
     run_scorecard_csv(load_tables(spark, data_dir), out)
     return sinks.read_csv(spark, out, SCORECARD_SCHEMA)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from experiment_analytics.functions.numeric import ts
+from experiment_analytics.operators.attribution import attribute
 from experiment_analytics.operators.population import experiment_units
 from experiment_analytics.session import work_dir
 from experiment_analytics.sources.tables import load_tables
@@ -44,10 +45,8 @@ UNITS_SCHEMA = "experiment_group string, user_id bigint, treatment_start timesta
 def day_counts(activity: DataFrame, units: DataFrame, spec: ExperimentSpec, day: dt.date) -> DataFrame:
     """Per-unit attributed rows, logins and messages among the rows that arrived on ``day``."""
     start, stop = day.isoformat(), (day + dt.timedelta(days=1)).isoformat()
-    rows = activity.where((F.col("ingested_at") >= ts(start)) & (F.col("ingested_at") < ts(stop))
-                          & (F.col("event_type") == spec.event_type) & (F.col("occurred_at") < ts(spec.end)))
-    attributed = rows.select("user_id", "occurred_at", "event_name").join(units, "user_id").where(
-        F.col("occurred_at") >= F.col("treatment_start"))
+    arrived = activity.where((F.col("ingested_at") >= ts(start)) & (F.col("ingested_at") < ts(stop)))
+    attributed = attribute(units, arrived, end=spec.end, event_type=spec.event_type, columns=("event_name",))
     name = F.col("event_name")
     return attributed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("attributed_rows"),
                                          F.count_if(name == "login").alias("logins"),
@@ -118,8 +117,8 @@ def run_incremental(spark: SparkSession, root: str, activity: DataFrame, units:
     return store.current()
 
 
-def incremental_user_metric_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_user_metric_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The publisher test's per-unit counts built by merging one arrival day at a time."""
     t = load_tables(spark, data_dir)
     units = experiment_units(t.assignments, t.members, PUBLISHER_UPDATE.experiment, member_columns=())
-    return run_incremental(spark, work_dir(spark, "incremental_metrics"), t.activity, units, PUBLISHER_UPDATE)
+    return run_incremental(spark, target or work_dir(spark, "incremental_metrics"), t.activity, units, PUBLISHER_UPDATE)

@@ -21,7 +21,7 @@ from experiment_analytics.sources.tables import ACTIVITY_SCHEMA, ASSIGNMENTS_SCH
 from experiment_analytics.spec import PUBLISHER_UPDATE
 from experiment_analytics.streaming import incremental
 from experiment_analytics.streaming import queries as streams
-from experiment_analytics.streaming.upsert import latest_rows
+from experiment_analytics.streaming.upsert import batch_writer, current_partitions, latest_rows
 from tests.conftest import rows_of
 
 COUNTS = UnitMetrics(counts={"attributed_rows": None, "logins": "login", "messages": "send_message"}, days={})
@@ -86,6 +86,41 @@ def test_streaming_login_counts_restart(spark, sf0001, arrival_files):
     assert first != second
 
 
+def test_upsert_sink_reads_one_row_per_key_after_a_whole_table(spark):
+    target = tempfile.mkdtemp(prefix="run-upsert-") + "/table"
+    write = batch_writer(target, ["k"], whole_every=3)
+    frames = [spark.createDataFrame([(1, n), (n + 2, n)], "k int, v int") for n in range(4)]
+    for n in (0, 1, 2, 2):  # the last batch is replayed
+        write(frames[n], n)
+    assert current_partitions(spark, target, frames[0].schema).count() == 4
+    write(frames[3], 3)
+    assert sorted(rows_of(latest_rows(spark, target, frames[0].schema, ["k"]))) == [(1, 3), (2, 0), (3, 1), (4, 2), (5, 3)]
+
+
+def test_a_busy_account_is_spread_in_the_stream_join(spark):
+    """Made-up rows: one account with nearly all activity, joined with and without a broadcast."""
+    rows = spark.range(5000).select(
+        F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(7).alias("user_id"),
+        F.timestamp_add("SECOND", F.col("id").cast("int"), F.lit("2014-06-02").cast("timestamp_ntz")).alias("occurred_at"),
+        F.lit("engagement").alias("event_type"), F.lit("login").alias("event_name"))
+    units = spark.createDataFrame([("test_group", 7), ("control_group", 100)], "experiment_group string, user_id bigint").withColumn(
+        "treatment_start", F.lit("2014-06-02 00:01:00").cast("timestamp_ntz"))
+    small, large = (streams.attributed_stream(rows, units, PUBLISHER_UPDATE, broadcast_max_bytes=most) for most in (1 << 20, 0))
+    assert sorted(rows_of(small.select("user_id", "occurred_at"))) == sorted(rows_of(large.select("user_id", "occurred_at")))
+    assert small.count() > 4000
+
+
+def test_jobs_build_on_their_target(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="run-target-") + "/t"
+    jobs.scorecard_history_merge(spark, sf0001, "2014-07-01", target)
+    jobs.scorecard_history_merge(spark, sf0001, "2014-07-02", target)
+    assert spark.read.parquet(target).select("run_date").distinct().count() == 2
+    first = sorted(rows_of(streams.streaming_exposure_registry(spark, sf0001, f"{target}-stream")))
+    again = sorted(rows_of(streams.streaming_exposure_registry(spark, sf0001, f"{target}-stream")))
+    assert first and again == first
+    assert len(glob.glob(f"{target}-stream/checkpoint/commits/[0-9]*")) == 1  # nothing was read twice
+
+
 def test_exposure_registry_matches_batch(spark, sf0001):
     got = sorted(rows_of(streams.streaming_exposure_registry(spark, sf0001)))
     a = load_tables(spark, sf0001).assignments.where(F.col("experiment_group").isNotNull()
