@@ -19,7 +19,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     normalised text.
 
     A null text counts as empty, and all empty texts are one group. If a row is repeated with
-    its id, each repeat counts in ``group_size`` and gets the same answer.
+    its id, each repeat counts in ``group_size`` and gets the same answer. A null id comes after
+    all others; documents without one count as repeats of each other.
     """
     text = text_or_empty(text_col)
     plain = F.regexp_replace(text, f"[{SPACE}]+", "")
@@ -28,11 +29,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # One row per distinct text: equality of the group key compares the bytes.
     texts = (hashed.groupBy("content_hash", "plain")
-             .agg(F.min(F.struct(-F.col("size"), "id")).getField("id").alias("keep_id"),
+             .agg(F.min(F.struct(-F.col("size"), F.col("id").isNull(), "id")).getField("id").alias("keep_id"),
                   F.count("*").alias("group_size"), F.first("sha").alias("sha"))
              .drop("plain"))
     # A document finds its text by both hashes together: texts that share one differ in the other.
     return (hashed.select("id", "content_hash", "sha")
             .join(texts, ["content_hash", "sha"])
             .select(F.col("id").alias(id_col), "keep_id", "group_size",
-                    (F.col("id") == F.col("keep_id")).alias("kept"), F.col("sha").alias("text_sha256")))
+                    F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha").alias("text_sha256")))

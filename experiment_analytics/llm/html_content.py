@@ -215,12 +215,12 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", id_cols: tuple[s
                       fitted_pages: int = 300) -> DataFrame:
     """``id_cols``, ``text`` and ``n_chars`` (its code points) of every page.
 
-    The block model is fitted on ``fitted_pages`` pages, those with the smallest hashes of
-    their HTML. A null or empty page has an empty text. Repeated rows give equal results.
+    The block model is fitted on ``fitted_pages`` different pages, those with the smallest hashes
+    of their HTML. A null or empty page has an empty text. Repeated rows give equal results.
     """
     hashed = pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).alias("page"), F.xxhash64(html_col).alias("place"))
-    places = [row.place for row in hashed.select("place").orderBy("place").limit(fitted_pages).collect()]
-    some = hashed.where(F.col("place") <= max(places)).limit(fitted_pages).collect() if places else []
+    places = [row.place for row in hashed.select("place").distinct().orderBy("place").limit(fitted_pages).collect()]
+    some = hashed.where(F.col("place") <= max(places)).groupBy("place").agg(F.min("page").alias("page")).collect() if places else []
     weights = fit_weights(sorted(row.page for row in some))
 
     def texts(column: pd.Series) -> pd.Series:

@@ -64,19 +64,29 @@ def _around(line: Column, shorter: Column, block: Column, level: int) -> tuple[C
     return key, F.substring(line, start + 1, F.char_length(line) - start - after)
 
 
+def _version(text: Column) -> Column:
+    """A number from 0 that tells texts with the same id apart, in steps that leave room for the
+    numbers of their lines."""
+    return F.shiftleft(F.shiftright(F.crc32(text), 1), 32)
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that has a word: its place (document id and number from 0) and text."""
-    return (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("number", "line"))
-            .where(F.col("line").rlike(WORD)).select(F.struct("id", "number").alias("place"), "line"))
+    """Every line that has a word: its place and text."""
+    text = text_or_empty(text_col)
+    return (docs.select(F.col(id_col).alias("id"), _version(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
+            .where(F.col("line").rlike(WORD)).select(F.struct("id", (F.col("version") + F.col("n")).alias("number")).alias("place"), "line"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near_length: int = 20) -> DataFrame:
-    """``place`` (struct of id and number) of every line that repeats an earlier one, and
-    ``first``, the place of the first line of its class.
+    """``place`` of every line that repeats an earlier one, and ``first``, the place of the first
+    line of its class.
+
+    A place is a struct of the document's id and a number. The low 32 bits of the number count
+    the lines from 0, the others depend on the text, so different texts may share an id.
 
     A class joins equal lines, and lines one edit apart if the shorter has ``near_length``
-    characters or more; shorter lines must be equal. Lines are ordered by id and number. Lines
-    without a word belong to no class. Equal lines are recognised by 128 bits of hash.
+    characters or more; shorter lines must be equal. Lines are ordered by place, null ids first.
+    Lines without a word belong to no class. Equal lines are recognised by 128 bits of hash.
     """
     length = F.char_length("line")
     keys = [F.when(length - less >= near_length, _around(F.col("line"), length - less, F.lit(block), 1)[0])
@@ -139,15 +149,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` without the lines that repeat an earlier one, see :func:`repeated_lines`, and with
     ``dropped_lines``, their numbers from 0.
 
-    A null text stays null, and a text of which every line goes becomes empty. If a row is
-    repeated with its id, its repeats are treated as one document and keep the same lines.
+    A null text stays null, and a text of which every line goes becomes empty. Rows that repeat
+    both id and text are treated as one document and keep the same lines; rows that share only
+    an id, or have none, are documents of their own. A column ``dropped_lines`` is replaced.
     """
+    number = F.col("place.number")
     gone = (repeated_lines(docs, id_col, text_col, **options)
-            .groupBy(F.col("place.id").alias("_gone_id")).agg(F.sort_array(F.collect_set("place.number")).alias("_gone")))
-    numbered = (docs.join(gone, docs[id_col] == gone["_gone_id"], "left")
-                .select(*[docs[c] for c in docs.columns], F.coalesce("_gone", F.array().cast("array<int>")).alias("dropped_lines"),
-                        F.split(docs[text_col], "\n").alias("_lines")))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("dropped_lines"))
-    text = F.when(F.size("dropped_lines") == 0, F.col(text_col)).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
-    return numbered.withColumn(text_col, text).drop("_lines")
+            .groupBy(F.col("place.id").alias("id"), F.shiftleft(F.shiftright(number, 32), 32).alias("version"))
+            .agg(F.sort_array(F.collect_set(number.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))).alias("gone")))
+    rows = docs.drop("dropped_lines").select(F.struct("*").alias("row"))  # as one value, no column of it can clash
+    old = F.col("row")[text_col]
+    found = (rows.join(gone, F.col("row")[id_col].eqNullSafe(F.col("id")) & (_version(text_or_empty(old)) == F.col("version")), "left")
+             .select("row", F.coalesce("gone", F.array().cast("array<int>")).alias("gone"), F.split(old, "\n").alias("lines")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    text = F.when(F.size("gone") == 0, old).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    return found.select(F.col("row").withField(text_col, text).alias("row"), F.col("gone").alias("dropped_lines")).select("row.*", "dropped_lines")

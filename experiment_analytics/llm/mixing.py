@@ -93,10 +93,12 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as :func:`mix_sources` takes it, in
     global order of virtual time. The columns are those of ``docs``.
 
-    If an id is repeated, each of its rows comes as often as the one that comes last."""
+    If an id is repeated, each of its rows comes as often as the one that comes last. Rows
+    without an id count as repeats of each other."""
     turns = (mix_sources(docs, id_col=id_col, **options)
              .groupBy(F.col(id_col).alias("_taken_id")).agg(F.max("turns").alias("turns"))
              .select("_taken_id", F.explode("turns").alias("_turn")))
-    return (docs.join(turns, docs[id_col] == turns["_taken_id"])
+    rows = docs.select(F.struct("*").alias("_row"))  # as one value, no column of it can clash
+    return (rows.join(turns, F.col("_row")[id_col].eqNullSafe(F.col("_taken_id")))
             .repartitionByRange("_turn", "_taken_id").sortWithinPartitions("_turn", "_taken_id")
-            .select(*[docs[c] for c in docs.columns]))
+            .select("_row.*"))

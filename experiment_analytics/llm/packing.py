@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +31,11 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str = "doc_id", text_col: str = "text",
                  end_id: int = 0) -> DataFrame:
     """The token sequence of every text (null: empty) with its end id, cut into pieces of
-    ``capacity`` tokens if it is longer; the first piece takes what is left over."""
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``capacity`` tokens if it is longer; the first piece takes what is left over. Null ids stay null."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path, end_id)
         for batch in batches:
-            texts, doc_ids = batch["text"].tolist(), batch["id"].to_numpy()
+            texts = batch["text"].to_pylist()
             for some in in_portions(texts):
                 ids, ends = encoder.encode(texts[some])
                 raw, sizes = ids.astype("<u4"), np.diff(ends)
@@ -44,11 +44,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: st
                 piece = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
                 stop = sizes[owner] - (count[owner] - 1 - piece) * capacity
                 start = np.maximum(stop - capacity, 0)
-                yield pd.DataFrame({
-                    "doc_id": doc_ids[some][owner], "piece": piece, "start": start, "length": stop - start,
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["id"].take(pa.array(some.start + owner)), "piece": piece.astype(np.int32),
+                    "start": start, "length": stop - start,
                     "ids_crc32": [zlib.crc32(raw[a:b]) for a, b in zip(ends[owner] + start, ends[owner] + stop, strict=True)]})
 
-    return docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).mapInPandas(pieces, PIECE_SCHEMA)
+    return docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).mapInArrow(pieces, PIECE_SCHEMA)
 
 
 @functools.cache

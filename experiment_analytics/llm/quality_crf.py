@@ -145,13 +145,14 @@ class LineQualityModel:
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", fitted_docs: int = 3000) -> LineQualityModel:
     """The model from at most ``fitted_docs`` labelled documents of up to 20,000 characters:
-    those whose ids have the smallest hashes. Null labels and texts are left out."""
+    those whose ids have the smallest hashes. Null labels and texts are left out. Of rows that
+    repeat an id and its label, the smallest text counts."""
     text = F.col(text_col)
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("good"))
     drawn = known.orderBy(F.xxhash64("_id"), "_id").limit(fitted_docs)
     rows = (docs.where(text.isNotNull() & (F.char_length(text) <= FITTED_CHARACTERS)).select(F.col(id_col).alias("id"), text.alias("text"))
-            .join(F.broadcast(drawn), F.col("id") == F.col("_id")).select("id", "text", "good").collect())
-    rows.sort(key=lambda row: (row.id, row.text))
+            .join(F.broadcast(drawn), F.col("id") == F.col("_id")).groupBy("id", "good").agg(F.min("text").alias("text")).collect())
+    rows.sort()
     return LineQualityModel.fit([row.text for row in rows], [row.good for row in rows])
 
 

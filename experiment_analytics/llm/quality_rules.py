@@ -179,11 +179,11 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
                       label_col: str = "quality", fitted_docs: int = 4000, **options) -> list[Rule]:
     """Rules learned from at most ``fitted_docs`` labelled documents that pass :func:`base_failed`,
     drawn by the hash of their ids. Label 0 is bad; null labels are left out. Without labels there
-    are no rules."""
+    are no rules. Of rows that repeat an id and its label, the smallest text counts."""
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), (F.col(label_col) == 0).cast("int").alias("bad"))
     drawn = known.orderBy(F.xxhash64("_id"), "_id").limit(fitted_docs)
     some = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(drawn), F.col("id") == F.col("_id")))
+            .join(F.broadcast(drawn), F.col("id") == F.col("_id")).groupBy("id", "bad").agg(F.min("text").alias("text")))
     rows = (with_statistics(some).where(~base_failed())
             .select("id", "bad", *[column.alias(name) for name, column in measures().items()]).collect())
     ordered = [row.asDict() for row in sorted(rows)]
@@ -201,4 +201,5 @@ def judge_documents(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id",
 
 def keep_good_documents(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that neither the base check nor a rule turns away."""
-    return with_statistics(docs, text_col).where(~base_failed() & deciding_rule(rules).isNull()).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return with_statistics(rows).where(~base_failed() & deciding_rule(rules).isNull()).select("row.*")

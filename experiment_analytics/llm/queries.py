@@ -78,7 +78,7 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of all documents by their lines. A fifth of the ids is held out: their
     labels are never learned from, so they can measure the score."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     model = quality_crf.fit_on_labels(docs, labels.where(~held_out))
     return quality_crf.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -99,8 +99,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reachable over documents whose fingerprints differ in at most two bits.
 
     Null texts count as empty; texts without words have fingerprint 0 and link like any other.
-    Copies meet as one fingerprint before anything is compared. An empty table gives an empty
-    result.
+    Copies meet as one fingerprint before anything is compared. ``component_id`` is null if no
+    document of the group has an id. An empty table gives an empty result.
     """
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint(text_or_empty(text_col), shingle).alias("bits")),
                     "simhash-fingerprints")
@@ -122,7 +122,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of near duplicates.
-    Rows that repeat this id all stay."""
+    Rows that repeat this id all stay, and so do rows without an id."""
     groups = near_duplicates(docs, id_col, text_col, shingle)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    kept = (groups.where((F.col(id_col) == F.col("component_id")) | F.col(id_col).isNull())
+            .select(F.col(id_col).alias("_kept_id")).distinct())
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")

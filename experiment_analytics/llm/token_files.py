@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ FITTING_SHARE = 0.95
 HEADER = "<HBHI"
 SEGMENT_SCHEMA = ("part int, segment int, ids long, doc_ids array<long>, doc_starts array<long>, "
                   "block_starts array<int>, data binary")
+ARROW_SEGMENT = pa.schema({"part": pa.int32(), "segment": pa.int32(), "ids": pa.int64(), "doc_ids": pa.list_(pa.int64()),
+                           "doc_starts": pa.list_(pa.int64()), "block_starts": pa.list_(pa.int32()), "data": pa.binary()})
 
 
 def _pack_bits(values: np.ndarray, width: int) -> bytes:
@@ -84,24 +86,25 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     lies under the shared checkpoint folder.
 
     Null texts count as empty and hold only the end id. Repeated rows are written as often as
-    they come. An empty table gives files without rows.
+    they come, and rows without an id before all others. An empty table gives files without rows.
     """
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number = text_encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
-        doc_ids: list[int] = []
+        doc_ids: list[int | None] = []
         ids: list[np.ndarray] = []
         starts = [0]
 
-        def segment() -> pd.DataFrame:
+        def segment() -> pa.RecordBatch:
             data, block_starts = pack_ids(np.concatenate(ids))
-            return pd.DataFrame([(part, number, starts[-1], doc_ids, starts, block_starts, data)])
+            row = (part, number, starts[-1], doc_ids, starts, block_starts, data)
+            return pa.RecordBatch.from_pylist([dict(zip(ARROW_SEGMENT.names, row, strict=True))], ARROW_SEGMENT)
 
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch["text"].to_pylist()
             for some in in_portions(texts):
                 more, ends = encoder.encode(texts[some])
                 ids.append(more)
-                doc_ids += batch["id"].iloc[some].tolist()
+                doc_ids += batch["id"][some].to_pylist()
                 starts += (ends[1:] + starts[-1]).tolist()
                 if starts[-1] >= SEGMENT_IDS:
                     yield segment()
@@ -112,7 +115,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     path = f"{checkpoint_root(docs.sparkSession)}/token-files-{uuid.uuid4().hex[:12]}"
     (docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id")
-     .mapInPandas(segments, SEGMENT_SCHEMA).write.parquet(path))
+     .mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path))
     return path
 
 
@@ -121,14 +124,16 @@ def token_file_documents(spark, path: str) -> DataFrame:
     and ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers) per document."""
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
 
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
-                raw = unpack_ids(row.data, row.block_starts, 0, row.ids).astype("<u4")
-                starts = np.asarray(row.doc_starts)
-                yield pd.DataFrame({"part": row.part, "segment": row.segment, "doc_id": row.doc_ids, "place": starts[:-1],
-                                    "n_tokens": np.diff(starts),
-                                    "ids_crc32": [zlib.crc32(raw[a:b]) for a, b in zip(starts, starts[1:], strict=False)]})
+            for i in range(batch.num_rows):
+                data, block_starts, ids = (batch[name][i].as_py() for name in ("data", "block_starts", "ids"))
+                raw = unpack_ids(data, block_starts, 0, ids).astype("<u4")
+                doc_ids, starts = batch["doc_ids"][i].values, batch["doc_starts"][i].values.to_numpy()
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.repeat(batch["part"][i], len(doc_ids)), "segment": pa.repeat(batch["segment"][i], len(doc_ids)),
+                    "doc_id": doc_ids, "place": starts[:-1], "n_tokens": np.diff(starts),
+                    "ids_crc32": [zlib.crc32(raw[a:b]) for a, b in zip(starts, starts[1:], strict=False)]})
 
     # Running sums: within each file part, then over the parts, of which there is one row each.
     earlier = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
@@ -137,6 +142,6 @@ def token_file_documents(spark, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("part_ids").over(before), F.lit(0)).alias("before"))
     starts = sizes.join(parts, "part").select("part", "segment", (F.col("before") + F.col("in_part")).alias("first"))
-    rows = segments.mapInPandas(documents, "part int, segment int, doc_id long, place long, n_tokens long, ids_crc32 long")
+    rows = segments.mapInArrow(documents, "part int, segment int, doc_id long, place long, n_tokens long, ids_crc32 long")
     return rows.join(starts, ["part", "segment"]).select("doc_id", (F.col("first") + F.col("place")).alias("start"),
                                                          "n_tokens", "ids_crc32")
