@@ -66,6 +66,7 @@ class _Element:
     boilerplate: bool
     content: bool
     unseen: bool
+    inner: int = 0  # open inline elements of the same tag within, which are not on the stack
 
 
 def _is_boilerplate(tag: str, attributes: str) -> bool:
@@ -108,13 +109,17 @@ def page_blocks(page: str) -> list[Block]:
                     pieces.append(part[0])
                     linked += len(part[0]) if links else 0
             continue
+        same = next((e for e in reversed(stack) if e.tag == tag), None)
+        passing = (same is None or same.inner > 0) if part[1] else not _is_boilerplate(tag, part[3])
         if tag == "br":
             pieces.append(" ")
-        elif tag in INLINE and not _is_boilerplate(tag, part[3]):
+        elif tag in INLINE and passing:
+            if same and not part[3].endswith("/"):
+                same.inner += -1 if part[1] else 1
             if tag == "a":
                 links = 0 if part[1] else 1
         elif part[1]:
-            if any(e.tag == tag for e in stack[1:]):
+            if same:
                 close_block()
                 while stack.pop().tag != tag:
                     pass

@@ -63,6 +63,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert html_content.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_boilerplate_within_a_line_ends_at_its_end_tag():
+    # A made-up article.
+    share = '<span class="share"><span>Share</span> this</span>'
+    page = (f"<article><h1>A title</h1>{share}<p>The first paragraph, long enough to read.</p>"
+            f"<p>The second one starts here, {share} and it goes on after that.</p><a class=ad href=x>Buy</a><p>The last one, at the end.</p></article>")
+    assert html_content.main_text(page).split("\n") == [
+        "A title", "The first paragraph, long enough to read.", "The second one starts here,", "and it goes on after that.", "The last one, at the end."]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(3)
     for _ in range(40):
