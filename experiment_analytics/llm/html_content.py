@@ -8,6 +8,7 @@ is a minimum cut, found by maximum flow; the blocks on the content side are the
 
 from __future__ import annotations
 
+import functools
 import html
 import math
 import re
@@ -33,13 +34,20 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "strike strong sub sup time tt u var wbr br".split())
 BOILERPLATE_TAGS = frozenset("nav footer header aside form menu dialog fieldset".split())
 CONTENT_TAGS = frozenset("article main".split())
-# Words in class, id and role attributes that name parts around the text.
+# Words that name parts around the text, as the last one of a class, id or role.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "discussion disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager "
     "pagination popup promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription tags toolbar topbar widget widgets".split())
-_WORD_ENDS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
+# Last words that leave it to the one before them what a part is, as in "share-buttons".
+PLAIN_NAMES = frozenset("area bar block body bottom box button buttons container content form icon icons inner item items left link links list "
+                        "main menu outer panel posts right section text title top wrap wrapper".split())
+# Words of names that tell what a part has beside it or lacks, as in "has-sidebar".
+STATES = frozenset("has no with without".split())
+# These hold the text itself, and their names often tell of the whole page.
+UNNAMED = frozenset("html body main article".split())
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 FEATURES = ("bias", "in a boilerplate element", "in an article or main element", "share of linked text",
             "log of text length", "heading", "sentence marks per word", "list item or table cell")
@@ -70,8 +78,19 @@ class _Element:
 
 
 def _is_boilerplate(tag: str, attributes: str) -> bool:
-    names = (word.lower() for found in _NAMES.finditer(attributes) for word in _WORD_ENDS.split(found[1] or found[2] or found[3] or ""))
-    return tag in BOILERPLATE_TAGS or any(name in BOILERPLATE_NAMES for name in names)
+    if tag in BOILERPLATE_TAGS or tag in UNNAMED:
+        return tag in BOILERPLATE_TAGS
+    return any(_names_boilerplate(name) for found in _NAMES.finditer(attributes) for name in (found[1] or found[2] or found[3] or "").split())
+
+
+@functools.lru_cache(10_000)
+def _names_boilerplate(name: str) -> bool:
+    words = [word.lower() for word in _NAME_WORDS.findall(name) if len(word) > 1]
+    if not words or STATES.intersection(words):
+        return False
+    while words[-1] in PLAIN_NAMES and words[-1] not in BOILERPLATE_NAMES and len(words) > 1:
+        words.pop()
+    return name.lower() in BOILERPLATE_NAMES or words[-1] in BOILERPLATE_NAMES
 
 
 def page_blocks(page: str) -> list[Block]:

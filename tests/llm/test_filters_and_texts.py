@@ -72,6 +72,15 @@ def test_boilerplate_within_a_line_ends_at_its_end_tag():
         "A title", "The first paragraph, long enough to read.", "The second one starts here,", "and it goes on after that.", "The last one, at the end."]
 
 
+def test_names_of_a_whole_page_do_not_hide_its_text():
+    # Made-up pages.
+    text = "<h1>A title</h1><p>One paragraph, long enough to read.</p><p>And a second one, as long as that.</p>"
+    around = '<div class="share-buttons"><p>Tell all of your friends, now.</p></div>'
+    for page in (f'<body class="has-sidebar"><article class="post category-social">{text}</article>{around}</body>',
+                 f'<body class="sidebar"><main id="comments"><div class="social-story no-comments">{text}</div></main>{around}</body>'):
+        assert html_content.main_text(page).split("\n") == ["A title", "One paragraph, long enough to read.", "And a second one, as long as that."]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(3)
     for _ in range(40):
