@@ -79,7 +79,8 @@ def _links_within(groups: pd.Series) -> pd.Series:
     """For each group of fingerprints, links that join all those connected by steps of at most
     ``MAX_DISTANCE`` bits: one fewer than each connected part has members."""
     def of(members: np.ndarray) -> list[dict]:
-        near = np.bitwise_count(members[:, None] ^ members) <= MAX_DISTANCE
+        bits = members.view(np.uint64)  # of signed numbers, the bits of the absolute value would count
+        near = np.bitwise_count(bits[:, None] ^ bits) <= MAX_DISTANCE
         waiting, links = np.ones(len(members), bool), []
         for root in range(len(members)):
             stack = [root] if waiting[root] else []

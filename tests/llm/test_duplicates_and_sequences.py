@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -65,6 +66,13 @@ def test_fingerprints_two_bits_apart_share_an_anchor(spark):
     assert both.where(~F.arrays_overlap("x", "y") | (F.size("x") > 32)).count() == 0
 
 
+def test_links_count_the_top_bit_like_any_other():
+    top = -(1 << 63)
+    for low in range(63):
+        assert len(simhash._links_within(pd.Series([[5, 5 ^ top ^ 1 << low]]))[0]) == 1
+        assert simhash._links_within(pd.Series([[5, 5 ^ top ^ 1 << low ^ 1 << (low + 1) % 63]]))[0] == []
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(8)
     base = [rng.choice("abcdefgh") * rng.randrange(1, 4) + str(rng.randrange(40)) for _ in range(400)]
