@@ -52,7 +52,8 @@ class TextEncoder:
 
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)`` for byte-level
     tokenizers. A text is cut where such a tokenizer always cuts, and each distinct piece is
-    encoded once and remembered, up to ``memory`` pieces.
+    encoded once and remembered, up to ``memory`` pieces. Texts with an added token, such as
+    ``<|endoftext|>``, are encoded whole: the tokenizer cuts them at these tokens first.
     """
 
     def __init__(self, path: str, end_id: int = 0, memory: int = 400_000):
@@ -60,6 +61,8 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._end_id, self._memory, self._spelling = end_id, memory, _byte_characters()
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values() if t.content]
+        self._added = re.compile("|".join(added) or "(?!)")
         self._forget()
 
     def _forget(self) -> None:
@@ -86,8 +89,11 @@ class TextEncoder:
         """All ids in a row, and where each text's ids start (and the last ones end)."""
         pieces: list[str] = []
         ends = []
-        for text in texts:
-            pieces += _PIECES.findall(text)
+        whole = [i for i, text in enumerate(texts) if self._added.search(text)]
+        apart = set(whole)
+        for i, text in enumerate(texts):
+            if i not in apart:
+                pieces += _PIECES.findall(text)
             pieces.append("")
             ends.append(len(pieces))
         if new := set(pieces).difference(self._place):
@@ -100,7 +106,14 @@ class TextEncoder:
         sizes = self._starts[place + 1] - starts
         stops = np.cumsum(sizes)
         ids = self._ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
-        return ids, np.concatenate([[0], stops[np.array(ends, np.int64) - 1]]).astype(np.int64)
+        bounds = np.concatenate([[0], stops[np.array(ends, np.int64) - 1]]).astype(np.int64)
+        if whole:
+            parts = np.split(ids, bounds[1:-1])
+            for i in whole:
+                own = self._tokenizer.encode(texts[i], add_special_tokens=False).ids
+                parts[i] = np.array([*own, self._end_id], np.uint32)
+            ids, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        return ids, bounds
 
 
 def in_portions(texts: Sequence[str], characters: int = 1_000_000) -> Iterator[slice]:

@@ -17,7 +17,7 @@ import corpus_pipeline
 from experiment_analytics.llm import components, line_dedup, mixing, packing, simhash, token_files, tokens
 
 ODD_TEXTS = ["", None, " \n\t", "one", "Two words", "a  b\n\n c ", "don't I'll 'x", "x\x85y\xa0z\u2003q", "É ß\x1c!\x1c", "1 2,3 a1b2",
-             "日本語 text", "<|x|> ### a.b", "word " * 3000, "word " * 3000]
+             "日本語 text", "<|x|> ### a.b", "end.\n\n<|endoftext|>Next", "word " * 3000, "word " * 3000]
 DOCS = "doc_id long, text string, length string, piece string, source string"
 
 
