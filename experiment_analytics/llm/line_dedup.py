@@ -1,12 +1,18 @@
 """Line dedup: of lines that are equal or nearly so, anywhere in a corpus, the first one stays.
 
 Two lines are nearly equal if one edit (a character added, removed or changed) turns one into the
-other. Cut the shorter one in two segments: the edit falls in one of them, so the other is found
+other, or if few words do: one, or one in twenty in longer lines.
+
+For the first kind, cut the shorter one in two segments: the edit falls in one of them, so the other is found
 unchanged at the start or end of both lines. Lines therefore look each other up by length and
 hashed segment. Those that meet are cut finer, which leaves few false meetings, and are then
 compared by an edit automaton that handles all alignments at once in the bits of a few numbers.
 A group that is still large is cut finer again, so no group is compared pair by pair unless it
 is small.
+
+For the second kind, lines look each other up by runs of four words. An edited word breaks at most
+four runs, so if the runs of each line are put in one order that holds for all lines, the first
+few of both have one in common. Runs that many lines have come last in that order.
 """
 
 from __future__ import annotations
@@ -19,6 +25,13 @@ from experiment_analytics.llm.text import WORD, stored, text_or_empty
 
 EDITS = 1
 GROUP_LIMIT = 64
+RUN = 4
+WORDS_PER_EDIT = 20
+# With fewer words, one edited word could break all runs of a line.
+LEAST_WORDS = 2 * RUN
+# Common runs are counted in one of so many different lines, and at most so many are told apart.
+SAMPLE = 32
+COMMON_RUNS = 2000
 # Lines that make up more than one in so many are fewer than that, so a list of them is short.
 COMMON_SHARE = 1000
 
@@ -52,6 +65,54 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     return (F.abs(ahead) <= edits) & met
 
 
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(f"({WORD})"), F.lit(1))
+
+
+def _word_edits(count: Column) -> Column:
+    """How many words may differ if the shorter line has so many."""
+    return F.greatest(F.lit(1), F.floor(count / WORDS_PER_EDIT).cast("int"))
+
+
+def _runs(line: Column, common: list[int]) -> Column:
+    """Numbers for all runs of words of a line, higher for common ones; none if it is too short."""
+    def number(run: Column) -> Column:
+        short = F.shiftrightunsigned(F.xxhash64(run), 2)
+        return F.get(F.transform(F.array(short), lambda n: F.when(n.isin(common), n + (1 << 62)).otherwise(n)), 0) if common else short
+
+    def of(words: Column) -> Column:
+        starts = F.when(F.size(words) >= LEAST_WORDS, F.sequence(F.lit(1), F.size(words) - RUN + 1)).otherwise(F.array().cast("array<int>"))
+        return F.array_distinct(F.transform(starts, lambda i: number(F.slice(words, i, RUN))))
+    return F.get(F.transform(F.array(_words(line)), of), 0)  # the words are found once, not for each run
+
+
+def _common_runs(lines: DataFrame) -> list[int]:
+    """The runs that most lines of a sample have. Whatever they are, no link is lost."""
+    some = lines.select("line").where(F.pmod(F.xxhash64("line"), F.lit(SAMPLE)) == 0).distinct()
+    counts = some.select(F.explode(_runs(F.col("line"), [])).alias("run")).groupBy("run").count().where("count > 2")
+    return [row.run for row in counts.orderBy(F.desc("count"), "run").limit(COMMON_RUNS).collect()]
+
+
+def _runs_needed(line: Column) -> Column:
+    return _word_edits(F.regexp_count(line, F.lit(WORD))) * RUN + 1
+
+
+def within_word_edits(a: Column, b: Column) -> Column:
+    """Whether few enough word edits turn one array of words into the other.
+
+    Each different word becomes one character, so that the edit distance of strings counts words.
+    """
+    edits = _word_edits(F.least(F.size(a), F.size(b)))
+    known = F.array_distinct(F.concat(a, b))
+
+    def spelled(words: Column) -> Column:
+        codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+    maybe = (F.abs(F.size(a) - F.size(b)) <= edits) & (F.size(F.array_except(a, b)) <= edits)
+    return F.when(maybe, F.call_function("levenshtein", spelled(a), spelled(b), edits) >= 0).otherwise(False)
+
+
 def _around(line: Column, shorter: Column, block: Column, level: int) -> tuple[Column, Column]:
     """A hash of what surrounds one of ``2 ** level`` blocks of a line, and the block itself.
 
@@ -84,17 +145,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A place is a struct of the document's id and a number. The low 32 bits of the number count
     the lines from 0, the others depend on the text, so different texts may share an id.
 
-    A class joins equal lines, and lines one edit apart if the shorter has ``near_length``
-    characters or more; shorter lines must be equal. Lines are ordered by place, null ids first.
+    A class joins equal lines, lines one edit apart if the shorter has ``near_length`` characters
+    or more, and lines of 8 words or more that differ in one word, or in one of 20 words of the
+    shorter; other lines must be equal. Lines are ordered by place, null ids first.
     Lines without a word belong to no class. Equal lines are recognised by 128 bits of hash.
     """
     length = F.char_length("line")
     keys = [F.when(length - less >= near_length, _around(F.col("line"), length - less, F.lit(block), 1)[0])
             for less in range(EDITS + 1) for block in (0, 1)]
-    seen = stored(_lines(docs, id_col, text_col).select(
+    texts = _lines(docs, id_col, text_col)
+    common_runs = _common_runs(texts)
+    seen = stored(texts.select(
         "place", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"), length.alias("length"),
-        F.array(*keys).alias("keys")), "line-hashes")
-    distinct = seen.groupBy("hash", "hash2").agg(F.min(F.struct("place", "length", "keys")).alias("first"),
+        F.array(*keys).alias("keys"), F.slice(F.sort_array(_runs(F.col("line"), common_runs)), 1, _runs_needed(F.col("line"))).alias("runs")), "line-hashes")
+    distinct = seen.groupBy("hash", "hash2").agg(F.min(F.struct("place", "length", "keys", "runs")).alias("first"),
                                                    F.count("*").alias("copies")).select("hash", "hash2", "copies", "first.*")
 
     # Distinct lines that share a segment with another: only their texts are fetched.
@@ -104,7 +168,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "place", F.expr("length - n div 2").cast("int").alias("shorter"), (F.col("n") % 2).alias("block"))
     cut = stored(meeting.join(_lines(docs, id_col, text_col), "place"), "line-texts")
 
-    parts = connected_components(_near_links(cut))
+    runs = distinct.select("place", F.explode("runs").alias("run"))
+    parts = connected_components(_near_links(cut).unionByName(_word_links(runs, texts)))
     firsts = (distinct.join(parts, F.col("place") == F.col("node"), "left")
               .select("hash", "hash2", "copies", F.coalesce("component", "place").alias("first")))
     # The copies of a very common line stay where they are and do not gather in one task.
@@ -135,6 +200,22 @@ def _near_links(cut: DataFrame) -> DataFrame:
             return links
 
 
+def _word_links(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join all lines which few word edits part; ``runs`` has the first runs of each."""
+    sizes = runs.groupBy("run").agg(F.count("*").alias("lines")).where("lines > 1")
+    met = stored(runs.join(sizes, "run").select("run", "place").join(texts, "place").select("run", "place", _words(F.col("line")).alias("words")),
+                 "line-words")
+    # Lines near the first one of their run are joined by it; only the others meet all the rest.
+    first = met.groupBy("run").agg(F.min(F.struct("place", "words")).alias("least")).select(
+        "run", F.col("least.place").alias("first"), F.col("least.words").alias("first_words"))
+    tried = stored(met.join(first, "run").where("place != first").select(
+        "run", "place", "words", "first", within_word_edits(F.col("words"), F.col("first_words")).alias("near")), "line-words")
+    left = tried.where("not near").select("run", F.col("place").alias("a"), F.col("words").alias("own"))
+    others = tried.select("run", F.col("place").alias("b"), "words", "near")
+    pairs = left.join(others, "run").where((F.col("near") | (F.col("a") < F.col("b"))) & within_word_edits(F.col("own"), F.col("words")))
+    return tried.where("near").select(F.col("place").alias("a"), F.col("first").alias("b")).unionByName(pairs.select("a", "b")).distinct()
+
+
 def _compare(met: DataFrame) -> DataFrame:
     """Links between the lines of each key whose blocks are one edit apart."""
     characters = F.regexp_extract_all("inside", F.lit("(?s)."), F.lit(0))

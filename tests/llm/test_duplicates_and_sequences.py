@@ -119,6 +119,34 @@ def test_line_classes_match_all_pairs(spark, monkeypatch, limit):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sample", [1, 32])
+def test_lines_with_few_other_words_match_all_pairs(spark, monkeypatch, sample):
+    monkeypatch.setattr(line_dedup, "SAMPLE", sample)  # of so few lines, only a full sample has common runs
+    rng = random.Random(3)
+    lines = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (8, 9, 19, 39, 40, 65, 120)]
+    passage = [f"p{i}" for i in range(12)]
+    lines += [[*passage, *[f"w{rng.randrange(300)}" for _ in range(12)]] for _ in range(12)]
+    for _ in range(60):
+        new = list(rng.choice(lines))
+        for _ in range(rng.randrange(1, 2 + len(new) // 20)):
+            at = rng.randrange(len(new))
+            new[at:at + rng.randrange(2)] = [f"new{rng.randrange(99)}"] * rng.randrange(2)
+        lines.append(new)
+
+    def near(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        short = min(len(a), len(b))
+        return a == b or short >= 8 and row[-1] <= max(1, short // 20)
+
+    first = smallest_reachable(range(len(lines)), lambda a, b: near(lines[a], lines[b]))
+    got = line_dedup.drop_repeated_lines(documents(spark, [" ".join(line) for line in lines])).collect()
+    assert {r.doc_id for r in got if r.dropped_lines} == {i for i, one in first.items() if one != i}
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}, (5, 2, 1), 1.5, 2) == pytest.approx({"a": 200, "b": 500 / 3, None: 250 / 3})
     assert mixing.source_targets({"a": 0, "b": 10}, (5, 2), 1.5, 2) == pytest.approx({"a": 0, "b": 15})
