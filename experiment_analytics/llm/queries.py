@@ -14,6 +14,7 @@ from experiment_analytics.llm import (
     quality_crf,
     quality_rules,
     simhash,
+    source_divergence,
     token_files,
     url_filters,
 )
@@ -94,3 +95,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that came before, in them or in others."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "dropped_lines")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and by which terms."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
