@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from experiment_analytics.llm import (
     exact_dedup,
     html_content,
+    license_scan,
     line_dedup,
     mixing,
     packing,
@@ -100,3 +101,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's vocabulary is from the others of its language, and by which terms."""
     return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences every document names, where, and how far they restrict its reuse."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
