@@ -27,9 +27,9 @@ SHARES = 1_000_000_000
 # Terms are runs of ASCII letters and of all characters beyond ASCII; byte by byte that holds in UTF-8 too.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 COUNTS = pa.schema({"lang": pa.string(), "source": pa.string(), "term": pa.string(), "count": pa.int64(), "docs": pa.int64()})
-# Sources are compared in bunches of so many, for 2**12 terms at a time.
+# Sources are compared in bunches of so many, for about so many terms at a time.
 BUNCH = 32
-BLOCK = 12
+BLOCK_TERMS = 4096
 # A table of sources up to this many rows is sent to every task, a larger one is shuffled.
 BROADCAST_SOURCES = 100_000
 
@@ -174,11 +174,13 @@ def _pair_sums(cells: DataFrame, sources: DataFrame) -> DataFrame:
     """The bitmaps of all sources and counts, and from them the sums of :func:`_joint_sums`."""
     word, bit = F.shiftright("id", 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("id").bitwiseAND(F.lit(63)).cast("int"))
     bitmaps = cells.groupBy("lang", word.alias("word"), "source", "count").agg(F.bit_or(bit).alias("bits"))
-    numbered = sources.select("lang", "source", "number", "total", F.floor(F.col("number") / BUNCH).alias("bunch"))
-    held = bitmaps.join(numbered, ["lang", "source"]).select("lang", F.shiftright("word", BLOCK - 6).alias("block"), "number", "total", "bunch", "word", "count", "bits")
-    blocks = cells.select("lang", F.shiftright("id", BLOCK).alias("block")).distinct()
+    numbered = sources.select("lang", "source", "number", "total", F.floor(F.col("number") / BUNCH).alias("bunch"),
+                              F.ceil(F.col("terms") / BLOCK_TERMS).alias("blocks"))
+    place = ["lang", "block", "number", "total", "bunch"]
+    held = bitmaps.join(numbered, ["lang", "source"]).withColumn("block", F.pmod(F.xxhash64("word"), "blocks")).select(*place, "word", "count", "bits")
     none = F.lit(0).cast("long")
-    heads = blocks.join(numbered, "lang").select("lang", "block", "number", "total", "bunch", none.alias("word"), none.alias("count"), none.alias("bits"))
+    heads = (numbered.where("blocks > 0").withColumn("block", F.explode(F.sequence(none, F.col("blocks") - 1)))
+             .select(*place, none.alias("word"), none.alias("count"), none.alias("bits")))
     # Each bunch of sources meets itself and every other one, in a group of its own.
     bunches = sources.groupBy("lang").agg(F.floor(F.max("number") / BUNCH).alias("last"))
     met = held.unionByName(heads).join(bunches, "lang").select("*", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("partner"))
