@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from experiment_analytics.functions.normal import Z_975
 from experiment_analytics.session import materialize
 
 CONTROL, TREATMENT = "control", "treatment"
@@ -80,6 +81,17 @@ def bootstrap_lift_interval(units: DataFrame, value: str, resamples: int = 2000,
         F.count_if(~F.col("observed")).alias("resamples"))
 
 
+def draw_units(rng: np.random.Generator, available: np.ndarray, size: int) -> np.ndarray:
+    """How many of ``size`` units drawn without repeats have each value: each unit is taken
+    with the same chance, and then as many as are missing or over are added or dropped."""
+    taken = rng.binomial(available, size / available.sum())
+    over = int(taken.sum()) - size
+    pool = taken if over > 0 else available - taken
+    picks = rng.choice(int(pool.sum()), abs(over), replace=False, shuffle=False)
+    change = np.bincount(np.searchsorted(np.cumsum(pool), picks, side="right"), minlength=len(pool))
+    return taken - change if over > 0 else taken + change
+
+
 def permutation_test(units: DataFrame, value: str, permutations: int = 4000, block_size: int = 500,
                      seed: int = 20140701) -> DataFrame:
     """One row: observed difference in means, number of permutations and the permutation p-value
@@ -88,16 +100,6 @@ def permutation_test(units: DataFrame, value: str, permutations: int = 4000, blo
     pooled = freq.groupBy("v").agg(F.sum("f").alias("f"),
                                    F.sum(F.when(F.col("role") == TREATMENT, F.col("f")).otherwise(0)).alias("ft"))
 
-    def draw_units(rng: np.random.Generator, available: np.ndarray, size: int) -> np.ndarray:
-        """How many of ``size`` units drawn without repeats have each value: each unit is taken
-        with the same chance, and then as many as are missing or over are added or dropped."""
-        taken = rng.binomial(available, size / available.sum())
-        over = int(taken.sum()) - size
-        pool = taken if over > 0 else available - taken
-        picks = rng.choice(int(pool.sum()), abs(over), replace=False, shuffle=False)
-        change = np.bincount(np.searchsorted(np.cumsum(pool), picks, side="right"), minlength=len(pool))
-        return taken - change if over > 0 else taken + change
-
     def draw(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("v")  # the order of a shuffle differs between runs
         block = int(pdf["block"].iloc[0])
@@ -121,3 +123,35 @@ def permutation_test(units: DataFrame, value: str, permutations: int = 4000, blo
                       F.sum("extreme").alias("extreme")).select(
         "difference", F.col("permutations").cast("bigint"),
         ((F.col("extreme") + 1) / (F.col("permutations") + 1)).alias("p_value"))
+
+
+def false_positive_rates(values: DataFrame, splits: int = 4000, z: float = Z_975, block_size: int = 250, seed: int = 20140501) -> DataFrame:
+    """Per ``metric`` of at least four units: how often the two-sided 5% test finds a difference
+    between two random halves of the same units, where there is none.
+
+    ``values`` has a row per unit and metric. Halves differ in size by at most one unit; they are
+    drawn from the number of units with each value, so the work does not grow with the units.
+    """
+    freq = values.groupBy("metric", F.col("value").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("f"))
+
+    def draw(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("v")  # the order of a shuffle differs between runs
+        metric, block = pdf["metric"].iloc[0], int(pdf["block"].iloc[0])
+        count = min(block_size, splits - block * block_size)
+        v, units = pdf["v"].to_numpy(dtype=float), pdf["f"].to_numpy(dtype=np.int64)
+        n = int(units.sum())
+        rng = np.random.default_rng([seed, block, *metric.encode()])
+        found = 0
+        for _ in range(count if n >= 4 else 0):
+            half = draw_units(rng, units, n // 2)
+            stats = []
+            for some, size in ((half, n // 2), (units - half, n - n // 2)):
+                mean = some @ v / size
+                stats.append((mean, some @ (v - mean) ** 2 / (size - 1) / size))
+            (m1, v1), (m2, v2) = stats
+            found += v1 + v2 > 0 and abs(m1 - m2) > z * np.sqrt(v1 + v2)
+        return pd.DataFrame({"metric": [metric], "accounts": [n], "splits": [count], "found": [int(found)]})
+
+    rates = _blocks(freq, splits, block_size).groupBy("metric", "block").applyInPandas(draw, "metric string, accounts long, splits long, found long")
+    return rates.groupBy("metric").agg(F.max("accounts").alias("accounts"), F.sum("splits").alias("splits"),
+                                       (F.sum("found") / F.sum("splits")).alias("false_positive_rate")).where("accounts >= 4")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from experiment_analytics.functions.normal import normal_two_sided_p
 from experiment_analytics.functions.numeric import cohort_of, month_start, ts
-from experiment_analytics.operators import inference, reports, resampling, scorecards, uplift
-from experiment_analytics.operators.attribution import attribute
+from experiment_analytics.operators import inference, reports, resampling, restatement, scorecards, spillover, transitions, uplift
+from experiment_analytics.operators.attribution import attribute, unit_metrics, window_rows
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
 from experiment_analytics.operators.comparison import arm_summary as _arm_summary
 from experiment_analytics.operators.population import experiment_population as _experiment_population
@@ -313,3 +313,33 @@ def ratio_metric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def existing_accounts_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher test's three headline metrics, all restricted to existing accounts."""
     return scorecards.existing_accounts_scorecard(load_tables(spark, data_dir), PUBLISHER_UPDATE)
+
+
+def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's scorecard as published at its end, and restated once late rows are in."""
+    return restatement.late_data_restatement(load_tables(spark, data_dir))
+
+
+def action_transitions_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which action follows which within half an hour, in each arm of the publisher test."""
+    t = load_tables(spark, data_dir)
+    spec = PUBLISHER_UPDATE
+    units = experiment_units(t.assignments, t.members, spec.experiment, member_columns=())
+    return transitions.action_transitions(attribute(units, t.activity, end=spec.end, event_type=spec.event_type))
+
+
+def coworker_spillover_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether accounts log in more when more of their coworkers got the new publisher."""
+    t = load_tables(spark, data_dir)
+    units = reports.analysed_units(t, PUBLISHER_UPDATE, member_columns=())
+    return spillover.coworker_spillover(units, spillover.exposed_accounts(t.assignments, t.members, PUBLISHER_UPDATE))
+
+
+def false_positive_calibration(spark: SparkSession, data_dir: str, start: str = "2014-05-01 00:00:00", end: str = "2014-06-01 00:00:00") -> DataFrame:
+    """How often the 5% test finds a difference between random halves of the accounts that were
+    active in the month before the publisher test."""
+    t = load_tables(spark, data_dir)
+    rows = window_rows(t.activity, end, PUBLISHER_UPDATE.event_type).where(F.col("occurred_at") >= ts(start))
+    accounts = unit_metrics(rows, ["user_id"]).join(t.members.select("user_id", "activated_at"), "user_id")
+    values = accounts.unpivot(["activated_at"], reports.HEADLINE_METRICS, "metric", "value")
+    return resampling.false_positive_rates(values.where((F.col("metric") != "messages") | (F.col("activated_at") < ts(PUBLISHER_UPDATE.cutoff))))

@@ -669,3 +669,77 @@ SELECT experiment_group, CAST(DATE_TRUNC('week', occurred_at) AS DATE) AS week_s
        COUNT(*)::DOUBLE / COUNT(DISTINCT user_id) AS rows_per_active_unit,
        (COUNT(*) FILTER (WHERE event_name = 'login'))::DOUBLE / COUNT(DISTINCT user_id) AS logins_per_active_unit
 FROM att GROUP BY ALL"""
+
+_PUBLISHED_SCORECARD_SQL = ALL_EXPERIMENTS_SCORECARD_SQL.replace(
+    "e.event_type = s.event_type", "e.event_type = s.event_type AND e.ingested_at < s.ends_at")
+
+LATE_DATA_RESTATEMENT_SQL = f"""WITH restated AS ({ALL_EXPERIMENTS_SCORECARD_SQL}),
+published AS ({_PUBLISHED_SCORECARD_SQL}),
+units AS (
+  SELECT a.experiment, a.experiment_group, a.user_id, MIN(a.occurred_at) AS treatment_start, m.activated_at
+  FROM assignments a JOIN members m ON m.user_id = a.user_id
+  WHERE a.experiment_group IS NOT NULL GROUP BY ALL
+),
+rows AS (
+  SELECT u.experiment, e.ingested_at >= s.ends_at AS is_late, s.cutoff_at IS NULL OR u.activated_at < s.cutoff_at AS existing
+  FROM units u JOIN experiment_specs s ON s.experiment = u.experiment AND u.experiment_group IN (s.control_arm, s.treatment_arm)
+  JOIN activity e ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start
+   AND e.occurred_at < s.ends_at AND e.event_type = s.event_type
+),
+late AS (
+  SELECT experiment, COUNT(*) FILTER (WHERE is_late) AS everyone, COUNT(*) FILTER (WHERE is_late AND existing) AS existing
+  FROM rows GROUP BY experiment
+)
+SELECT r.experiment, r.metric, p.control_group, p.treatment_group, p.t_stat, p.p_value, r.control_group, r.treatment_group, r.t_stat, r.p_value,
+       CASE WHEN r.metric = 'messages' THEN l.existing ELSE l.everyone END,
+       CASE WHEN p.t_stat IS NOT NULL AND r.t_stat IS NOT NULL THEN (p.p_value < 0.05) <> (r.p_value < 0.05) END
+FROM restated r LEFT JOIN published p ON p.experiment = r.experiment AND p.metric = r.metric
+JOIN late l ON l.experiment = r.experiment"""
+
+ACTION_TRANSITIONS_BY_ARM_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()},
+actions AS (SELECT DISTINCT experiment_group, user_id, occurred_at, event_name FROM att),
+followed AS (
+  SELECT experiment_group, user_id, event_name, LEAD(event_name) OVER w AS next_event,
+         LEAD(occurred_at) OVER w - occurred_at <= INTERVAL 30 MINUTE AS soon
+  FROM actions WINDOW w AS (PARTITION BY experiment_group, user_id ORDER BY occurred_at, event_name NULLS LAST)
+),
+counts AS (
+  SELECT experiment_group, event_name, next_event, COUNT(*) AS transitions, COUNT(DISTINCT user_id) AS units
+  FROM followed WHERE soon GROUP BY ALL
+)
+SELECT *, transitions / SUM(transitions) OVER (PARTITION BY experiment_group, event_name) AS share FROM counts"""
+
+# The p-value is left out: it follows from z, and the SQL dialect has no normal tail.
+COWORKER_SPILLOVER_TEST_SQL = f"""WITH {_units('publisher_update')},
+{_per_unit('2014-07-01')},
+accounts AS (
+  SELECT a.user_id, m.company_id, MAX(CAST(a.experiment_group = 'test_group' AS INT)) AS treated
+  FROM assignments a JOIN members m ON m.user_id = a.user_id
+  WHERE a.experiment = 'publisher_update' AND a.experiment_group IN ('control_group', 'test_group') AND a.occurred_at IS NOT NULL
+  GROUP BY ALL
+),
+peers AS (
+  SELECT user_id, company_id, COUNT(*) OVER c - 1 AS others, SUM(treated) OVER c - treated AS treated_others
+  FROM accounts WINDOW c AS (PARTITION BY company_id)
+),
+xy AS (
+  SELECT u.experiment_group, p.company_id, treated_others / others AS x, CAST(u.logins AS DOUBLE) AS y
+  FROM per_unit u JOIN peers p ON p.user_id = u.user_id
+  WHERE others > 0 AND u.experiment_group IN ('control_group', 'test_group')
+),
+fit AS (
+  SELECT experiment_group, COUNT(*) AS users, COUNT(DISTINCT company_id) AS companies, AVG(x) AS mx, AVG(y) AS my,
+         REGR_SXX(y, x) AS s, REGR_SLOPE(y, x) AS slope, MIN(x) = MAX(x) OR COUNT(*) < 3 OR COUNT(DISTINCT company_id) < 2 AS undefined
+  FROM xy GROUP BY experiment_group
+),
+scores AS (
+  SELECT xy.experiment_group, company_id, SUM((x - mx) * (y - my - slope * (x - mx))) AS score
+  FROM xy JOIN fit USING (experiment_group) GROUP BY ALL
+),
+errors AS (
+  SELECT experiment_group, SQRT(SUM(score * score)) / ANY_VALUE(s) AS std_error FROM scores JOIN fit USING (experiment_group) GROUP BY experiment_group
+)
+SELECT experiment_group, users, companies, CASE WHEN NOT undefined THEN slope END AS slope, CASE WHEN NOT undefined THEN std_error END AS std_error,
+       CASE WHEN NOT undefined THEN slope / NULLIF(std_error, 0) END AS z
+FROM fit JOIN errors USING (experiment_group)"""

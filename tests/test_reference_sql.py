@@ -65,6 +65,8 @@ CASES = [
     ("guardrail_scorecard", sql.GUARDRAIL_SCORECARD_SQL),
     ("existing_accounts_scorecard", sql.EXISTING_ACCOUNTS_SCORECARD_SQL),
     ("weekly_active_units_by_arm", sql.WEEKLY_ACTIVE_UNITS_BY_ARM_SQL),
+    ("late_data_restatement", sql.LATE_DATA_RESTATEMENT_SQL),
+    ("action_transitions_by_arm", sql.ACTION_TRANSITIONS_BY_ARM_SQL),
 ]
 
 MODULES = (analyses, monitoring, jobs, streams, incremental)
