@@ -52,30 +52,39 @@ class TextEncoder:
 
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)`` for byte-level
     tokenizers. A text is cut where such a tokenizer always cuts, and each distinct piece is
-    encoded once and remembered, up to ``memory`` pieces. Texts with an added token, such as
+    encoded once and remembered. Once there are ``memory`` pieces, the half of them that came
+    most often stays. Texts with an added token, such as
     ``<|endoftext|>``, are encoded whole: the tokenizer cuts them at these tokens first.
     """
 
-    def __init__(self, path: str, end_id: int = 0, memory: int = 400_000):
+    def __init__(self, path: str, end_id: int = 0, memory: int = 800_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._end_id, self._memory, self._spelling = end_id, memory, _byte_characters()
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values() if t.content]
         self._added = re.compile("|".join(added) or "(?!)")
-        self._forget()
-
-    def _forget(self) -> None:
         self._place = {"": 0}  # the empty piece stands for the end of a text
         self._ids = np.array([self._end_id], np.uint32)
         self._starts = np.array([0, 1], np.int64)
+        self._uses = np.zeros(1, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the end of a text and of the others the half that came most often."""
+        kept = np.sort(np.append(np.argsort(-self._uses[1:], kind="stable")[:self._memory // 2] + 1, 0))
+        sizes = np.diff(self._starts)[kept]
+        stops = np.cumsum(sizes)
+        self._ids = self._ids[np.repeat(self._starts[kept] - stops + sizes, sizes) + np.arange(stops[-1])]
+        self._starts, self._uses = np.append(0, stops), self._uses[kept] // 2
+        pieces = list(self._place)
+        self._place = {pieces[i]: n for n, i in enumerate(kept.tolist())}
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self._place) + len(pieces) > self._memory:
             self._forget()
         word_ids = self._tokenizer.model.tokenize
-        plain = [p for p in pieces if _WORD.fullmatch(p)]  # one word needs no further cutting
-        rest = [p for p in pieces if not _WORD.fullmatch(p)]
+        plain = list(filter(_WORD.fullmatch, pieces))  # one word needs no further cutting
+        rest = list(pieces.difference(plain))
         found = [[t.id for t in word_ids(p.translate(self._spelling))] for p in plain]
         found += [e.ids for e in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         for piece in (*plain, *rest):
@@ -84,6 +93,7 @@ class TextEncoder:
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
         self._ids = np.concatenate([self._ids, flat])
+        self._uses = np.append(self._uses, np.zeros(len(found), np.int64))
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (and the last ones end)."""
@@ -99,9 +109,10 @@ class TextEncoder:
         if new := set(pieces).difference(self._place):
             kept = len(self._place)
             self._learn(new)
-            if len(self._place) < kept + len(new):  # the memory was emptied
+            if len(self._place) < kept + len(new):  # some were forgotten to make room
                 self._learn(set(pieces).difference(self._place))
         place = np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
+        self._uses += np.bincount(place, minlength=len(self._uses))
         starts = self._starts[place]
         sizes = self._starts[place + 1] - starts
         stops = np.cumsum(sizes)
