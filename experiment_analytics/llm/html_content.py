@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 # Comments, declarations, tags, and text up to the next of them. A "<" that starts none is text.
 _PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
+_STYLE = re.compile(r"(?:^|\s)style\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 # Elements whose content is never shown as text.
 UNSEEN = frozenset("script style noscript template head title svg math iframe object canvas select option textarea button datalist".split())
@@ -83,6 +86,22 @@ def _is_boilerplate(tag: str, attributes: str) -> bool:
     return any(_names_boilerplate(name) for found in _NAMES.finditer(attributes) for name in (found[1] or found[2] or found[3] or "").split())
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute or class ``hidden``, or a style that does not show it.
+    The words may also stand in other values, such as a title, where they mean nothing."""
+    lower = attributes.lower()
+    if "hidden" in lower and (_HIDDEN.search(_QUOTED.sub('""', attributes)) or any(
+            "hidden" in (found[1] or found[2] or found[3] or "").lower().split() for found in _NAMES.finditer(attributes))):
+        return True
+    return "style" in lower and any(_NOT_SHOWN.search(found[1]) for found in _STYLE.finditer(attributes))
+
+
+def _frames_page(page: str, start: int) -> bool:
+    """Whether the form that starts here spans most of the page: some sites wrap all of it in one."""
+    end = re.compile(r"</form\b", re.I).search(page, start)
+    return 2 * ((end.start() if end else len(page)) - start) > len(page)
+
+
 @functools.lru_cache(10_000)
 def _names_boilerplate(name: str) -> bool:
     words = [word.lower() for word in _NAME_WORDS.findall(name) if len(word) > 1]
@@ -128,6 +147,8 @@ def page_blocks(page: str) -> list[Block]:
                     pieces.append(part[0])
                     linked += len(part[0]) if links else 0
             continue
+        if tag == "form" and not part[1] and _frames_page(page, at):
+            continue
         same = next((e for e in reversed(stack) if e.tag == tag), None)
         passing = (same is None or same.inner > 0) if part[1] else not _is_boilerplate(tag, part[3])
         if tag == "br":
@@ -152,7 +173,7 @@ def page_blocks(page: str) -> list[Block]:
             outer = stack[-1]
             content = outer.content or tag in CONTENT_TAGS
             stack.append(_Element(tag, count, outer.boilerplate or _is_boilerplate(tag, part[3]), content,
-                                  outer.unseen or tag in UNSEEN or bool(_HIDDEN.search(part[3]))))
+                                  outer.unseen or tag in UNSEEN or _is_hidden(part[3])))
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b", re.I).search(page, at)
                 at = end.start() if end else len(page)
@@ -164,7 +185,9 @@ def minimum_cut(content: np.ndarray, boilerplate: np.ndarray, edges: dict[tuple[
     """Which nodes are content in the cheapest labelling: ``content[i]`` is the cost of calling i
     content, ``boilerplate[i]`` of the other, and each of ``edges`` costs if its ends differ.
 
-    Augments along shortest paths from nodes with flow to give to nodes that can still take it.
+    Augments along shortest paths between nodes with flow to give and nodes that can still take
+    it, starting from those of which there are fewer. Where a search finds no partner, all edges
+    around it are full. No later path can lead through there, so it is never searched again.
     """
     spare = (boilerplate - content).tolist()  # over 0: flow from the source that is not used yet
     near: list[dict[int, float]] = [{} for _ in spare]
@@ -172,29 +195,46 @@ def minimum_cut(content: np.ndarray, boilerplate: np.ndarray, edges: dict[tuple[
         near[a][b] = near[a].get(b, 0.0) + cost
         near[b][a] = near[b].get(a, 0.0) + cost
     tiny = 1e-9
-    while True:
-        came = {i: i for i, s in enumerate(spare) if s > tiny}
-        line, end = deque(came), None
-        while line and end is None:
-            one = line.popleft()
-            for other, room in near[one].items():
-                if room > tiny and other not in came:
-                    came[other] = one
-                    if spare[other] < -tiny:
-                        end = other
-                        break
-                    line.append(other)
-        if end is None:
-            return np.array([i in came for i in range(len(spare))], bool)
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], -spare[end], *(near[b][a] for a, b in zip(path, path[1:], strict=False)))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for a, b in zip(path, path[1:], strict=False):
-            near[b][a] -= flow
-            near[a][b] += flow
+    giving, taking = ([i for i, s in enumerate(spare) if s * sign > tiny] for sign in (1, -1))
+    forward = len(giving) <= len(taking)
+    sign = 1 if forward else -1
+    closed = [False] * len(spare)
+    for start in giving if forward else taking:
+        while spare[start] * sign > tiny and not closed[start]:
+            came, line, end = {start: start}, deque([start]), None
+            while line and end is None:
+                one = line.popleft()
+                for other in near[one]:
+                    if other not in came and not closed[other] and (near[one][other] if forward else near[other][one]) > tiny:
+                        came[other] = one
+                        if spare[other] * sign < -tiny:
+                            end = other
+                            break
+                        line.append(other)
+            if end is None:
+                for one in came:
+                    closed[one] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            steps = [(b, a) if forward else (a, b) for a, b in zip(path, path[1:], strict=False)]
+            flow = min(abs(spare[start]), abs(spare[end]), *(near[a][b] for a, b in steps))
+            spare[start] -= sign * flow
+            spare[end] += sign * flow
+            for a, b in steps:
+                near[a][b] -= flow
+                near[b][a] += flow
+
+    reached = {i for i, s in enumerate(spare) if s > tiny}
+    line = deque(reached)
+    while line:
+        one = line.popleft()
+        for other, room in near[one].items():
+            if room > tiny and other not in reached:
+                reached.add(other)
+                line.append(other)
+    return np.array([i in reached for i in range(len(spare))], bool)
 
 
 def main_text(page: str, weights: np.ndarray = PRIOR) -> str:
