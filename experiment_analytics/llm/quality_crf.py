@@ -21,7 +21,6 @@ from experiment_analytics.llm.tokens import in_portions
 
 LINE_FEATURES = ("symbols per word", "capitals", "digits", "exclamations per word", "repeats of the word before",
                  "different words", "log of words", "mean word length", "ends a sentence")
-FITTED_CHARACTERS = 20_000
 
 
 def _byte_class(characters: bytes) -> np.ndarray:
@@ -143,21 +142,23 @@ class LineQualityModel:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", fitted_docs: int = 3000) -> LineQualityModel:
-    """The model from at most ``fitted_docs`` labelled documents of up to 20,000 characters:
+                  label_col: str = "quality", fitted_docs: int = 3000, fitted_characters: int = 20_000) -> LineQualityModel:
+    """The model from at most ``fitted_docs`` labelled documents of up to ``fitted_characters``:
     those whose ids have the smallest hashes. Null labels and texts are left out. Of rows that
-    repeat an id and its label, the smallest text counts."""
+    repeat an id and its label, the smallest text counts. Without labelled documents the model
+    scores every text 0.5."""
     text = F.col(text_col)
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("good"))
     drawn = known.orderBy(F.xxhash64("_id"), "_id").limit(fitted_docs)
-    rows = (docs.where(text.isNotNull() & (F.char_length(text) <= FITTED_CHARACTERS)).select(F.col(id_col).alias("id"), text.alias("text"))
+    rows = (docs.where(text.isNotNull() & (F.char_length(text) <= fitted_characters)).select(F.col(id_col).alias("id"), text.alias("text"))
             .join(F.broadcast(drawn), F.col("id") == F.col("_id")).groupBy("id", "good").agg(F.min("text").alias("text")).collect())
     rows.sort()
     return LineQualityModel.fit([row.text for row in rows], [row.good for row in rows])
 
 
 def score_documents(docs: DataFrame, model: LineQualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``score`` of every document; a null text counts as empty."""
+    """The id and ``score`` of every document, repeated rows included; a null text counts as empty,
+    and an empty table gives no rows."""
     def scores(column: pd.Series) -> pd.Series:
         texts = column.tolist()
         return pd.Series(np.concatenate([np.empty(0), *[model.score(texts[some]) for some in in_portions(texts)]]))

@@ -191,12 +191,18 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
 
 def judge_documents(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id, the statistics of :data:`COUNTS`, ``base_failed``, ``rule`` (the number of the rule
-    that turned the document away, else null) and ``kept``."""
+    """The id, the statistics of the base check, ``base_failed``, ``kept``, the other statistics of
+    :data:`COUNTS` and ``rule``, the number of the rule that turned the document away, else null.
+
+    A null text has no words, so it fails the base check. Repeated rows are judged alike, and an
+    empty table gives no rows.
+    """
     judged = with_statistics(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    return (judged.select(F.col("id").alias(id_col), *[F.col("_q_" + name).alias(name) for name in COUNTS],
-                          base_failed().alias("base_failed"), deciding_rule(rules).alias("rule"))
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+    counts = {name: F.col("_q_" + name).alias(name) for name in COUNTS}
+    base = [counts.pop(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    found = judged.select(F.col("id").alias(id_col), *base, base_failed().alias("base_failed"), deciding_rule(rules).alias("rule"), *counts.values())
+    kept = (~F.col("base_failed") & F.col("rule").isNull()).alias("kept")
+    return found.select(id_col, *found.columns[1:6], "base_failed", kept, *counts, "rule")
 
 
 def keep_good_documents(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:

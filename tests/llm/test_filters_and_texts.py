@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -81,6 +82,23 @@ def test_names_of_a_whole_page_do_not_hide_its_text():
         assert html_content.main_text(page).split("\n") == ["A title", "One paragraph, long enough to read.", "And a second one, as long as that."]
 
 
+@pytest.mark.parametrize("start", [
+    '<article title="The hidden cost of tea">', '<article data-style="display: none" data-x=\'hidden\'>', '<form action="/"><input type="hidden" name="state"><article>'])
+def test_values_and_frames_do_not_hide_an_article(start):
+    # A made-up article.
+    text = "<h1>A title</h1><p>One paragraph, long enough to read.</p><p>And a second one, as long as that.</p>"
+    page = f'<body>{start}{text}<p hidden>Not shown, whatever it says.</p><p class="note hidden">Nor this, to be sure.</p><p style="display:none">Nor that, of course.</p>'
+    assert html_content.main_text(page).split("\n") == ["A title", "One paragraph, long enough to read.", "And a second one, as long as that."]
+
+
+def test_time_grows_with_the_number_of_blocks():
+    cells = "".join(f"<tr><td>{i}</td><td>Cell {i} has some text, to read.</td></tr>" for i in range(20_000))
+    start = time.process_time()
+    assert "Cell 7 has some text" in html_content.main_text(f"<article><h1>Rows</h1><table>{cells}</table></article>")
+    assert html_content.main_text(f"<div><table>{cells}</table></div>") is not None
+    assert time.process_time() - start < 60
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(3)
     for _ in range(40):
@@ -150,3 +168,7 @@ def test_quality_scores_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "", ""), (2, "", "", ""), (3, "\n \n", "", ""), (4, "x" * 200_000, "", "")], DOCS)
     assert all(0 <= r.score <= 1 for r in quality_crf.score_documents(docs, model).collect())
     assert quality_crf.LineQualityModel.fit([], []).score([""]).tolist() == [0.5]
+    labels = spark.createDataFrame([(1, 0), (4, 1)], "doc_id long, quality int")
+    for few in (quality_crf.fit_on_labels(docs.limit(0), labels), quality_crf.fit_on_labels(docs, labels.limit(0))):
+        assert quality_crf.score_documents(docs, few).where("score = 0.5").count() == 4
+    assert quality_crf.score_documents(docs.limit(0), model).count() == 0
