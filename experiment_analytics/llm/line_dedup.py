@@ -3,21 +3,24 @@
 Two lines are nearly equal if one edit (a character added, removed or changed) turns one into the
 other, or if few words do: one, or one in twenty in longer lines.
 
-For the first kind, cut the shorter one in two segments: the edit falls in one of them, so the other is found
-unchanged at the start or end of both lines. Lines therefore look each other up by length and
-hashed segment. Those that meet are cut finer, which leaves few false meetings, and are then
-compared by an edit automaton that handles all alignments at once in the bits of a few numbers.
-A group that is still large is cut finer again, so no group is compared pair by pair unless it
-is small.
-
-For the second kind, lines look each other up by runs of four words. An edited word breaks at most
-four runs, so if the runs of each line are put in one order that holds for all lines, the first
-few of both have one in common. Runs that many lines have come last in that order.
+Both are found by segments: cut a line in one segment more than edits are allowed, and at least
+one is untouched. Lines look each other up by these segments, which takes one shuffle of hashes;
+only lines that share one with another line are read again and compared.
+
+For characters there are two segments, at the start and the end. Lines that meet are cut finer,
+which leaves few false meetings, and are then compared by an edit automaton that handles all
+alignments at once in the bits of a few numbers. A group that is still large is cut finer again,
+so no group is compared pair by pair unless it is small.
+
+For words the segments lie in a row from both ends of a line. Edits before a segment may have
+moved it, by as many words as there are segments before it, and the other line is probed at all of
+these places. Many lines may share a segment, as those of a template do. Such a group is split by
+the words that are rarest within it: of one more than edits are allowed, one is untouched too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.llm.components import connected_components
@@ -25,15 +28,16 @@ from experiment_analytics.llm.text import WORD, stored, text_or_empty
 
 EDITS = 1
 GROUP_LIMIT = 64
-RUN = 4
 WORDS_PER_EDIT = 20
-# With fewer words, one edited word could break all runs of a line.
-LEAST_WORDS = 2 * RUN
-# Common runs are counted in one of so many different lines, and at most so many are told apart.
-SAMPLE = 32
-COMMON_RUNS = 2000
+LEAST_WORDS = 8
+# Words of a segment, in lines of fewer words than WORDS_PER_EDIT and in others.
+SEGMENTS = (4, 10)
+# Lines of more words may differ in two, which also covers a character that joins or parts two words.
+MOST_WORDS_BY_CHARACTER = 2 * WORDS_PER_EDIT
 # Lines that make up more than one in so many are fewer than that, so a list of them is short.
 COMMON_SHARE = 1000
+# So many lines to read again are sent to every task; more are shuffled.
+BROADCAST_LINES = 2_000_000
 
 
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -74,27 +78,28 @@ def _word_edits(count: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(count / WORDS_PER_EDIT).cast("int"))
 
 
-def _runs(line: Column, common: list[int]) -> Column:
-    """Numbers for all runs of words of a line, higher for common ones; none if it is too short."""
-    def number(run: Column) -> Column:
-        short = F.shiftrightunsigned(F.xxhash64(run), 2)
-        return F.get(F.transform(F.array(short), lambda n: F.when(n.isin(common), n + (1 << 62)).otherwise(n)), 0) if common else short
-
+def _segment_keys(line: Column) -> Column:
+    """Keys of a line's segments of words, with ``own`` for those at their own place; none if it is short."""
     def of(words: Column) -> Column:
-        starts = F.when(F.size(words) >= LEAST_WORDS, F.sequence(F.lit(1), F.size(words) - RUN + 1)).otherwise(F.array().cast("array<int>"))
-        return F.array_distinct(F.transform(starts, lambda i: number(F.slice(words, i, RUN))))
-    return F.get(F.transform(F.array(_words(line)), of), 0)  # the words are found once, not for each run
-
+        count = F.size(words)
+        edits = _word_edits(count)
 
-def _common_runs(lines: DataFrame) -> list[int]:
-    """The runs that most lines of a sample have. Whatever they are, no link is lost."""
-    some = lines.select("line").where(F.pmod(F.xxhash64("line"), F.lit(SAMPLE)) == 0).distinct()
-    counts = some.select(F.explode(_runs(F.col("line"), [])).alias("run")).groupBy("run").count().where("count > 2")
-    return [row.run for row in counts.orderBy(F.desc("count"), "run").limit(COMMON_RUNS).collect()]
+        def side(sign: int, segments: Column, size: int) -> Column:
+            def at(i: Column, moved: Column) -> Column:
+                start = i * size + moved if sign > 0 else count - size - i * size - moved
+                inside = (start >= 0) & (start + size <= count)
+                return F.when(inside, F.struct(F.xxhash64(F.lit(sign * size), i, F.slice(words, F.greatest(start, F.lit(0)) + 1, size)).alias("key"),
+                                               (moved == 0).alias("own")))
+            return F.flatten(F.transform(F.sequence(F.lit(0), segments - 1), lambda i: F.transform(F.sequence(-i, i), lambda moved: at(i, moved))))
 
+        def sized(size: int, wanted: Column) -> Column:
+            found = F.concat(side(1, F.floor((edits + 2) / 2).cast("int"), size), side(-1, F.floor((edits + 1) / 2).cast("int"), size))
+            return F.when(wanted, F.array_compact(found)).otherwise(F.array().cast("array<struct<key:bigint,own:boolean>>"))
 
-def _runs_needed(line: Column) -> Column:
-    return _word_edits(F.regexp_count(line, F.lit(WORD))) * RUN + 1
+        short, long = SEGMENTS  # a line at the border may meet lines of both kinds
+        return F.concat(sized(short, count.between(LEAST_WORDS, WORDS_PER_EDIT)), sized(long, count >= WORDS_PER_EDIT))
+    hashed = F.transform(_words(line), lambda word: F.xxhash64(word))
+    return F.get(F.transform(F.array(hashed), of), 0)  # the words are found once, not for each segment
 
 
 def within_word_edits(a: Column, b: Column) -> Column:
@@ -150,35 +155,51 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shorter; other lines must be equal. Lines are ordered by place, null ids first.
     Lines without a word belong to no class. Equal lines are recognised by 128 bits of hash.
     """
-    length = F.char_length("line")
-    keys = [F.when(length - less >= near_length, _around(F.col("line"), length - less, F.lit(block), 1)[0])
-            for less in range(EDITS + 1) for block in (0, 1)]
-    texts = _lines(docs, id_col, text_col)
-    common_runs = _common_runs(texts)
-    seen = stored(texts.select(
-        "place", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"), length.alias("length"),
-        F.array(*keys).alias("keys"), F.slice(F.sort_array(_runs(F.col("line"), common_runs)), 1, _runs_needed(F.col("line"))).alias("runs")), "line-hashes")
-    distinct = seen.groupBy("hash", "hash2").agg(F.min(F.struct("place", "length", "keys", "runs")).alias("first"),
-                                                   F.count("*").alias("copies")).select("hash", "hash2", "copies", "first.*")
-
-    # Distinct lines that share a segment with another: only their texts are fetched.
-    keyed = distinct.select("place", "length", F.posexplode("keys").alias("n", "key")).where("key is not null")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
-    meeting = keyed.join(shared, "key").select(
-        "place", F.expr("length - n div 2").cast("int").alias("shorter"), (F.col("n") % 2).alias("block"))
-    cut = stored(meeting.join(_lines(docs, id_col, text_col), "place"), "line-texts")
-
-    runs = distinct.select("place", F.explode("runs").alias("run"))
-    parts = connected_components(_near_links(cut).unionByName(_word_links(runs, texts)))
-    firsts = (distinct.join(parts, F.col("place") == F.col("node"), "left")
-              .select("hash", "hash2", "copies", F.coalesce("component", "place").alias("first")))
+    texts = _lines(docs, id_col, text_col).withColumns({"hash": F.xxhash64("line"), "hash2": F.xxhash64(F.lit(1), "line")})
+    same = ["hash", "hash2"]
+    seen = stored(texts.select("place", *same), "line-hashes")
+    distinct = seen.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    common = stored(distinct.where(F.col("copies") * COMMON_SHARE > seen.count()), "common-lines")
+
+    # Copies of a very common line would all gather at its keys, so only its first one is looked at.
+    once = texts.join(F.broadcast(common.select(*same, F.col("first").alias("kept"))), same, "left").where("kept is null or kept = place")
+    meeting = stored(_meeting(once, near_length), "line-keys")
+    needed = meeting.select("hash").distinct()
+    if meeting.count() <= BROADCAST_LINES:
+        needed = F.broadcast(needed)
+    lines = stored(once.join(needed, "hash").groupBy(*same).agg(F.min(F.struct("place", "line")).alias("one"), F.count("*").alias("copies"))
+                   .select("hash", "one.*", "copies"), "line-texts")
+    cut = meeting.where("own is null").join(lines, "hash").select("place", "line", "shorter", "block")
+    words = meeting.where("own is not null").select("key", "hash", "own")
+    parts = connected_components(_near_links(cut).unionByName(_word_links(words, lines)))
+
+    moved = parts.where("node != component").select(F.col("node").alias("first"), "component")
+    firsts = (distinct.join(moved, "first", "left").where("copies > 1 or component is not null")
+              .select(*same, "copies", F.coalesce("component", "first").alias("first")))
     # The copies of a very common line stay where they are and do not gather in one task.
-    lines, same = seen.select("place", "hash", "hash2"), ["hash", "hash2"]
-    common = F.broadcast(firsts.where(F.col("copies") * COMMON_SHARE > seen.count()))
-    named = lines.join(common, same).unionByName(lines.join(common, same, "left_anti").join(firsts, same))
+    often = F.broadcast(firsts.join(F.broadcast(common.select(*same)), same))
+    named = seen.join(often, same).unionByName(seen.join(often, same, "left_anti").join(firsts, same))
     return named.where("place != first").select("place", "first")
 
 
+def _meeting(texts: DataFrame, near_length: int) -> DataFrame:
+    """The keys that different lines share, with the hashes of these lines. Keys of characters tell
+    ``shorter`` and ``block``, see :func:`_around`, and keys of words ``own``."""
+    line, length = F.col("line"), F.char_length("line")
+    few_words = F.regexp_count(line, F.lit(WORD)) <= MOST_WORDS_BY_CHARACTER
+    nothing = F.lit(None)
+    characters = F.array(*[
+        F.struct(F.when(few_words & (length - less >= near_length), _around(line, length - less, F.lit(block), 1)[0]).alias("key"),
+                 nothing.cast("boolean").alias("own"), (length - less).alias("shorter"), F.lit(block).alias("block"))
+        for less in range(EDITS + 1) for block in (0, 1)])
+    segments = F.transform(_segment_keys(line), lambda s: F.struct(s.key.alias("key"), s.own.alias("own"), nothing.cast("int").alias("shorter"),
+                                                                   nothing.cast("int").alias("block")))
+    keys = texts.select("hash", F.inline(F.concat(characters, segments))).where("key is not null")
+    of_key = Window.partitionBy("key")
+    shared = keys.select("*", (F.min("hash").over(of_key) != F.max("hash").over(of_key)).alias("shared"), F.max("own").over(of_key).alias("any_own"))
+    return shared.where("shared and (own is null or any_own)").drop("shared", "any_own").distinct()
+
+
 def _near_links(cut: DataFrame) -> DataFrame:
     """Pairs of places ``a``, ``b`` of lines one edit apart; ``cut`` has lines by block."""
     level, links = 1, None
@@ -200,20 +221,40 @@ def _near_links(cut: DataFrame) -> DataFrame:
             return links
 
 
-def _word_links(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that join all lines which few word edits part; ``runs`` has the first runs of each."""
-    sizes = runs.groupBy("run").agg(F.count("*").alias("lines")).where("lines > 1")
-    met = stored(runs.join(sizes, "run").select("run", "place").join(texts, "place").select("run", "place", _words(F.col("line")).alias("words")),
-                 "line-words")
-    # Lines near the first one of their run are joined by it; only the others meet all the rest.
-    first = met.groupBy("run").agg(F.min(F.struct("place", "words")).alias("least")).select(
-        "run", F.col("least.place").alias("first"), F.col("least.words").alias("first_words"))
-    tried = stored(met.join(first, "run").where("place != first").select(
-        "run", "place", "words", "first", within_word_edits(F.col("words"), F.col("first_words")).alias("near")), "line-words")
-    left = tried.where("not near").select("run", F.col("place").alias("a"), F.col("words").alias("own"))
-    others = tried.select("run", F.col("place").alias("b"), "words", "near")
-    pairs = left.join(others, "run").where((F.col("near") | (F.col("a") < F.col("b"))) & within_word_edits(F.col("own"), F.col("words")))
-    return tried.where("near").select(F.col("place").alias("a"), F.col("first").alias("b")).unionByName(pairs.select("a", "b")).distinct()
+def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links that join all lines which few word edits part; ``met`` has the hashes of lines by key."""
+    size = F.count("*").over(Window.partitionBy("key"))
+    met = stored(met.groupBy("key", "hash").agg(F.max("own").alias("own")).withColumn("lines", size), "line-groups")
+    few = met.where(F.col("lines") <= GROUP_LIMIT)
+    pairs = few.where("own").select("key", F.col("hash").alias("a")).join(few.select("key", F.col("hash").alias("b")), "key").where("a != b")
+    near = _near_words(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), lines)
+
+    # Large groups: lines meet again by the rarest words that each has, as counted within the group.
+    held = met.where(F.col("lines") > GROUP_LIMIT).select("key", "hash").join(lines.select("hash", "copies", _words(F.col("line")).alias("words")), "hash")
+    number = F.row_number().over(Window.partitionBy("key", "hash", "word").orderBy("at"))
+    single = held.select("key", "hash", "copies", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).withColumn("number", number)
+    found = single.groupBy("key", "word", "number").agg(F.count("*").alias("often"))
+    rarest = Window.partitionBy("key", "hash").orderBy("often", "word", "number")
+    split = (single.join(found, ["key", "word", "number"]).withColumn("rank", F.row_number().over(rarest))
+             .where((F.col("rank") <= _word_edits(F.col("size")) + 1) & (F.col("often") > 1)))
+    split = stored(split.select(F.xxhash64("key", "word", "number").alias("key"), "hash", "copies"), "line-groups")
+    # Lines near the most common one of a group are joined by it; only the others meet all the rest.
+    centre = split.groupBy("key").agg(F.max(F.struct("copies", "hash")).alias("most")).select("key", F.col("most.hash").alias("centre"))
+    tried = split.join(centre, "key").where("hash != centre")
+    central = stored(_near_words(tried.select(F.col("hash").alias("a"), F.col("centre").alias("b")).distinct(), lines, ["a", "b"]), "line-links")
+    left = tried.join(central, (F.col("hash") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", F.col("hash").alias("one"))
+    rest = left.join(tried.select("key", F.col("hash").alias("other")), "key").where("one != other")
+    others = _near_words(rest.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct(), lines)
+    return near.unionByName(central.select("place_a", "place_b").toDF("a", "b")).unionByName(others).distinct()
+
+
+def _near_words(pairs: DataFrame, lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Of pairs of hashes ``a``, ``b`` those of lines that few word edits part, as places ``a``, ``b``
+    (or, to ``keep`` the hashes, as ``place_a``, ``place_b``)."""
+    for end in ("a", "b"):
+        pairs = pairs.join(lines.select(F.col("hash").alias(end), F.col("place").alias(f"place_{end}"), F.col("line").alias(f"line_{end}")), end)
+    near = pairs.where(within_word_edits(_words(F.col("line_a")), _words(F.col("line_b"))))
+    return near.select(*keep, "place_a", "place_b") if keep else near.select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))
 
 
 def _compare(met: DataFrame) -> DataFrame:

@@ -119,9 +119,9 @@ def test_line_classes_match_all_pairs(spark, monkeypatch, limit):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("sample", [1, 32])
-def test_lines_with_few_other_words_match_all_pairs(spark, monkeypatch, sample):
-    monkeypatch.setattr(line_dedup, "SAMPLE", sample)  # of so few lines, only a full sample has common runs
+@pytest.mark.parametrize("limit", [1, 64])
+def test_lines_with_few_other_words_match_all_pairs(spark, monkeypatch, limit):
+    monkeypatch.setattr(line_dedup, "GROUP_LIMIT", limit)  # a small one makes groups split by their rarest words
     rng = random.Random(3)
     lines = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (8, 9, 19, 39, 40, 65, 120)]
     passage = [f"p{i}" for i in range(12)]
@@ -147,6 +147,13 @@ def test_lines_with_few_other_words_match_all_pairs(spark, monkeypatch, sample):
     assert {r.doc_id for r in got if r.dropped_lines} == {i for i, one in first.items() if one != i}
 
 
+def test_lines_of_one_template_are_not_compared_pair_by_pair(spark):
+    # Notices made up for the test: each has three words of its own, so none is near another.
+    start, rest = "this notice tells you that the parcel with number", "was handed over to our partner in the town of"
+    docs = documents(spark, [f"{start} a{i} {rest} b{i} and will be with you by c{i} at the latest" for i in range(20_000)] + [f"{start} a5 {rest} b5 and will be with you by d at the latest"])
+    assert [r.place.id for r in line_dedup.repeated_lines(docs).collect()] == [20_000]
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}, (5, 2, 1), 1.5, 2) == pytest.approx({"a": 200, "b": 500 / 3, None: 250 / 3})
     assert mixing.source_targets({"a": 0, "b": 10}, (5, 2), 1.5, 2) == pytest.approx({"a": 0, "b": 15})
