@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from experiment_analytics.llm.components import connected_components
 from experiment_analytics.llm.text import WORD, stored, text_or_empty
 
+# White space other than the blank.
+ODD_BLANKS = "\t\n\x0b\x0c\r"
 EDITS = 1
 GROUP_LIMIT = 64
 WORDS_PER_EDIT = 20
@@ -70,7 +72,9 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"({WORD})"), F.lit(1))
+    odd = [F.contains(line, F.lit(blank)) for blank in ODD_BLANKS]
+    plain = F.when(odd[0] | odd[1] | odd[2] | odd[3] | odd[4], F.translate(line, ODD_BLANKS, " " * len(ODD_BLANKS))).otherwise(line)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _word_edits(count: Column) -> Column:
@@ -78,8 +82,8 @@ def _word_edits(count: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(count / WORDS_PER_EDIT).cast("int"))
 
 
-def _segment_keys(line: Column) -> Column:
-    """Keys of a line's segments of words, with ``own`` for those at their own place; none if it is short."""
+def _segment_keys(words: Column) -> Column:
+    """Keys of the segments of a line's words, with ``own`` for those at their own place; none if it is short."""
     def of(words: Column) -> Column:
         count = F.size(words)
         edits = _word_edits(count)
@@ -98,24 +102,34 @@ def _segment_keys(line: Column) -> Column:
 
         short, long = SEGMENTS  # a line at the border may meet lines of both kinds
         return F.concat(sized(short, count.between(LEAST_WORDS, WORDS_PER_EDIT)), sized(long, count >= WORDS_PER_EDIT))
-    hashed = F.transform(_words(line), lambda word: F.xxhash64(word))
-    return F.get(F.transform(F.array(hashed), of), 0)  # the words are found once, not for each segment
+    hashed = F.transform(words, lambda word: F.xxhash64(word))
+    return F.get(F.transform(F.array(hashed), of), 0)  # the words are hashed once, not for each segment
 
 
 def within_word_edits(a: Column, b: Column) -> Column:
     """Whether few enough word edits turn one array of words into the other.
 
     Each different word becomes one character, so that the edit distance of strings counts words.
+    The characters come from hashes. Where two different words get the same one, which is rare, they
+    are numbered instead.
     """
     edits = _word_edits(F.least(F.size(a), F.size(b)))
-    known = F.array_distinct(F.concat(a, b))
 
-    def spelled(words: Column) -> Column:
-        codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    def hashed(words: Column) -> Column:
+        return F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(F.lit(0xFFFFF)))
+
+    def numbered(words: Column) -> Column:
+        known = F.array_distinct(F.concat(a, b))
+        return F.transform(words, lambda word: F.array_position(known, word))
+
+    def near(codes) -> Column:
+        def spelled(words: Column) -> Column:
+            return F.decode(F.unhex(F.array_join(F.transform(codes(words), lambda code: F.lpad(F.hex(code + 0x10000), 8, "0")), "")), "UTF-32")
+        return F.call_function("levenshtein", spelled(a), spelled(b), edits) >= 0
 
     maybe = (F.abs(F.size(a) - F.size(b)) <= edits) & (F.size(F.array_except(a, b)) <= edits)
-    return F.when(maybe, F.call_function("levenshtein", spelled(a), spelled(b), edits) >= 0).otherwise(False)
+    apart = F.size(F.array_distinct(F.concat(a, b))) == F.size(F.array_distinct(F.concat(hashed(a), hashed(b))))
+    return F.when(~maybe, False).when(~near(hashed), False).when(apart, True).otherwise(near(numbered))
 
 
 def _around(line: Column, shorter: Column, block: Column, level: int) -> tuple[Column, Column]:
@@ -185,14 +199,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _meeting(texts: DataFrame, near_length: int) -> DataFrame:
     """The keys that different lines share, with the hashes of these lines. Keys of characters tell
     ``shorter`` and ``block``, see :func:`_around`, and keys of words ``own``."""
-    line, length = F.col("line"), F.char_length("line")
-    few_words = F.regexp_count(line, F.lit(WORD)) <= MOST_WORDS_BY_CHARACTER
+    texts = texts.select("hash", "line", F.char_length("line").alias("length"), _words(F.col("line")).alias("words"))
+    line, length = F.col("line"), F.col("length")
+    few_words = F.size("words") <= MOST_WORDS_BY_CHARACTER
     nothing = F.lit(None)
     characters = F.array(*[
         F.struct(F.when(few_words & (length - less >= near_length), _around(line, length - less, F.lit(block), 1)[0]).alias("key"),
                  nothing.cast("boolean").alias("own"), (length - less).alias("shorter"), F.lit(block).alias("block"))
         for less in range(EDITS + 1) for block in (0, 1)])
-    segments = F.transform(_segment_keys(line), lambda s: F.struct(s.key.alias("key"), s.own.alias("own"), nothing.cast("int").alias("shorter"),
+    segments = F.transform(_segment_keys(F.col("words")), lambda s: F.struct(s.key.alias("key"), s.own.alias("own"), nothing.cast("int").alias("shorter"),
                                                                    nothing.cast("int").alias("block")))
     keys = texts.select("hash", F.inline(F.concat(characters, segments))).where("key is not null")
     of_key = Window.partitionBy("key")
@@ -252,8 +267,8 @@ def _near_words(pairs: DataFrame, lines: DataFrame, keep: list[str] | None = Non
     """Of pairs of hashes ``a``, ``b`` those of lines that few word edits part, as places ``a``, ``b``
     (or, to ``keep`` the hashes, as ``place_a``, ``place_b``)."""
     for end in ("a", "b"):
-        pairs = pairs.join(lines.select(F.col("hash").alias(end), F.col("place").alias(f"place_{end}"), F.col("line").alias(f"line_{end}")), end)
-    near = pairs.where(within_word_edits(_words(F.col("line_a")), _words(F.col("line_b"))))
+        pairs = pairs.join(lines.select(F.col("hash").alias(end), F.col("place").alias(f"place_{end}"), _words(F.col("line")).alias(f"words_{end}")), end)
+    near = pairs.where(within_word_edits(F.col("words_a"), F.col("words_b")))
     return near.select(*keep, "place_a", "place_b") if keep else near.select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))
 
 
