@@ -14,8 +14,8 @@ so no group is compared pair by pair unless it is small.
 
 For words the segments lie in a row from both ends of a line. Edits before a segment may have
 moved it, by as many words as there are segments before it, and the other line is probed at all of
-these places. Many lines may share a segment, as those of a template do. Such a group is split by
-the words that are rarest within it: of one more than edits are allowed, one is untouched too.
+these places. Many lines may share a segment, as those of a template do. Such lines are split by the
+words that are rarest among them: of one more than edits are allowed, one is untouched too.
 """
 
 from __future__ import annotations
@@ -244,15 +244,16 @@ def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
     pairs = few.where("own").select("key", F.col("hash").alias("a")).join(few.select("key", F.col("hash").alias("b")), "key").where("a != b")
     near = _near_words(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), lines)
 
-    # Large groups: lines meet again by the rarest words that each has, as counted within the group.
-    held = met.where(F.col("lines") > GROUP_LIMIT).select("key", "hash").join(lines.select("hash", "copies", _words(F.col("line")).alias("words")), "hash")
-    number = F.row_number().over(Window.partitionBy("key", "hash", "word").orderBy("at"))
-    single = held.select("key", "hash", "copies", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).withColumn("number", number)
-    found = single.groupBy("key", "word", "number").agg(F.count("*").alias("often"))
-    rarest = Window.partitionBy("key", "hash").orderBy("often", "word", "number")
-    split = (single.join(found, ["key", "word", "number"]).withColumn("rank", F.row_number().over(rarest))
+    # Lines of large groups meet again by the rarest words that each has, as counted over all such lines.
+    held = (met.where(F.col("lines") > GROUP_LIMIT).select("hash").distinct()
+            .join(lines.select("hash", "copies", _words(F.col("line")).alias("words")), "hash"))
+    number = F.row_number().over(Window.partitionBy("hash", "word").orderBy("at"))
+    single = held.select("hash", "copies", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).withColumn("number", number)
+    found = single.groupBy("word", "number").agg(F.count("*").alias("often"))
+    rarest = Window.partitionBy("hash").orderBy("often", "word", "number")
+    split = (single.join(found, ["word", "number"]).withColumn("rank", F.row_number().over(rarest))
              .where((F.col("rank") <= _word_edits(F.col("size")) + 1) & (F.col("often") > 1)))
-    split = stored(split.select(F.xxhash64("key", "word", "number").alias("key"), "hash", "copies"), "line-groups")
+    split = stored(split.select(F.xxhash64("word", "number").alias("key"), "hash", "copies"), "line-groups")
     # Lines near the most common one of a group are joined by it; only the others meet all the rest.
     centre = split.groupBy("key").agg(F.max(F.struct("copies", "hash")).alias("most")).select("key", F.col("most.hash").alias("centre"))
     tried = split.join(centre, "key").where("hash != centre")
