@@ -13,8 +13,8 @@ Join plan (the only place where the large activity log meets the units):
   strings). Up to ``broadcast_max_bytes`` in Spark's row format it is broadcast:
   every activity partition joins locally and the per-unit aggregate is partially
   combined before the only shuffle, so a hot account never meets one task.
-- Above that bound the join shuffles on ``user_id``. Before that, rows of accounts that are in
-  no unit are dropped by a bitmap of hashed account ids (:func:`rows_of_units`). Accounts with more than
+- Above that bound the join shuffles on ``user_id``. Spark drops rows of accounts that are in no
+  unit before that, by its runtime filters, where the log is large enough. Accounts with more than
   ``rows_per_task`` activity rows in the window (found by an aggregate over the
   log; at most rows/``rows_per_task`` of them, so that list is safe to broadcast) are
   salted: their activity rows are spread over ``ceil(rows / rows_per_task)`` salt
@@ -36,8 +36,6 @@ from experiment_analytics.functions.numeric import day_of, ts
 BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 ROWS_PER_TASK = 4_000_000
 SALT_SEED = 17
-# 64-bit words of the bitmap of accounts: at most 48 MB in Spark's row format.
-BITMAP_WORDS = 1 << 21
 
 
 def window_rows(activity: DataFrame, end: str | None = None, event_type: str | None = None,
@@ -90,20 +88,6 @@ def hot_accounts(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFra
             .select("user_id", F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")))
 
 
-def rows_of_units(rows: DataFrame, units: DataFrame, words: int = BITMAP_WORDS) -> DataFrame:
-    """``rows`` without most of those whose ``user_id`` is in no unit; none of a unit is lost.
-
-    Each account of the units sets one bit of a bitmap that is broadcast. It has at most
-    ``words`` rows, however many units there are; with more units it only lets more rows pass.
-    """
-    bit = F.pmod(F.xxhash64("user_id"), F.lit(64 * words))
-    word, place = F.shiftright(bit, 6), bit.bitwiseAND(F.lit(63)).cast("int")
-    bitmap = (units.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("_bit"))
-              .groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
-    return (rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
-            .where(F.getbit("_bits", place) == 1).select(*rows.columns))
-
-
 def attribute(units: DataFrame, activity: DataFrame, *, end: str | None = None,
               event_type: str | None = None, start_col: str = "treatment_start",
               normalize: bool = False, columns: tuple[str, ...] = ("occurred_at", "event_name"),
@@ -131,9 +115,8 @@ def attribute(units: DataFrame, activity: DataFrame, *, end: str | None = None,
     u = units
     keys = [F.col("_a_user_id") == F.col("user_id")]
     if strategy == "shuffle":
-        of_units = rows_of_units(acts.withColumnRenamed("_a_user_id", "user_id"), units)
-        hot = hot_accounts(of_units, rows_per_task)
-        acts = (of_units.withColumnRenamed("user_id", "_a_user_id").join(F.broadcast(hot.withColumnRenamed("user_id", "_a_user_id")), "_a_user_id", "left")
+        hot = hot_accounts(acts.withColumnRenamed("_a_user_id", "user_id"), rows_per_task)
+        acts = (acts.join(F.broadcast(hot.withColumnRenamed("user_id", "_a_user_id")), "_a_user_id", "left")
                 .withColumn("_a_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                             .otherwise(F.floor(F.rand(SALT_SEED) * F.col("_salts")).cast("int")))
                 .drop("_salts"))

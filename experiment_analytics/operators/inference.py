@@ -29,8 +29,12 @@ def _is(role: str) -> Column:
 
 def welch_by(values: DataFrame, by: list[str], value: str = "value") -> DataFrame:
     """Per ``by`` group: arm sizes, means, unrounded Welch statistic and its normal p-value."""
-    w = welch_columns(arm_moments(values, by, value))
-    return w.withColumn("p_value", normal_two_sided_p(F.col("t_raw")))
+    return welch_of(arm_moments(values, by, value))
+
+
+def welch_of(moments: DataFrame) -> DataFrame:
+    """The same from both arms' moments."""
+    return welch_columns(moments).withColumn("p_value", normal_two_sided_p(F.col("t_raw")))
 
 
 def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float = 0.05,
@@ -48,7 +52,12 @@ def always_valid_p_values(values: DataFrame, look: str, tau: float, level: float
     minimum is a window per experiment over one row per look, so each of its partitions
     holds as many rows as there are looks.
     """
-    w = welch_columns(arm_moments(values, [look], value))
+    return always_valid_of(arm_moments(values, [look], value), look, tau, level, monitor_from)
+
+
+def always_valid_of(moments: DataFrame, look: str, tau: float, level: float = 0.05, monitor_from: Column | None = None) -> DataFrame:
+    """The test of :func:`always_valid_p_values` from both arms' moments at each look."""
+    w = welch_columns(moments)
     var = F.col("v_t") / F.col("n_t") + F.col("v_c") / F.col("n_c")
     tau2 = F.lit(float(tau) ** 2)
     log_ratio = (F.lit(0.5) * F.log(F.try_divide(var, var + tau2))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.functions.numeric import day_of, seconds_between, ts
+from experiment_analytics.operators.comparison import ROLES
 from experiment_analytics.operators.order_stats import lower_quantile
 from experiment_analytics.session import materialize
 
@@ -98,22 +99,30 @@ def weekly_values(attributed: DataFrame, units: DataFrame, end: str, event_name:
             .withColumn("value", F.coalesce(F.col("value"), F.lit(0)).cast("bigint")))
 
 
-def as_of_values(per_unit_day: DataFrame, first_as_of: str, last_as_of: str) -> DataFrame:
-    """Cumulative values as of each date D in [first_as_of, last_as_of]: for each unit with
-    activity before D, the sum of its daily values on days before D.
+def as_of_moments(per_unit_day: DataFrame, first_as_of: str, last_as_of: str) -> DataFrame:
+    """Both arms' moments as of each date D in [first_as_of, last_as_of], as
+    :func:`~experiment_analytics.operators.comparison.arm_moments` gives them: over the units with
+    activity before D, of the sum of each unit's daily values on days before D.
 
-    Each unit-day row covers the dates from the day after it up to the next active day,
-    so a unit yields at most one row per date in the range.
+    Each unit-day changes its arm's number of units, sum and sum of squares. The changes are summed
+    per date, and running totals over the dates give the moments, so no unit is ever repeated per date.
     """
     by_unit = Window.partitionBy(*UNIT_KEYS).orderBy("day")
-    d = (per_unit_day.withColumn("cum", F.sum("value").over(by_unit.rowsBetween(Window.unboundedPreceding,
-                                                                               Window.currentRow)))
-         .withColumn("next_day", F.lead("day").over(by_unit)))
-    start = F.greatest(F.date_add(F.col("day"), 1), F.to_date(F.lit(first_as_of)))
-    stop = F.least(F.coalesce(F.col("next_day"), F.to_date(F.lit(last_as_of))), F.to_date(F.lit(last_as_of)))
-    d = d.where(start <= stop)
-    return d.select(*[c for c in per_unit_day.columns if c not in ("day", "value")],
-                    F.explode(F.sequence(start, stop)).alias("as_of"), F.col("cum").alias("value"))
+    total = F.sum("value").over(by_unit.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("decimal(19,0)")
+    rows = per_unit_day.where(F.col("role").isNotNull()).withColumns({"total": total, "first": (F.row_number().over(by_unit) == 1).cast("int")})
+    as_of = F.greatest(F.date_add(F.col("day"), 1), F.to_date(F.lit(first_as_of)))
+    before = F.col("total") - F.col("value")
+    changes = {"n": F.col("first"), "s1": F.col("value"), "s2": F.col("total") * F.col("total") - before * before}
+    sums = [F.sum(F.when(F.col("role") == role, change).otherwise(0)).alias(f"{name}_{sfx}") for role, sfx in ROLES.items() for name, change in changes.items()]
+    arms = [F.max(F.when(F.col("role") == role, F.col("experiment_group"))).alias(f"arm_{sfx}") for role, sfx in ROLES.items()]
+    daily = rows.groupBy("experiment", as_of.alias("as_of")).agg(*sums, *arms).where(F.col("as_of") <= F.to_date(F.lit(last_as_of)))
+
+    dates = Window.partitionBy("experiment").orderBy("as_of")
+    so_far = dates.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.sum(f"{name}_{sfx}").over(so_far).alias(f"{name}_{sfx}") for sfx in ROLES.values() for name in changes]
+    until = F.coalesce(F.date_sub(F.lead("as_of").over(dates), 1), F.to_date(F.lit(last_as_of)))
+    held = daily.select("experiment", "as_of", until.alias("until"), *running, *[F.max(f"arm_{sfx}").over(so_far).alias(f"arm_{sfx}") for sfx in ROLES.values()])
+    return held.where("n_c > 0 and n_t > 0").withColumn("as_of", F.explode(F.sequence("as_of", "until"))).drop("until")
 
 
 def session_counts(attributed: DataFrame, unit_cols: list[str], gap_seconds: int = 1800) -> DataFrame:

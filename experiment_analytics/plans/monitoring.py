@@ -112,15 +112,19 @@ def novelty_weekly_lift(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("lift").alias("rate_lift"), F.col("t_raw").alias("t_stat"), "p_value")
 
 
-def sequential_daily_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The login test as it stood at the end of each day from June 2 to July 1."""
+def _daily_login_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments of logins per unit in both arms of the publisher test, at the start of each day from June 2 to July 1."""
     spec = PUBLISHER_UPDATE
-    _, units, rows = _publisher_units_and_rows(spark, data_dir)
+    _, _, rows = _publisher_units_and_rows(spark, data_dir)
     per_day = rows.groupBy(*UNIT_KEYS, F.to_date("occurred_at").alias("day")).agg(
         F.count_if(F.col("event_name") == "login").alias("value"))
-    as_of = timeseries.as_of_values(per_day, "2014-06-02", "2014-07-01")
-    as_of = as_of.withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment))
-    w = inference.welch_by(as_of, ["as_of"])
+    per_day = per_day.withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment))
+    return timeseries.as_of_moments(per_day, "2014-06-02", "2014-07-01")
+
+
+def sequential_daily_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login test as it stood at the end of each day from June 2 to July 1."""
+    w = inference.welch_of(_daily_login_moments(spark, data_dir))
     return w.select("as_of", F.col("n_c").alias("n_control"), F.col("n_t").alias("n_treatment"),
                     F.col("m_c").alias("control_average"), F.col("m_t").alias("treatment_average"),
                     F.col("t_raw").alias("t_stat"), "p_value")
@@ -132,13 +136,8 @@ def always_valid_daily_monitoring(spark: SparkSession, data_dir: str, tau: float
     probability ratio test, effect scale ``tau`` logins per unit): unlike the fixed-horizon
     p-value of each day, stopping at the first day it falls below 5% keeps the false
     positive rate at 5%. Monitoring starts on ``monitor_from``, a week after launch."""
-    spec = PUBLISHER_UPDATE
-    _, units, rows = _publisher_units_and_rows(spark, data_dir)
-    per_day = rows.groupBy(*UNIT_KEYS, F.to_date("occurred_at").alias("day")).agg(
-        F.count_if(F.col("event_name") == "login").alias("value"))
-    as_of = timeseries.as_of_values(per_day, "2014-06-02", "2014-07-01")
-    as_of = as_of.withColumn("role", role_of(F.col("experiment_group"), spec.control, spec.treatment))
-    return inference.always_valid_p_values(as_of, "as_of", tau, monitor_from=F.to_date(F.lit(monitor_from))).drop("experiment")
+    moments = _daily_login_moments(spark, data_dir)
+    return inference.always_valid_of(moments, "as_of", tau, monitor_from=F.to_date(F.lit(monitor_from))).drop("experiment")
 
 
 def time_to_first_message(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "512m",
+    # Where units are too many to broadcast, a filter built from them thins out the log before its shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
     # Streaming state (one entry per unit, kept for late rows) lives in RocksDB, off the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -8,7 +8,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from experiment_analytics.operators.attribution import (attribute, hot_accounts, row_format_bytes, rows_of_units,
+from experiment_analytics.operators.attribution import (attribute, hot_accounts, row_format_bytes,
                                                          unit_metrics, window_rows)
 from experiment_analytics.operators.population import experiment_units
 from experiment_analytics.operators import reports, scorecards
@@ -47,16 +47,6 @@ def test_hot_account_list_is_bounded(spark, sf001):
         assert all(salts >= 2 for _, salts in hot)
 
 
-def test_rows_of_other_accounts_go_before_the_shuffle(spark, sf0001):
-    rows = spark.range(-5000, 5000).selectExpr("id as user_id", "'x' as event_name")
-    units = spark.range(-100, 100).selectExpr("id as user_id")
-    for words, most in ((1 << 14, 250), (1, 10_000)):
-        left = {row.user_id for row in rows_of_units(rows, units, words).collect()}
-        assert left >= set(range(-100, 100)) and len(left) <= most
-    plan = _plan(_per_unit(spark, sf0001, strategy="shuffle"), "formatted")
-    assert "getbit(_bits" in plan
-
-
 def test_auto_strategy_matches_forced_ones(spark, sf0001):
     auto = sorted(rows_of(_per_unit(spark, sf0001)))
     assert auto == sorted(rows_of(_per_unit(spark, sf0001, strategy="shuffle", rows_per_task=3)))
