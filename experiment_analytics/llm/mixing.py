@@ -8,9 +8,9 @@ budget: at every point of it, each source has sent its share.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.llm.text import stored, text_or_empty, word_count
@@ -53,8 +53,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     (size times copies).
 
     The targets sum to the total budget of ``share`` times all words, see
-    :func:`source_targets`, so the sources reach them, and the mixture its budget, at virtual
-    time 1. A source that sends more than it has starts over, at most ``max_repeats`` times.
+    :func:`source_targets`. All copies are put in order of their finish times, and the mixture
+    ends where the next one would exceed the budget: near time 1, when all sources have sent
+    their targets. A source that sends more than it has starts over, at most ``max_repeats`` times.
     The order depends on ids and ``seed`` alone, so reruns agree. Null texts and texts without
     words have size 0 and are never taken. A null source is a source. An empty table gives an
     empty result. The driver sees one row per source.
@@ -80,15 +81,43 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     queued = (sized.join(slices, ["queue", "slice"]).join(F.broadcast(by_source), "queue")
               .withColumn("sent", F.col("before") + F.sum("size").over(within)))
 
-    # The time of a document is that of its middle word: the cut then errs to both sides alike.
-    turns = F.array(*[(F.col("sent") - F.col("size") / 2 + F.lit(n) * F.col("source_size")) / F.col("target")
-                      for n in range(max_repeats)])
-    taken = F.when(F.col("size") > 0, F.filter(turns, lambda turn: turn <= 1)).otherwise(F.array().cast("array<double>"))
-    return (queued.withColumn("turns", taken)
+    times = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda n: (F.col("sent") + n * F.col("source_size")) / F.col("target"))
+    turns = F.when(F.col("size") > 0, times).otherwise(F.array().cast("array<double>"))
+    queued = stored(queued.select("id", "place", "size", "source_size", "target", turns.alias("turns")), "mixing-turns")
+    fits = _within_budget(queued, sum(targets.values()))
+    return (queued.withColumn("turns", F.filter("turns", lambda turn: fits(turn, F.col("place"))))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "turns",
                     (F.col("size") * F.size("turns")).alias("taken")))
 
 
+def _time_slice(turn: Column) -> Column:
+    """The part of the global order that a time lies in; all that comes long after the budget is one part."""
+    return F.least(F.floor(turn * SLICES), F.lit(4 * SLICES)).cast("long")
+
+
+def _within_budget(queued: DataFrame, budget: float) -> Callable[[Column, Column], Column]:
+    """Whether a turn comes before the point of the global order at which ``budget`` words are full.
+
+    Whole slices of time are summed first. Only the slice in which the budget ends is sorted.
+    """
+    sent = queued.select(F.explode("turns").alias("turn"), "place", "size")
+    slices = sent.groupBy(_time_slice(F.col("turn")).alias("slice")).agg(F.sum("size").alias("words"))
+    upto = F.sum("words").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    over = slices.withColumn("upto", upto).where(F.col("upto") > budget).orderBy("slice").first()
+    if over is None:
+        return lambda turn, place: F.lit(True)
+    order = Window.orderBy("turn", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (sent.where(_time_slice(F.col("turn")) == over.slice).withColumn("upto", F.sum("size").over(order) + (over.upto - over.words))
+            .where(F.col("upto") <= budget).agg(F.max(F.struct("turn", "place")).alias("last")).first().last)
+
+    def fits(turn: Column, place: Column) -> Column:
+        earlier = _time_slice(turn) < over.slice
+        if last is None:
+            return earlier
+        return earlier | ((_time_slice(turn) == over.slice) & ((turn < last.turn) | ((turn == last.turn) & (place <= last.place))))
+    return fits
+
+
 def mixture(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as :func:`mix_sources` takes it, in
     global order of virtual time. The columns are those of ``docs``.

@@ -173,6 +173,33 @@ def test_each_source_reaches_its_target(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixture_is_that_of_a_plain_queue(spark):
+    rng = random.Random(12)
+    texts = ["w " * rng.randrange(60) for _ in range(500)] + ["w " * 900, None]
+    rows = mixing.mix_sources(documents(spark, texts)).collect()
+    source = {i: None if i % 4 == 3 else f"s{i % 4}" for i in range(len(texts))}
+    sizes = {i: (text or "").count("w") for i, text in enumerate(texts)}
+    totals = {name: sum(size for i, size in sizes.items() if source[i] == name) for name in set(source.values())}
+    targets = mixing.source_targets(totals, (5, 2, 1), 1.5, 2)
+    signed = {i: xxhash.xxh64_intdigest(i.to_bytes(8, "little"), seed=xxhash.xxh64_intdigest((0).to_bytes(4, "little"), seed=42)) for i in sizes}
+    place = {i: h - (1 << 64) if h >> 63 else h for i, h in signed.items()}
+    turns = []
+    for name in totals:
+        sent = 0
+        for n in range(2):
+            for i in sorted((i for i in sizes if source[i] == name), key=lambda i: (place[i] % mixing.SLICES, place[i])):
+                sent += sizes[i]
+                if sizes[i]:
+                    turns.append((sent / targets[name], place[i], i))
+    taken, left = dict.fromkeys(sizes, 0), sum(targets.values())
+    for _, _, i in sorted(turns):
+        if sizes[i] > left:
+            break
+        left -= sizes[i]
+        taken[i] += sizes[i]
+    assert {row.doc_id: row.taken for row in rows} == taken
+
+
 def test_repeated_rows_come_at_most_twice_each(spark):
     docs = documents(spark, ["a b c", "d e", "f"] * 20)
     counts = mixing.mixture(docs.unionByName(docs)).groupBy("doc_id").count().collect()
