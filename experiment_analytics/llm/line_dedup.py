@@ -176,15 +176,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     common = stored(distinct.where(F.col("copies") * COMMON_SHARE > seen.count()), "common-lines")
 
     # Copies of a very common line would all gather at its keys, so only its first one is looked at.
-    once = texts.join(F.broadcast(common.select(*same, F.col("first").alias("kept"))), same, "left").where("kept is null or kept = place")
+    once = texts.join(F.broadcast(common.select(*same, F.col("first").alias("kept"), F.col("copies").alias("known"))), same, "left").where("kept is null or kept = place")
     meeting = stored(_meeting(once, near_length), "line-keys")
     needed = meeting.select("hash").distinct()
     if meeting.count() <= BROADCAST_LINES:
         needed = F.broadcast(needed)
-    lines = stored(once.join(needed, "hash").groupBy(*same).agg(F.min(F.struct("place", "line")).alias("one"), F.count("*").alias("copies"))
+    lines = stored(once.join(needed, "hash").groupBy(*same).agg(F.min(F.struct("place", "line")).alias("one"), F.coalesce(F.max("known"), F.count("*")).alias("copies"))
                    .select("hash", "one.*", "copies"), "line-texts")
     cut = meeting.where("own is null").join(lines, "hash").select("place", "line", "shorter", "block")
-    words = meeting.where("own is not null").select("key", "hash", "own")
+    words = meeting.where("own is not null").select("key", "hash")
     parts = connected_components(_near_links(cut).unionByName(_word_links(words, lines)))
 
     moved = parts.where("node != component").select(F.col("node").alias("first"), "component")
@@ -239,10 +239,8 @@ def _near_links(cut: DataFrame) -> DataFrame:
 def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
     """Links that join all lines which few word edits part; ``met`` has the hashes of lines by key."""
     size = F.count("*").over(Window.partitionBy("key"))
-    met = stored(met.groupBy("key", "hash").agg(F.max("own").alias("own")).withColumn("lines", size), "line-groups")
-    few = met.where(F.col("lines") <= GROUP_LIMIT)
-    pairs = few.where("own").select("key", F.col("hash").alias("a")).join(few.select("key", F.col("hash").alias("b")), "key").where("a != b")
-    near = _near_words(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), lines)
+    met = stored(met.select("key", "hash").distinct().withColumn("lines", size).join(lines.select("hash", "copies"), "hash"), "line-groups")
+    few = met.where(F.col("lines") <= GROUP_LIMIT).select("key", "hash", "copies")
 
     # Lines of large groups meet again by the rarest words that each has, as counted over all such lines.
     held = (met.where(F.col("lines") > GROUP_LIMIT).select("hash").distinct()
@@ -253,15 +251,17 @@ def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
     rarest = Window.partitionBy("hash").orderBy("often", "word", "number")
     split = (single.join(found, ["word", "number"]).withColumn("rank", F.row_number().over(rarest))
              .where((F.col("rank") <= _word_edits(F.col("size")) + 1) & (F.col("often") > 1)))
-    split = stored(split.select(F.xxhash64("word", "number").alias("key"), "hash", "copies"), "line-groups")
+    split = split.select(F.xxhash64("word", "number").alias("key"), "hash", "copies")
+    groups = stored(few.unionByName(split), "line-groups")
+
     # Lines near the most common one of a group are joined by it; only the others meet all the rest.
-    centre = split.groupBy("key").agg(F.max(F.struct("copies", "hash")).alias("most")).select("key", F.col("most.hash").alias("centre"))
-    tried = split.join(centre, "key").where("hash != centre")
+    centre = groups.groupBy("key").agg(F.max(F.struct("copies", "hash")).alias("most")).select("key", F.col("most.hash").alias("centre"))
+    tried = groups.join(centre, "key").where("hash != centre")
     central = stored(_near_words(tried.select(F.col("hash").alias("a"), F.col("centre").alias("b")).distinct(), lines, ["a", "b"]), "line-links")
     left = tried.join(central, (F.col("hash") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", F.col("hash").alias("one"))
     rest = left.join(tried.select("key", F.col("hash").alias("other")), "key").where("one != other")
     others = _near_words(rest.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct(), lines)
-    return near.unionByName(central.select("place_a", "place_b").toDF("a", "b")).unionByName(others).distinct()
+    return central.select("place_a", "place_b").toDF("a", "b").unionByName(others).distinct()
 
 
 def _near_words(pairs: DataFrame, lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
