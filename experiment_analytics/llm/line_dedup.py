@@ -240,10 +240,12 @@ def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
     """Links that join all lines which few word edits part; ``met`` has the hashes of lines by key."""
     size = F.count("*").over(Window.partitionBy("key"))
     met = stored(met.select("key", "hash").distinct().withColumn("lines", size).join(lines.select("hash", "copies"), "hash"), "line-groups")
-    few = met.where(F.col("lines") <= GROUP_LIMIT).select("key", "hash", "copies")
+    central, left = _to_centres(met, lines)
+    few = _to_each_other(left, met.where(F.col("lines") <= GROUP_LIMIT), lines)
 
-    # Lines of large groups meet again by the rarest words that each has, as counted over all such lines.
-    held = (met.where(F.col("lines") > GROUP_LIMIT).select("hash").distinct()
+    # Large groups with lines far from the centre: their lines meet again by the rarest words that each has, as
+    # counted over all such lines.
+    held = (met.where(F.col("lines") > GROUP_LIMIT).join(left.select("key").distinct(), "key").select("hash").distinct()
             .join(lines.select("hash", "copies", _words(F.col("line")).alias("words")), "hash"))
     number = F.row_number().over(Window.partitionBy("hash", "word").orderBy("at"))
     single = held.select("hash", "copies", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).withColumn("number", number)
@@ -251,17 +253,24 @@ def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
     rarest = Window.partitionBy("hash").orderBy("often", "word", "number")
     split = (single.join(found, ["word", "number"]).withColumn("rank", F.row_number().over(rarest))
              .where((F.col("rank") <= _word_edits(F.col("size")) + 1) & (F.col("often") > 1)))
-    split = split.select(F.xxhash64("word", "number").alias("key"), "hash", "copies")
-    groups = stored(few.unionByName(split), "line-groups")
+    split = stored(split.select(F.xxhash64("word", "number").alias("key"), "hash", "copies"), "line-groups")
+    central_again, left_again = _to_centres(split, lines)
+    return central.unionByName(few).unionByName(central_again).unionByName(_to_each_other(left_again, split, lines)).distinct()
 
-    # Lines near the most common one of a group are joined by it; only the others meet all the rest.
+
+def _to_centres(groups: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links from the lines of each group to its most common one, and ``key`` and ``one`` of those too far from it."""
     centre = groups.groupBy("key").agg(F.max(F.struct("copies", "hash")).alias("most")).select("key", F.col("most.hash").alias("centre"))
-    tried = groups.join(centre, "key").where("hash != centre")
-    central = stored(_near_words(tried.select(F.col("hash").alias("a"), F.col("centre").alias("b")).distinct(), lines, ["a", "b"]), "line-links")
-    left = tried.join(central, (F.col("hash") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", F.col("hash").alias("one"))
-    rest = left.join(tried.select("key", F.col("hash").alias("other")), "key").where("one != other")
-    others = _near_words(rest.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct(), lines)
-    return central.select("place_a", "place_b").toDF("a", "b").unionByName(others).distinct()
+    tried = groups.join(centre, "key").where("hash != centre").select("key", "hash", "centre")
+    near = stored(_near_words(tried.select(F.col("hash").alias("a"), F.col("centre").alias("b")).distinct(), lines, ["a", "b"]), "line-links")
+    left = tried.join(near, (F.col("hash") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", F.col("hash").alias("one"))
+    return near.select("place_a", "place_b").toDF("a", "b"), left
+
+
+def _to_each_other(left: DataFrame, groups: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links between the lines ``left`` over and all lines of their groups."""
+    pairs = left.join(groups.select("key", F.col("hash").alias("other")), "key").where("one != other")
+    return _near_words(pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct(), lines)
 
 
 def _near_words(pairs: DataFrame, lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
