@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from experiment_analytics.functions.normal import normal_two_sided_p
 from experiment_analytics.functions.numeric import cohort_of, month_start, ts
-from experiment_analytics.operators import inference, reports, resampling, restatement, scorecards, spillover, transitions, uplift
+from experiment_analytics.operators import (inference, joint, reports, resampling, restatement, scorecards, spillover, survival, transitions,
+                                            uplift)
 from experiment_analytics.operators.attribution import attribute, unit_metrics, window_rows
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
 from experiment_analytics.operators.comparison import arm_summary as _arm_summary
@@ -20,7 +21,7 @@ from experiment_analytics.operators.population import experiment_units, role_of
 from experiment_analytics.operators.population import user_cohort_labels as _user_cohort_labels
 from experiment_analytics.session import materialize
 from experiment_analytics.sources.tables import load_tables, read_table
-from experiment_analytics.spec import INBOX_DIGEST_HOLDOUT, ONBOARDING_CHECKLIST, PUBLISHER_UPDATE
+from experiment_analytics.spec import INBOX_DIGEST_HOLDOUT, ONBOARDING_CHECKLIST, PUBLISHER_UPDATE, SEND_MESSAGE
 
 
 def login_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,3 +344,21 @@ def false_positive_calibration(spark: SparkSession, data_dir: str, start: str =
     accounts = unit_metrics(rows, ["user_id"]).join(t.members.select("user_id", "activated_at"), "user_id")
     values = accounts.unpivot(["activated_at"], reports.HEADLINE_METRICS, "metric", "value")
     return resampling.false_positive_rates(values.where((F.col("metric") != "messages") | (F.col("activated_at") < ts(PUBLISHER_UPDATE.cutoff))))
+
+
+def first_message_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each arm that has sent a first message by each day after exposure, with a test between
+    the arms. Accounts exposed late count for the days they were watched."""
+    t = load_tables(spark, data_dir)
+    spec = PUBLISHER_UPDATE
+    units = experiment_units(t.assignments, t.members, spec.experiment, [spec.control, spec.treatment], member_columns=())
+    messages = attribute(units, t.activity.where(F.col("event_name") == SEND_MESSAGE), end=spec.end, event_type=spec.event_type)
+    curves = survival.event_curves(survival.waiting_times(units, messages, spec.end), spec.control, spec.treatment)
+    return curves.withColumnRenamed("share", "messaged_share")
+
+
+def joint_engagement_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One test that the new publisher changes none of logins, login days and messages of existing accounts."""
+    spec = PUBLISHER_UPDATE
+    units = reports.analysed_units(load_tables(spark, data_dir), spec, unit_filter=reports.existing_only(spec))
+    return joint.joint_difference_test(units, reports.HEADLINE_METRICS)

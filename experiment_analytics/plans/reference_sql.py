@@ -743,3 +743,33 @@ errors AS (
 SELECT experiment_group, users, companies, CASE WHEN NOT undefined THEN slope END AS slope, CASE WHEN NOT undefined THEN std_error END AS std_error,
        CASE WHEN NOT undefined THEN slope / NULLIF(std_error, 0) END AS z
 FROM fit JOIN errors USING (experiment_group)"""
+
+# Without the p-value, as above.
+FIRST_MESSAGE_SURVIVAL_SQL = f"""WITH {_units('publisher_update')},
+times AS (
+  SELECT u.experiment_group AS arm, EPOCH_US(COALESCE(MIN(e.occurred_at), TIMESTAMP '2014-07-01')) - EPOCH_US(u.treatment_start) AS waited,
+         COUNT(e.occurred_at) > 0 AS happened
+  FROM units u LEFT JOIN activity e ON e.user_id = u.user_id AND e.occurred_at >= u.treatment_start AND e.occurred_at < TIMESTAMP '2014-07-01'
+   AND e.event_type = 'engagement' AND e.event_name = 'send_message'
+  WHERE u.treatment_start < TIMESTAMP '2014-07-01' AND u.experiment_group IN ('control_group', 'test_group')
+  GROUP BY u.experiment_group, u.user_id, u.treatment_start
+),
+moments AS (SELECT DISTINCT waited AS u FROM times WHERE happened),
+risk AS (
+  SELECT u, COUNT(*) AS n, COUNT(*) FILTER (WHERE arm = 'test_group') AS n_t, COUNT(*) FILTER (WHERE happened AND waited = u) AS d,
+         COUNT(*) FILTER (WHERE happened AND waited = u AND arm = 'test_group') AS d_t
+  FROM moments JOIN times ON waited >= u GROUP BY u
+),
+test AS (
+  SELECT SUM(d_t - d * n_t / n) / SQRT(NULLIF(SUM(CASE WHEN n > 1 THEN d * (n_t / n) * (1 - n_t / n) * (n - d) / (n - 1) ELSE 0 END), 0)) AS z FROM risk
+),
+steps AS (
+  SELECT arm, u, 1 - CASE WHEN arm = 'test_group' THEN d_t / n_t ELSE (d - d_t) / (n - n_t) END AS still
+  FROM risk, (SELECT DISTINCT arm FROM times) WHERE CASE WHEN arm = 'test_group' THEN d_t ELSE d - d_t END > 0
+),
+days AS (
+  SELECT arm, k, COUNT(*) AS at_risk FROM times, RANGE(1, 1000) AS r(k) WHERE waited >= k * 86400000000 GROUP BY arm, k
+)
+SELECT arm AS experiment_group, CAST(k AS INT) AS day, at_risk,
+       1 - COALESCE((SELECT PRODUCT(still) FROM steps s WHERE s.arm = days.arm AND s.u <= days.k * 86400000000), 1) AS messaged_share, z
+FROM days, test"""
