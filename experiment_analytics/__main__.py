@@ -5,8 +5,8 @@
     python -m experiment_analytics --list
 
 The analysis is looked up by name among the functions of ``(spark, data_dir)`` in
-``plans.analyses``, ``plans.monitoring``, ``plans.jobs``, ``streaming.queries`` and
-``streaming.incremental``. Without ``--output`` the first rows are shown.
+``plans.analyses``, ``plans.monitoring``, ``plans.jobs``, ``streaming.queries``,
+``streaming.incremental`` and ``streaming.conversions``. Without ``--output`` the first rows are shown.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import inspect
 
 MODULES = ["experiment_analytics.plans.analyses", "experiment_analytics.plans.monitoring",
            "experiment_analytics.plans.jobs", "experiment_analytics.streaming.queries",
-           "experiment_analytics.streaming.incremental"]
+           "experiment_analytics.streaming.incremental", "experiment_analytics.streaming.conversions"]
 
 
 def analyses() -> dict:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from experiment_analytics.functions.normal import normal_two_sided_p
 from experiment_analytics.functions.numeric import cohort_of, month_start, ts
-from experiment_analytics.operators import (inference, joint, reports, resampling, restatement, scorecards, spillover, survival, transitions,
-                                            uplift)
+from experiment_analytics.operators import (inference, joint, reports, resampling, restatement, scorecards, spillover, subgroups, survival,
+                                            transitions, uplift)
 from experiment_analytics.operators.attribution import attribute, unit_metrics, window_rows
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
 from experiment_analytics.operators.comparison import arm_summary as _arm_summary
@@ -362,3 +362,14 @@ def joint_engagement_test(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = PUBLISHER_UPDATE
     units = reports.analysed_units(load_tables(spark, data_dir), spec, unit_filter=reports.existing_only(spec))
     return joint.joint_difference_test(units, reports.HEADLINE_METRICS)
+
+
+def honest_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account subgroups in which the new publisher changes logins differently, chosen on one half of
+    the accounts and measured on the other."""
+    units = reports.analysed_units(load_tables(spark, data_dir), PUBLISHER_UPDATE, member_columns=("activated_at", "language"),
+                                   exposure_columns=("device", "location"))
+    units = units.withColumn("tenure", reports.tenure_segment(F.col("treatment_start"), F.col("activated_at")))
+    features = ["device", "location", "language", "tenure"]
+    return subgroups.subgroup_effects(units, features, "logins").select(
+        "experiment_group", "user_id", "logins", *features, "half", "subgroup", "effect", "std_error")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from experiment_analytics.functions.numeric import cohort_of, day_of
-from experiment_analytics.operators import quality, scorecards
+from experiment_analytics.operators import quality, return_times, scorecards
 from experiment_analytics.operators.attribution import attribute, unit_metrics
 from experiment_analytics.operators.population import experiment_units, spec_window_filter, with_spec_columns
 from experiment_analytics.session import materialize, work_dir
@@ -233,3 +233,22 @@ def scorecard_csv(spark: SparkSession, data_dir: str, target: str | None = None)
     out = target or work_dir(spark, "scorecard_csv")
     run_scorecard_csv(load_tables(spark, data_dir), out)
     return sinks.read_csv(spark, out, SCORECARD_SCHEMA)
+
+
+RETURN_SUMMARY_SCHEMA = "experiment_group string, seconds bigint, returns bigint, day date"
+
+
+def run_return_summaries(tables: Tables, path: str) -> None:
+    """Store one small summary of the return times of each arm and date of the publisher test."""
+    spec = PUBLISHER_UPDATE
+    units = experiment_units(tables.assignments, tables.members, spec.experiment, member_columns=())
+    rows = attribute(units, tables.activity, end=spec.end, event_type=spec.event_type, columns=("occurred_at",))
+    returns = return_times.return_times(rows, ["experiment_group", "user_id"])
+    sinks.write_partitions(return_times.daily_summaries(returns), path, ["day"])
+
+
+def return_time_summaries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How long accounts stay away between active days, for every range of days in June, from stored daily summaries."""
+    out = target or work_dir(spark, "return_summaries")
+    run_return_summaries(load_tables(spark, data_dir), out)
+    return return_times.range_quantiles(spark.read.schema(RETURN_SUMMARY_SCHEMA).parquet(out), "2014-06-01", "2014-06-30")

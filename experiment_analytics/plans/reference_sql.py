@@ -773,3 +773,8 @@ days AS (
 SELECT arm AS experiment_group, CAST(k AS INT) AS day, at_risk,
        1 - COALESCE((SELECT PRODUCT(still) FROM steps s WHERE s.arm = days.arm AND s.u <= days.k * 86400000000), 1) AS messaged_share, z
 FROM days, test"""
+
+STREAMING_MESSAGE_CONVERSIONS_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()}
+SELECT experiment_group, user_id, treatment_start AS exposed_at, MIN(occurred_at) AS first_message_at, COUNT(*) AS messages
+FROM att WHERE event_name = 'send_message' GROUP BY ALL"""

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 WHOLE_EVERY = 100
 
 
-def _store(rows: DataFrame, target: str, kind: str, batch_id: int) -> None:
+def store(rows: DataFrame, target: str, kind: str, batch_id: int) -> None:
+    """Write ``rows`` as the partition of one micro-batch, replacing what an earlier try left."""
     (rows.withColumns({"kind": F.lit(kind), "batch_id": F.lit(batch_id).cast("bigint")})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "batch_id").parquet(target))
@@ -30,9 +31,9 @@ def _store(rows: DataFrame, target: str, kind: str, batch_id: int) -> None:
 def batch_writer(target: str, keys: list[str], whole_every: int = WHOLE_EVERY):
     """A ``foreachBatch`` function that upserts rows by ``keys`` into ``target``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _store(batch, target, "changes", batch_id)
+        store(batch, target, "changes", batch_id)
         if (batch_id + 1) % whole_every == 0:
-            _store(latest_rows(batch.sparkSession, target, batch.schema, keys), target, "whole", batch_id)
+            store(latest_rows(batch.sparkSession, target, batch.schema, keys), target, "whole", batch_id)
     return write
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from experiment_analytics.plans import analyses, jobs, monitoring
 from experiment_analytics.plans import reference_sql as sql
-from experiment_analytics.streaming import incremental
+from experiment_analytics.streaming import conversions, incremental
 from experiment_analytics.streaming import queries as streams
 from tests.conftest import assert_matches_sql
 
@@ -67,9 +67,10 @@ CASES = [
     ("weekly_active_units_by_arm", sql.WEEKLY_ACTIVE_UNITS_BY_ARM_SQL),
     ("late_data_restatement", sql.LATE_DATA_RESTATEMENT_SQL),
     ("action_transitions_by_arm", sql.ACTION_TRANSITIONS_BY_ARM_SQL),
+    ("streaming_message_conversions", sql.STREAMING_MESSAGE_CONVERSIONS_SQL),
 ]
 
-MODULES = (analyses, monitoring, jobs, streams, incremental)
+MODULES = (analyses, monitoring, jobs, streams, incremental, conversions)
 
 
 def _query(name):
