@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from experiment_analytics.functions.numeric import cohort_of, day_of
-from experiment_analytics.operators import quality, return_times, scorecards
+from experiment_analytics.operators import features, quality, return_times, scorecards
 from experiment_analytics.operators.attribution import attribute, unit_metrics
 from experiment_analytics.operators.population import experiment_units, spec_window_filter, with_spec_columns
 from experiment_analytics.session import materialize, work_dir
@@ -252,3 +252,11 @@ def return_time_summaries(spark: SparkSession, data_dir: str, target: str | None
     out = target or work_dir(spark, "return_summaries")
     run_return_summaries(load_tables(spark, data_dir), out)
     return return_times.range_quantiles(spark.read.schema(RETURN_SUMMARY_SCHEMA).parquet(out), "2014-06-01", "2014-06-30")
+
+
+def exposure_feature_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One row of features per exposed account, holding only what was known at its exposure, stored by experiment."""
+    out = target or work_dir(spark, "exposure_features")
+    rows = features.exposure_features(load_tables(spark, data_dir))
+    sinks.write_partitions(rows, out, ["experiment"])
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)

@@ -778,3 +778,30 @@ STREAMING_MESSAGE_CONVERSIONS_SQL = f"""WITH {_units('publisher_update')},
 {_attributed()}
 SELECT experiment_group, user_id, treatment_start AS exposed_at, MIN(occurred_at) AS first_message_at, COUNT(*) AS messages
 FROM att WHERE event_name = 'send_message' GROUP BY ALL"""
+
+EXPOSURE_FEATURE_TABLE_SQL = """WITH units AS (
+  SELECT a.experiment, a.experiment_group, a.user_id, MIN(a.occurred_at) AS exposed_at, m.created_at, m.company_id
+  FROM assignments a JOIN members m ON m.user_id = a.user_id
+  WHERE a.experiment_group IS NOT NULL AND a.occurred_at IS NOT NULL GROUP BY ALL
+),
+known AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, COUNT(*) AS actions, COUNT(*) FILTER (WHERE event_name = 'login') AS logins,
+         COUNT(*) FILTER (WHERE event_name = 'send_message') AS messages, COUNT(DISTINCT CAST(e.occurred_at AS DATE)) AS active_days, MAX(e.occurred_at) AS latest
+  FROM units u JOIN activity e ON e.user_id = u.user_id AND e.event_type = 'engagement' AND e.occurred_at < u.exposed_at
+   AND e.occurred_at >= u.exposed_at - INTERVAL 28 DAY AND e.ingested_at < u.exposed_at
+  GROUP BY ALL
+),
+colleagues AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, COUNT(*) AS coworkers
+  FROM units u JOIN members m ON m.company_id = u.company_id AND m.user_id <> u.user_id AND m.created_at < u.exposed_at GROUP BY ALL
+),
+others AS (
+  SELECT u.experiment, u.experiment_group, u.user_id, COUNT(DISTINCT a.experiment) AS other_experiments
+  FROM units u JOIN assignments a ON a.user_id = u.user_id AND a.experiment <> u.experiment AND a.occurred_at < u.exposed_at GROUP BY ALL
+)
+SELECT experiment, experiment_group, user_id, exposed_at, COALESCE(actions, 0), COALESCE(logins, 0), COALESCE(messages, 0), COALESCE(active_days, 0),
+       (EPOCH_US(exposed_at) - EPOCH_US(latest)) / 3600000000 AS idle_hours,
+       CAST(FLOOR((EPOCH_US(exposed_at) - EPOCH_US(created_at)) / 86400000000) AS BIGINT) AS account_days,
+       COALESCE(coworkers, 0), COALESCE(other_experiments, 0)
+FROM units LEFT JOIN known USING (experiment, experiment_group, user_id)
+LEFT JOIN colleagues USING (experiment, experiment_group, user_id) LEFT JOIN others USING (experiment, experiment_group, user_id)"""

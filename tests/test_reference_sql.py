@@ -67,6 +67,7 @@ CASES = [
     ("weekly_active_units_by_arm", sql.WEEKLY_ACTIVE_UNITS_BY_ARM_SQL),
     ("late_data_restatement", sql.LATE_DATA_RESTATEMENT_SQL),
     ("action_transitions_by_arm", sql.ACTION_TRANSITIONS_BY_ARM_SQL),
+    ("exposure_feature_table", sql.EXPOSURE_FEATURE_TABLE_SQL),
     ("streaming_message_conversions", sql.STREAMING_MESSAGE_CONVERSIONS_SQL),
 ]
 
