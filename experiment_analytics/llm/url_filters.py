@@ -65,25 +65,26 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return lower_ascii(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url",
+RULES_SCHEMA = "name string, verdict string, pattern string, tokens array<string>, rank int"
+
+
+def judge_urls(pages: DataFrame, rules: list[UrlRule] | DataFrame, id_col: str = "page_id", url_col: str = "url",
                default: str = "allow") -> DataFrame:
     """One row per row of ``pages``: the id, ``host``, ``path``, ``rule`` (the name of the rule
     that decided, else null), ``rule_rank`` and ``verdict`` (``default`` where no rule fits).
 
-    The rule list is a parameter and travels with the plan; its index has one row per rule.
+    A list of rules travels with the plan and is sent to every executor. A table of them, with the
+    fields of :class:`UrlRule` as columns, may have any size: Spark chooses the join by it.
     Null and malformed URLs have an empty host and path, so only rules that fit an empty string
     can decide them. Repeated rows are judged alike, and an empty table gives an empty result.
     """
     host, path = url_parts(F.col(url_col))
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    if not rules:
-        return parts.select(id_col, "host", "path", F.lit(None).cast("string").alias("rule"),
-                            F.lit(None).cast("int").alias("rule_rank"), F.lit(default).alias("verdict"))
     tokens = F.array_distinct(F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(TOKEN), F.lit(0)))
     sites = parts.select("host", "path").distinct()
     by_token = sites.select("host", "path", F.explode(F.array_append(tokens, F.lit(""))).alias("token"))
 
-    hits = (by_token.join(F.broadcast(_rule_index(by_token, rules)), "token")
+    hits = (by_token.join(_rule_index(by_token, rules), "token")
             .where(F.expr("concat(host, path) rlike pattern"))
             .groupBy("host", "path")
             .agg(F.max(F.struct("rank", F.length("name").alias("length"), "name", "verdict")).alias("best")))
@@ -92,15 +93,16 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id",
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
 
 
-def _rule_index(by_token: DataFrame, rules: list[UrlRule]) -> DataFrame:
+def _rule_index(by_token: DataFrame, rules: list[UrlRule] | DataFrame) -> DataFrame:
     """Each rule once, under that of its tokens which the fewest URLs hold."""
-    spark = by_token.sparkSession
-    listed = spark.createDataFrame(
-        [(r.name, r.verdict, r.pattern, list(r.tokens) or [""], r.rank) for r in rules],
-        "name string, verdict string, pattern string, tokens array<string>, rank int")
-    by_rule = listed.select("name", "verdict", "pattern", "rank", F.explode("tokens").alias("token"))
-    seen = (by_token.join(F.broadcast(by_rule.select("token").distinct()), "token")
-            .groupBy("token").agg(F.count("*").alias("urls")))
-    return (by_rule.join(seen, "token", "left")
-            .groupBy("name", "verdict", "pattern", "rank")
-            .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)), "token")).getField("token").alias("token")))
+    few = not isinstance(rules, DataFrame)
+    if few:
+        rules = by_token.sparkSession.createDataFrame([(r.name, r.verdict, r.pattern, list(r.tokens), r.rank) for r in rules], RULES_SCHEMA)
+    tokens = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))
+    by_rule = rules.select("name", "verdict", "pattern", "rank", F.explode(tokens).alias("token"))
+    wanted = by_rule.select("token").distinct()
+    seen = by_token.join(F.broadcast(wanted) if few else wanted, "token").groupBy("token").agg(F.count("*").alias("urls"))
+    index = (by_rule.join(seen, "token", "left")
+             .groupBy("name", "verdict", "pattern", "rank")
+             .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)), "token")).getField("token").alias("token")))
+    return F.broadcast(index) if few else index

@@ -35,6 +35,30 @@ def test_longest_site_rule_decides(spark):
     assert url_filters.judge_urls(pages, []).where("verdict = 'allow'").count() == len(urls)
 
 
+def test_url_verdicts_match_all_rules_tried_on_all_urls(spark):
+    rng = random.Random(8)
+    names, ends = ["news", "bets", "free-bets", "ads", "x", "shop1"], ["com", "net", "org"]
+    paths = ["", "/", "/en/", "/en/a", "/end", "/de", "/de/bets", "/EN/"]
+
+    def site():
+        return ".".join(rng.choice(names) for _ in range(rng.choice([0, 1, 1, 2]))) + "." + rng.choice(ends)
+    rules = [url_filters.site_rule(rng.choice(["allow", "block"]), site().strip(".") + rng.choice(paths)) for _ in range(120)]
+    rules = list({rule.name: rule for rule in rules}.values()) + [url_filters.word_rule("block", words) for words in ("bets", "free bets", "ads")]
+    rules.append(url_filters.UrlRule("long", "block", "^.{18,}", (), 0))  # has no token to be found by
+    urls = [f"http://{site().strip('.')}{rng.choice(paths)}" for _ in range(400)] + [None, "", "nothing"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    expected = {}
+    for i, url in enumerate(urls):
+        address = (url or "").partition("://")[2]
+        fitting = [rule for rule in rules if re.search(rule.pattern, address)]
+        best = max(fitting, key=lambda r: (r.rank, len(r.name), r.name), default=None)
+        expected[i] = (best.name, best.verdict) if best else (None, "allow")
+    assert len({name for name, _ in expected.values()}) > 30
+    table = spark.createDataFrame([(r.name, r.verdict, r.pattern, list(r.tokens), r.rank) for r in rules], url_filters.RULES_SCHEMA)
+    for given in (rules, table):
+        assert {r.page_id: (r.rule, r.verdict) for r in url_filters.judge_urls(pages, given).collect()} == expected
+
+
 def test_exact_copies_match_a_dictionary(spark):
     texts = ["a b", "ab", "a\tb ", None, "", " \n", "é\u00a0", "é", "ab" * 50_000, "a b" * 50_000, "A b"]
     rows = [(i, t, "x", "y") for i, t in enumerate(texts)]
