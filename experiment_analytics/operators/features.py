@@ -3,12 +3,13 @@ subgroup analysis that cannot leak the treatment's effect."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from experiment_analytics.functions.numeric import day_of
 from experiment_analytics.operators.attribution import attribute
 from experiment_analytics.operators.population import UNIT_KEYS, experiment_units
+from experiment_analytics.operators.running_counts import running_counts
 from experiment_analytics.session import materialize
 from experiment_analytics.sources.tables import Tables
 from experiment_analytics.spec import LOGIN, SEND_MESSAGE
@@ -28,29 +29,13 @@ def known_activity(units: DataFrame, activity: DataFrame, days: int, event_type:
                                            F.count(F.lit(1)).alias("active_days"), F.max("latest").alias("latest"))
 
 
-def members_before(members: DataFrame, moments: DataFrame) -> DataFrame:
-    """``company_id, at, before``: the members that each company had before each of its ``moments``.
-
-    Totals run over the hours of a company first, then within each hour, so a company with most of the
-    accounts never meets in one task.
-    """
-    events = members.select("company_id", F.col("created_at").alias("at"), F.lit(1).alias("joined")).unionByName(
-        moments.select("company_id", "at", F.lit(0).alias("joined")))
-    at = events.groupBy("company_id", "at").agg(F.sum("joined").alias("joined")).withColumn("hour", F.date_trunc("hour", "at"))
-    company = Window.partitionBy("company_id")
-    earlier = at.groupBy("company_id", "hour").agg(F.sum("joined").alias("joined")).select(
-        "company_id", "hour", F.coalesce(F.sum("joined").over(company.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("company_id", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = at.withColumn("so_far", F.coalesce(F.sum("joined").over(within), F.lit(0)))
-    return so_far.join(earlier, ["company_id", "hour"]).select("company_id", "at", (F.col("earlier") + F.col("so_far")).alias("before"))
-
-
 def exposure_features(tables: Tables, days: int = 28, event_type: str = "engagement") -> DataFrame:
     """One row per exposed unit of every experiment. Activity that happens or arrives at or after the
     exposure changes nothing. Counts of nothing are 0; ``idle_hours`` is then NULL."""
     units = experiment_units(tables.assignments, tables.members, member_columns=("created_at", "company_id"))
     units = materialize(units.where(F.col("treatment_start").isNotNull()).withColumnRenamed("treatment_start", "exposed_at"))
-    coworkers = members_before(tables.members, units.select("company_id", F.col("exposed_at").alias("at"))).withColumnRenamed("at", "exposed_at")
+    joined_at = tables.members.select("company_id", F.col("created_at").alias("at"), F.lit(1).alias("n"))
+    coworkers = running_counts(joined_at, units.select("company_id", F.col("exposed_at").alias("at")), ["company_id"]).withColumnRenamed("at", "exposed_at")
     # As long as the number of experiments that run on one account.
     seen = (tables.assignments.groupBy("user_id", F.col("experiment").alias("other")).agg(F.min("occurred_at").alias("first"))
             .groupBy("user_id").agg(F.collect_list(F.struct("other", "first")).alias("seen")))

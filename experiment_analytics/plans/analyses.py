@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from experiment_analytics.functions.normal import normal_two_sided_p
 from experiment_analytics.functions.numeric import cohort_of, month_start, ts
-from experiment_analytics.operators import (inference, joint, reports, resampling, restatement, scorecards, spillover, subgroups, survival,
+from experiment_analytics.operators import (inference, joint, reports, resampling, responses, restatement, scorecards, spillover, subgroups, survival,
                                             transitions, uplift)
 from experiment_analytics.operators.attribution import attribute, unit_metrics, window_rows
 from experiment_analytics.operators.cohorts import activation_cohorts as _activation_cohorts
@@ -373,3 +373,13 @@ def honest_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ["device", "location", "language", "tenure"]
     return subgroups.subgroup_effects(units, features, "logins").select(
         "experiment_group", "user_id", "logins", *features, "half", "subgroup", "effect", "std_error")
+
+
+def coworker_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether messages written with the new publisher draw more activity from coworkers in the next half hour."""
+    t = load_tables(spark, data_dir)
+    spec = PUBLISHER_UPDATE
+    units = experiment_units(t.assignments, t.members, spec.experiment, [spec.control, spec.treatment], member_columns=("company_id",))
+    messages = attribute(units, t.activity.where(F.col("event_name") == SEND_MESSAGE), end=spec.end, event_type=spec.event_type)
+    messages = messages.select("experiment_group", "user_id", "company_id", "occurred_at").distinct()
+    return responses.response_report(responses.coworker_responses(messages, t.activity, t.members, spec.event_type), spec.control, spec.treatment)

@@ -805,3 +805,28 @@ SELECT experiment, experiment_group, user_id, exposed_at, COALESCE(actions, 0),
        COALESCE(coworkers, 0), COALESCE(other_experiments, 0)
 FROM units LEFT JOIN known USING (experiment, experiment_group, user_id)
 LEFT JOIN colleagues USING (experiment, experiment_group, user_id) LEFT JOIN others USING (experiment, experiment_group, user_id)"""
+
+# Without the p-value, as above.
+COWORKER_RESPONSE_REPORT_SQL = f"""WITH {_units('publisher_update')},
+{_attributed()},
+messages AS (
+  SELECT DISTINCT experiment_group, user_id, company_id, occurred_at AS t FROM att JOIN members USING (user_id)
+  WHERE event_name = 'send_message' AND experiment_group IN ('control_group', 'test_group')
+),
+others AS (SELECT user_id AS other, company_id, occurred_at FROM activity JOIN members USING (user_id) WHERE event_type = 'engagement'),
+counts AS (
+  SELECT experiment_group, user_id, t, COUNT(*) FILTER (WHERE occurred_at > t) AS after, COUNT(*) FILTER (WHERE occurred_at < t) AS before
+  FROM messages m LEFT JOIN others o ON o.company_id = m.company_id AND other <> user_id
+   AND occurred_at >= t - INTERVAL 30 MINUTE AND occurred_at <= t + INTERVAL 30 MINUTE
+  GROUP BY ALL
+),
+per_user AS (SELECT experiment_group, user_id, COUNT(*) AS n, AVG(before) AS before, AVG(after) AS after FROM counts GROUP BY ALL),
+arms AS (
+  SELECT experiment_group, COUNT(*) AS users, SUM(n) AS messages, AVG(before) AS before, AVG(after) AS after, AVG(after - before) AS response,
+         VAR_SAMP(after - before) / COUNT(*) AS error
+  FROM per_user GROUP BY ALL
+)
+SELECT a.experiment_group, a.users, a.messages, a.before, a.after, a.response,
+       CASE WHEN a.experiment_group = 'control_group' THEN 0 ELSE a.response - c.response END AS difference,
+       CASE WHEN a.experiment_group = 'control_group' THEN 0 ELSE (a.response - c.response) / NULLIF(SQRT(a.error + c.error), 0) END AS t_stat
+FROM arms a LEFT JOIN arms c ON c.experiment_group = 'control_group'"""
