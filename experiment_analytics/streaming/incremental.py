@@ -11,9 +11,8 @@ the job succeeds, so a day's partition exists exactly when the day is finished:
 - the stored totals per unit are the sums over the day partitions, and a unit's
   ``last_arrival_day`` is the latest day whose delta changed it.
 
-Per day, only that day's rows are read: the filter is a range on ``ingested_at``, and
-the log is stored in arrival order, so Parquet skips other days' row groups. The unit
-table is written once per run and read back by every day's job.
+The log meets the units once per run, whatever the number of days: the attributed rows of all
+days to merge are stored by arrival day, and each day's job reads only its own.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from experiment_analytics.functions.numeric import ts
 from experiment_analytics.operators.attribution import attribute
 from experiment_analytics.operators.population import experiment_units
 from experiment_analytics.session import work_dir
+from experiment_analytics.sources.sinks import write_partitions
 from experiment_analytics.sources.tables import load_tables
 from experiment_analytics.spec import PUBLISHER_UPDATE, ExperimentSpec
 
@@ -39,18 +39,24 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("messages", T.LongType()), T.StructField("marker", T.BooleanType()),
     T.StructField("arrival_day", T.DateType()),
 ])
-UNITS_SCHEMA = "experiment_group string, user_id bigint, treatment_start timestamp_ntz"
+ATTRIBUTED_SCHEMA = "experiment_group string, user_id bigint, event_name string, arrival_day date"
 
 
-def day_counts(activity: DataFrame, units: DataFrame, spec: ExperimentSpec, day: dt.date) -> DataFrame:
+def attributed_by_day(spark: SparkSession, path: str, activity: DataFrame, units: DataFrame,
+                      spec: ExperimentSpec) -> DataFrame:
+    """The attributed rows of ``activity``, stored at ``path`` by arrival day and read back."""
+    rows = attribute(units, activity, end=spec.end, event_type=spec.event_type, columns=("event_name", "ingested_at"))
+    write_partitions(rows.select(*KEYS, "event_name", F.to_date("ingested_at").alias("arrival_day")), path, ["arrival_day"])
+    return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(path)
+
+
+def day_counts(attributed: DataFrame, day: dt.date) -> DataFrame:
     """Per-unit attributed rows, logins and messages among the rows that arrived on ``day``."""
-    start, stop = day.isoformat(), (day + dt.timedelta(days=1)).isoformat()
-    arrived = activity.where((F.col("ingested_at") >= ts(start)) & (F.col("ingested_at") < ts(stop)))
-    attributed = attribute(units, arrived, end=spec.end, event_type=spec.event_type, columns=("event_name",))
     name = F.col("event_name")
-    return attributed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("attributed_rows"),
-                                         F.count_if(name == "login").alias("logins"),
-                                         F.count_if(name == "send_message").alias("messages"))
+    return attributed.where(F.col("arrival_day") == F.lit(day)).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("attributed_rows"),
+        F.count_if(name == "login").alias("logins"),
+        F.count_if(name == "send_message").alias("messages"))
 
 
 class IncrementalMetricTable:
@@ -95,11 +101,8 @@ class IncrementalMetricTable:
                      F.max("arrival_day").alias("last_arrival_day")))
 
 
-def arrival_days(activity: DataFrame, since: dt.date | None = None) -> list[dt.date]:
-    """The distinct arrival dates of the log from ``since`` on, oldest first (one row per day
-    reaches the driver)."""
-    if since is not None:
-        activity = activity.where(F.col("ingested_at") >= ts(since.isoformat()))
+def arrival_days(activity: DataFrame) -> list[dt.date]:
+    """The distinct arrival dates of the log, oldest first (one row per day reaches the driver)."""
     return sorted(r["d"] for r in activity.select(F.to_date("ingested_at").alias("d")).distinct().collect())
 
 
@@ -108,12 +111,13 @@ def run_incremental(spark: SparkSession, root: str, activity: DataFrame, units:
     """Merge every arrival day from the newest stored one on, oldest first, and return the totals.
 
     Rows arrive in order of time, so days before the newest stored one are complete."""
-    snapshot = f"{root}/units"
-    units.select("experiment_group", "user_id", "treatment_start").write.mode("overwrite").parquet(snapshot)
-    frozen = spark.read.schema(UNITS_SCHEMA).parquet(snapshot)
     store = IncrementalMetricTable(spark, root)
-    for day in arrival_days(activity, since=max(store.finished_days(), default=None)):
-        store.write_day(day_counts(activity, frozen, spec, day), day)
+    newest = max(store.finished_days(), default=None)
+    if newest is not None:
+        activity = activity.where(F.col("ingested_at") >= ts(newest.isoformat()))
+    attributed = attributed_by_day(spark, f"{root}/attributed", activity, units, spec)
+    for day in arrival_days(activity):
+        store.write_day(day_counts(attributed, day), day)
     return store.current()
 
 
