@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.functions.numeric import day_of, seconds_between
+from experiment_analytics.operators.attribution import ROWS_PER_TASK
 
 ACTIVITY_COLUMNS = ["user_id", "occurred_at", "event_type", "event_name", "location", "device", "client",
                     "ingested_at"]
 
 DAY_MICROS = 86_400_000_000
 
+# Parts of the log that are counted to find rows repeated so often that one task should not get all copies.
+SLICES = 4096
+
 
 def activity_quality_daily(activity: DataFrame, members: DataFrame) -> DataFrame:
     """Per arrival day: rows, duplicates beyond the first copy, missing fields, rows of
@@ -52,6 +56,25 @@ def dedupe_activity(activity: DataFrame) -> DataFrame:
     return activity.select(*ACTIVITY_COLUMNS).distinct()
 
 
+def dedupe_by_date(activity: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """One copy of each distinct row, with its ``occurred_date``; the rows of a date lie together.
+
+    Equal rows meet in the same shuffle that gathers the dates. Where a row is repeated so often
+    that its slice of the log exceeds the others by ``rows_per_task``, the copies in that slice are
+    combined before, so they never gather in one task.
+    """
+    rows = activity.select(*ACTIVITY_COLUMNS)
+    place = F.xxhash64("user_id", "occurred_at", "ingested_at")
+    slice_of = F.pmod(place, F.lit(SLICES))
+    sizes = rows.groupBy(slice_of.alias("slice")).agg(F.count(F.lit(1)).alias("n")).collect()
+    usual = 2 * sum(r["n"] for r in sizes) / SLICES
+    crowded = [r["slice"] for r in sizes if r["n"] > usual + rows_per_task]
+    if crowded:
+        rows = rows.where(~slice_of.isin(crowded)).unionByName(dedupe_activity(rows.where(slice_of.isin(crowded))))
+    return (rows.withColumns({"occurred_date": day_of("occurred_at"), "_place": place})
+            .repartitionByRange("occurred_date", "_place").distinct().drop("_place"))
+
+
 def late_arrival_profile(activity: DataFrame) -> DataFrame:
     """Per event day: rows and how late they arrived (seconds from occurrence to ingestion)."""
     rows = activity.where(F.col("occurred_at").isNotNull())

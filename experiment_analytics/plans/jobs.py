@@ -85,10 +85,8 @@ def load_members(spark: SparkSession, data_dir: str, target: str | None = None)
 # ---------------------------------------------------------------- compaction
 
 def run_dedupe_activity(activity: DataFrame, target: str) -> None:
-    """De-duplicate and store by event date. Copies of a row are combined before the shuffle, so
-    a row repeated any number of times never gathers in one task."""
-    rows = activity.select(*quality.ACTIVITY_COLUMNS).distinct()
-    sinks.write_partitions(rows.withColumn("occurred_date", day_of("occurred_at")), target, ["occurred_date"])
+    """De-duplicate and store by event date, with one shuffle for both."""
+    sinks.write_partitions(quality.dedupe_by_date(activity), target, ["occurred_date"], gathered=True)
 
 
 def dedupe_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -17,13 +17,14 @@ from pyspark.sql import types as T
 ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], gathered: bool = False) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by ``partition_by``.
 
     The rows are clustered by partition value first; adaptive execution splits large values
-    over several tasks and files.
+    over several tasks and files. Rows that are ``gathered`` by value already are written as they lie.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    rows = df if gathered else df.hint("rebalance", *partition_by)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).parquet(path))
 
 
