@@ -2,12 +2,12 @@
 
 Every profile here is a grouped aggregate over the log, partially combined in each
 task before its shuffle, so a hot account or a flood of identical rows collapses
-to a few rows per task. Exact duplicates are found by grouping on all columns.
+to a few rows per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from experiment_analytics.functions.numeric import day_of, seconds_between
@@ -16,6 +16,8 @@ from experiment_analytics.operators.attribution import ROWS_PER_TASK
 ACTIVITY_COLUMNS = ["user_id", "occurred_at", "event_type", "event_name", "location", "device", "client",
                     "ingested_at"]
 
+TEXT_COLUMNS = ["event_type", "event_name", "location", "device", "client"]
+
 DAY_MICROS = 86_400_000_000
 
 # Parts of the log that are counted to find rows repeated so often that one task should not get all copies.
@@ -26,29 +28,39 @@ def activity_quality_daily(activity: DataFrame, members: DataFrame) -> DataFrame
     """Per arrival day: rows, duplicates beyond the first copy, missing fields, rows of
     unknown accounts, rows arriving more than 24 hours late, non-standard event names.
 
-    Plan: distinct rows with their copy count (one shuffle of the log), then per arrival
-    day and account (small), joined to ``members`` to flag unknown accounts, then per day.
+    Plan: most counts need no more than a sum per day in each task. Distinct rows are counted by
+    account, both times and 128 bits of hash of the texts, so the texts are never shuffled. Unknown
+    accounts are found among the counts per account and day.
     """
-    copies = activity.groupBy(*ACTIVITY_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    c = F.col("c")
+    day = day_of("ingested_at").alias("arrival_day")
     late = F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.col("ingested_at")) > F.lit(DAY_MICROS)
     odd_name = F.col("event_name").isNotNull() & (F.col("event_name") != F.lower(F.trim(F.col("event_name"))))
-    per_account = copies.groupBy(day_of("ingested_at").alias("arrival_day"), "user_id").agg(
-        F.sum(c).alias("rows"),
-        F.sum(c - 1).alias("duplicate_rows"),
-        F.sum(F.when(F.col("occurred_at").isNull(), c).otherwise(0)).alias("null_occurred_at"),
-        F.sum(F.when(F.col("event_type").isNull(), c).otherwise(0)).alias("null_event_type"),
-        F.sum(F.when(F.col("event_name").isNull(), c).otherwise(0)).alias("null_event_name"),
-        F.sum(F.when(late, c).otherwise(0)).alias("late_rows"),
-        F.sum(F.when(odd_name, c).otherwise(0)).alias("nonstandard_names"))
-    known = members.select("user_id", F.lit(True).alias("_known"))
-    flagged = per_account.join(known, "user_id", "left")
-    counts = ["rows", "duplicate_rows", "null_occurred_at", "null_event_type", "null_event_name"]
-    return flagged.groupBy("arrival_day").agg(
-        *[F.sum(x).cast("bigint").alias(x) for x in counts],
-        F.sum(F.when(F.col("_known").isNull(), F.col("rows")).otherwise(0)).cast("bigint").alias("unknown_user_rows"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
-        F.sum("nonstandard_names").cast("bigint").alias("nonstandard_names"))
+    per_day = activity.groupBy(day).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("occurred_at").isNull()).alias("null_occurred_at"),
+        F.count_if(F.col("event_type").isNull()).alias("null_event_type"),
+        F.count_if(F.col("event_name").isNull()).alias("null_event_name"),
+        F.count_if(late).alias("late_rows"),
+        F.count_if(odd_name).alias("nonstandard_names"))
+
+    texts = [part for c in TEXT_COLUMNS for part in (F.col(c).isNull(), F.col(c))]  # a hash alone skips nulls
+    distinct = (activity.select("user_id", "occurred_at", "ingested_at", F.xxhash64(*texts).alias("hash"),
+                                F.xxhash64(F.lit(1), *texts).alias("hash2")).distinct()
+                .groupBy(day).agg(F.count(F.lit(1)).alias("distinct_rows")))
+
+    unknown = (activity.groupBy("user_id", day).agg(F.count(F.lit(1)).alias("n"))
+               .join(members.select("user_id"), "user_id", "left_anti")
+               .groupBy("arrival_day").agg(F.sum("n").alias("unknown_user_rows")))
+
+    parts = per_day.unionByName(distinct, allowMissingColumns=True).unionByName(unknown, allowMissingColumns=True)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
+
+    return parts.groupBy("arrival_day").agg(
+        total("rows").alias("rows"), (total("rows") - total("distinct_rows")).alias("duplicate_rows"),
+        *[total(x).alias(x) for x in ("null_occurred_at", "null_event_type", "null_event_name", "unknown_user_rows",
+                                      "late_rows", "nonstandard_names")])
 
 
 def dedupe_activity(activity: DataFrame) -> DataFrame:

@@ -55,3 +55,11 @@ def test_a_row_repeated_very_often_is_combined_before(spark):
     found = quality.dedupe_by_date(log, rows_per_task=20)
     assert _plan(found).count("Exchange ") == 2
     assert found.count() == 5 and found.drop("occurred_date").exceptAll(log.distinct()).isEmpty()
+
+
+def test_daily_quality_shuffles_no_texts(spark):
+    members = spark.createDataFrame([(1,)], "user_id long")
+    found = quality.activity_quality_daily(_log(spark, copies=3), members)
+    assert sorted(map(tuple, found.collect())) == [(dt.date(2014, 6, 1), 1, 0, 0, 0, 1, 1, 0, 0),
+                                                   (dt.date(2014, 6, 3), 7, 3, 2, 2, 2, 2, 5, 1)]
+    assert not [x for x in _plan(found).splitlines() if "Exchange " in x and "client" in x]
