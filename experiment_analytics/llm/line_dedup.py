@@ -248,12 +248,13 @@ def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
     held = (met.where(F.col("lines") > GROUP_LIMIT).join(left.select("key").distinct(), "key").select("hash").distinct()
             .join(lines.select("hash", "copies", _words(F.col("line")).alias("words")), "hash"))
     number = F.row_number().over(Window.partitionBy("hash", "word").orderBy("at"))
-    single = held.select("hash", "copies", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).withColumn("number", number)
-    found = single.groupBy("word", "number").agg(F.count("*").alias("often"))
-    rarest = Window.partitionBy("hash").orderBy("often", "word", "number")
-    split = (single.join(found, ["word", "number"]).withColumn("rank", F.row_number().over(rarest))
+    single = (held.select("hash", "copies", F.size("words").alias("size"), F.posexplode(F.transform("words", lambda word: F.xxhash64(word))).alias("at", "word"))
+              .select("hash", "copies", "size", F.xxhash64("word", number).alias("key")))
+    often = F.count("*").over(Window.partitionBy("key"))
+    rank = F.row_number().over(Window.partitionBy("hash").orderBy("often", "key"))
+    split = (single.withColumn("often", often).withColumn("rank", rank)
              .where((F.col("rank") <= _word_edits(F.col("size")) + 1) & (F.col("often") > 1)))
-    split = stored(split.select(F.xxhash64("word", "number").alias("key"), "hash", "copies"), "line-groups")
+    split = stored(split.select("key", "hash", "copies"), "line-groups")
     central_again, left_again = _to_centres(split, lines)
     return central.unionByName(few).unionByName(central_again).unionByName(_to_each_other(left_again, split, lines)).distinct()
 

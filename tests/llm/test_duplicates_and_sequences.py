@@ -154,6 +154,21 @@ def test_lines_of_one_template_are_not_compared_pair_by_pair(spark):
     assert [r.place.id for r in line_dedup.repeated_lines(docs).collect()] == [20_000]
 
 
+def test_rare_words_are_counted_without_a_join(spark, monkeypatch):
+    plans, stored = [], line_dedup.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    monkeypatch.setattr(line_dedup, "GROUP_LIMIT", 1)
+    # Notices made up for the test.
+    docs = documents(spark, [f"this notice tells you that parcel a{i} and parcel b{i} and parcel c{i} will be with you" for i in range(9)])
+    assert line_dedup.repeated_lines(docs).count() == 0
+    joins = [line for plan in plans for line in plan.split("\n") if "Join" in line]
+    assert joins and not [line for line in joins if "word#" in line]
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}, (5, 2, 1), 1.5, 2) == pytest.approx({"a": 200, "b": 500 / 3, None: 250 / 3})
     assert mixing.source_targets({"a": 0, "b": 10}, (5, 2), 1.5, 2) == pytest.approx({"a": 0, "b": 15})
