@@ -35,14 +35,38 @@ ARROW_SEGMENT = pa.schema({"part": pa.int32(), "segment": pa.int32(), "ids": pa.
 
 
 def _pack_bits(values: np.ndarray, width: int) -> bytes:
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(bits[:, :width], bitorder="little").tobytes()
+    """The low ``width`` bits of all values in a row, the lowest bit first."""
+    if width > 16:
+        bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+        return np.packbits(bits[:, :width], bitorder="little").tobytes()
+    # Eight values fill ``width`` bytes: they are joined to twos, to fours, and to two words of 64 bits.
+    ones = np.zeros(-(-len(values) // 8) * 8, np.uint64)
+    ones[:len(values)] = values & np.uint32((1 << width) - 1)
+    twos = ones[::2] | ones[1::2] << width
+    fours = twos[::2] | twos[1::2] << 2 * width
+    words = np.empty((len(fours) // 2, 2), "<u8")
+    words[:, 0] = fours[::2] | fours[1::2] << 4 * width
+    words[:, 1] = fours[1::2] >> 64 - 4 * width
+    return words.view(np.uint8)[:, :width].tobytes()[:(len(values) * width + 7) // 8]
 
 
 def _unpack_bits(data: memoryview, count: int, width: int) -> np.ndarray:
-    bits = np.zeros((count, 32), np.uint8)
-    bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width, bitorder="little").reshape(count, width)
-    return np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    if width > 16:
+        bits = np.zeros((count, 32), np.uint8)
+        bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width, bitorder="little").reshape(count, width)
+        return np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    eights = -(-count // 8)
+    filled = np.zeros(eights * width, np.uint8)
+    filled[:len(data)] = np.frombuffer(data, np.uint8)
+    words = np.zeros((eights, 16), np.uint8)
+    words[:, :width] = filled.reshape(eights, width)
+    low, high = words.view("<u8").T
+    high = low >> 4 * width | high << 64 - 4 * width
+    values = np.empty((eights, 8), np.uint32)
+    for i in range(4):
+        values[:, i] = low >> i * width & (1 << width) - 1
+        values[:, 4 + i] = high >> i * width & (1 << width) - 1
+    return values.ravel()[:count]
 
 
 def pack_block(ids: np.ndarray) -> bytes:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import sys
@@ -106,12 +107,15 @@ class TextEncoder:
                 pieces += _PIECES.findall(text)
             pieces.append("")
             ends.append(len(pieces))
-        if new := set(pieces).difference(self._place):
-            kept = len(self._place)
+        # Most pieces are known, so each is looked up once and only the others are gathered.
+        place = np.fromiter(map(self._place.get, pieces, itertools.repeat(-1)), np.int64, len(pieces))
+        if len(unknown := np.flatnonzero(place < 0)):
+            new, kept = {pieces[i] for i in unknown.tolist()}, len(self._place)
             self._learn(new)
-            if len(self._place) < kept + len(new):  # some were forgotten to make room
+            if len(self._place) < kept + len(new):  # some were forgotten to make room, and all others moved
                 self._learn(set(pieces).difference(self._place))
-        place = np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
+                unknown = np.arange(len(pieces))
+            place[unknown] = [self._place[pieces[i]] for i in unknown.tolist()]
         self._uses += np.bincount(place, minlength=len(self._uses))
         starts = self._starts[place]
         sizes = self._starts[place + 1] - starts

@@ -4,6 +4,7 @@ plain Python or as round trips."""
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -250,6 +251,32 @@ def test_any_range_of_packed_ids_can_be_read():
         assert token_files.unpack_block(token_files.pack_block(np.array(odd, np.uint32))).tolist() == odd
 
 
+def test_packed_bits_lie_in_a_row_and_take_little_memory():
+    values = np.random.default_rng(5).integers(0, 1 << 32, 4096, np.uint32)
+    for width in range(33):
+        for count in (1, 8, 13):
+            low = [int(x) % (1 << width) for x in values[:count]]
+            packed = token_files._pack_bits(values[:count], width)
+            assert packed == sum(x << i * width for i, x in enumerate(low)).to_bytes((count * width + 7) // 8, "little")
+            assert token_files._unpack_bits(memoryview(packed), count, width).tolist() == low
+    tracemalloc.start()
+    token_files.pack_block(values % 50_000)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 32 * len(values)  # less than a byte for each bit
+
+
+def test_ids_stay_the_same_when_pieces_are_forgotten():
+    encoder = tokens.TextEncoder(tokens.tokenizer_file(), memory=40)
+    plain = Tokenizer.from_file(tokens.tokenizer_file())
+    for i in range(0, 60, 3):
+        texts = [f"word{i} of{i}, the end", f"the end of{i + 1} word{i % 7}"]
+        ids, bounds = encoder.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [
+            [*plain.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    assert len(encoder._place) <= 40
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     ids = encoded(ODD_TEXTS)
     sequences, seen = {}, {i: [] for i in ids}
