@@ -16,6 +16,9 @@ For words the segments lie in a row from both ends of a line. Edits before a seg
 moved it, by as many words as there are segments before it, and the other line is probed at all of
 these places. Many lines may share a segment, as those of a template do. Such lines are split by the
 words that are rarest among them: of one more than edits are allowed, one is untouched too.
+
+Texts are long and pairs are many, so a pair is first judged by marks: the number of words of each line,
+and 64 bits of which each word turns one over. Only texts of pairs that may be near are fetched.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ SEGMENTS = (4, 10)
 MOST_WORDS_BY_CHARACTER = 2 * WORDS_PER_EDIT
 # Lines that make up more than one in so many are fewer than that, so a list of them is short.
 COMMON_SHARE = 1000
+# What a key stands for: a segment at its own place or at another, or, from 0 on, characters.
+OWN, PROBE = -1, -2
 # So many lines to read again are sent to every task; more are shuffled.
 BROADCAST_LINES = 2_000_000
 
@@ -82,30 +87,6 @@ def _word_edits(count: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(count / WORDS_PER_EDIT).cast("int"))
 
 
-def _segment_keys(words: Column) -> Column:
-    """Keys of the segments of a line's words, with ``own`` for those at their own place; none if it is short."""
-    def of(words: Column) -> Column:
-        count = F.size(words)
-        edits = _word_edits(count)
-
-        def side(sign: int, segments: Column, size: int) -> Column:
-            def at(i: Column, moved: Column) -> Column:
-                start = i * size + moved if sign > 0 else count - size - i * size - moved
-                inside = (start >= 0) & (start + size <= count)
-                return F.when(inside, F.struct(F.xxhash64(F.lit(sign * size), i, F.slice(words, F.greatest(start, F.lit(0)) + 1, size)).alias("key"),
-                                               (moved == 0).alias("own")))
-            return F.flatten(F.transform(F.sequence(F.lit(0), segments - 1), lambda i: F.transform(F.sequence(-i, i), lambda moved: at(i, moved))))
-
-        def sized(size: int, wanted: Column) -> Column:
-            found = F.concat(side(1, F.floor((edits + 2) / 2).cast("int"), size), side(-1, F.floor((edits + 1) / 2).cast("int"), size))
-            return F.when(wanted, F.array_compact(found)).otherwise(F.array().cast("array<struct<key:bigint,own:boolean>>"))
-
-        short, long = SEGMENTS  # a line at the border may meet lines of both kinds
-        return F.concat(sized(short, count.between(LEAST_WORDS, WORDS_PER_EDIT)), sized(long, count >= WORDS_PER_EDIT))
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    return F.get(F.transform(F.array(hashed), of), 0)  # the words are hashed once, not for each segment
-
-
 def within_word_edits(a: Column, b: Column) -> Column:
     """Whether few enough word edits turn one array of words into the other.
 
@@ -178,41 +159,79 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Copies of a very common line would all gather at its keys, so only its first one is looked at.
     once = texts.join(F.broadcast(common.select(*same, F.col("first").alias("kept"), F.col("copies").alias("known"))), same, "left").where("kept is null or kept = place")
     meeting = stored(_meeting(once, near_length), "line-keys")
-    needed = meeting.select("hash").distinct()
-    if meeting.count() <= BROADCAST_LINES:
-        needed = F.broadcast(needed)
+    needed = _few(meeting.select("hash").distinct(), meeting)
     lines = stored(once.join(needed, "hash").groupBy(*same).agg(F.min(F.struct("place", "line")).alias("one"), F.coalesce(F.max("known"), F.count("*")).alias("copies"))
-                   .select("hash", "one.*", "copies"), "line-texts")
-    cut = meeting.where("own is null").join(lines, "hash").select("place", "line", "shorter", "block")
+                   .select("hash", "one.*", "copies", _marks(_words(F.col("one.line"))).alias("marks")), "line-texts")
+    cut = lines.join(_few(meeting.where("own is null"), meeting), "hash").select("place", "line", "shorter", "block")
     words = meeting.where("own is not null").select("key", "hash")
     parts = connected_components(_near_links(cut).unionByName(_word_links(words, lines)))
 
     moved = parts.where("node != component").select(F.col("node").alias("first"), "component")
-    firsts = (distinct.join(moved, "first", "left").where("copies > 1 or component is not null")
-              .select(*same, "copies", F.coalesce("component", "first").alias("first")))
+    firsts = stored(distinct.join(moved, "first", "left").where("copies > 1 or component is not null")
+                    .select(*same, F.coalesce("component", "first").alias("first")), "line-firsts")
     # The copies of a very common line stay where they are and do not gather in one task.
     often = F.broadcast(firsts.join(F.broadcast(common.select(*same)), same))
     named = seen.join(often, same).unionByName(seen.join(often, same, "left_anti").join(firsts, same))
     return named.where("place != first").select("place", "first")
 
 
+def _few(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """``rows`` to be joined, sent to every task if the stored table ``counted``, which has no fewer, is short."""
+    return F.broadcast(rows) if counted.count() <= BROADCAST_LINES else rows
+
+
+def _marks(words: Column) -> Column:
+    """The number of words, and 64 bits of which each word turns one over."""
+    bits = F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))))
+    return F.struct(F.size(words).alias("size"), bits.alias("bits"))
+
+
+def _maybe_near(a: Column, b: Column) -> Column:
+    """Whether lines with these marks may be few word edits apart: an edit turns two bits over at most."""
+    edits = _word_edits(F.least(a.size, b.size))
+    return (F.abs(a.size - b.size) <= edits) & (F.bit_count(a.bits.bitwiseXOR(b.bits)) <= 2 * edits)
+
+
 def _meeting(texts: DataFrame, near_length: int) -> DataFrame:
     """The keys that different lines share, with the hashes of these lines. Keys of characters tell
     ``shorter`` and ``block``, see :func:`_around`, and keys of words ``own``."""
-    texts = texts.select("hash", "line", F.char_length("line").alias("length"), _words(F.col("line")).alias("words"))
-    line, length = F.col("line"), F.col("length")
-    few_words = F.size("words") <= MOST_WORDS_BY_CHARACTER
-    nothing = F.lit(None)
-    characters = F.array(*[
-        F.struct(F.when(few_words & (length - less >= near_length), _around(line, length - less, F.lit(block), 1)[0]).alias("key"),
-                 nothing.cast("boolean").alias("own"), (length - less).alias("shorter"), F.lit(block).alias("block"))
-        for less in range(EDITS + 1) for block in (0, 1)])
-    segments = F.transform(_segment_keys(F.col("words")), lambda s: F.struct(s.key.alias("key"), s.own.alias("own"), nothing.cast("int").alias("shorter"),
-                                                                   nothing.cast("int").alias("block")))
-    keys = texts.select("hash", F.inline(F.concat(characters, segments))).where("key is not null")
+    hashed = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+    texts = texts.select("hash", "line", F.char_length("line").alias("length"), hashed.alias("words")).withColumn("count", F.size("words"))
+    line, length, count = F.col("line"), F.col("length"), F.col("count")
+    few_words = count <= MOST_WORDS_BY_CHARACTER
+
+    def side(size: int, segments: Column) -> Column:
+        """Segments in a row from the start, or from the end if the size is below 0."""
+        return F.struct(F.lit(None).cast("bigint").alias("key"), F.lit(None).cast("int").alias("kind"), F.lit(size).alias("size"),
+                        segments.cast("int").alias("segments"))
+
+    def characters(less: int, block: int) -> Column:
+        wanted = few_words & (length - less >= near_length)
+        return F.struct(F.when(wanted, _around(line, length - less, F.lit(block), 1)[0]).alias("key"), (2 * (length - less) + block).alias("kind"),
+                        F.lit(0).alias("size"), F.when(wanted, 1).alias("segments"))
+
+    short, long = SEGMENTS  # a line at the border may meet lines of both kinds
+    has_short, has_long, edits = count.between(LEAST_WORDS, WORDS_PER_EDIT), count >= WORDS_PER_EDIT, _word_edits(count)
+    sides = F.array(*[characters(less, block) for less in range(EDITS + 1) for block in (0, 1)],
+                    side(short, F.when(has_short, 1)), side(-short, F.when(has_short, 1)),
+                    side(long, F.when(has_long, F.floor((edits + 2) / 2))), side(-long, F.when(has_long, F.floor((edits + 1) / 2))))
+    # One row for each key, as functions on arrays of keys take several times as long.
+    rows = (texts.select("hash", "words", "count", F.inline(sides)).where("segments is not null")
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)).alias("i"))
+            .select("*", F.explode(F.sequence(-F.col("i"), F.col("i"))).alias("moved")))
+    size, i, moved = F.col("size"), F.col("i"), F.col("moved")
+    before = i * F.abs(size) + moved  # words between the segment and its end of the line
+    start = F.when(size > 0, before).otherwise(count + size - before)
+    keys = (rows.where((before >= 0) & (before + F.abs(size) <= count))
+            .select("hash", F.when(size == 0, F.col("key")).otherwise(F.xxhash64(size, i, F.slice("words", start + 1, F.abs(size)))).alias("key"),
+                    F.when(size == 0, F.col("kind")).when(moved == 0, OWN).otherwise(PROBE).alias("kind")))
     of_key = Window.partitionBy("key")
-    shared = keys.select("*", (F.min("hash").over(of_key) != F.max("hash").over(of_key)).alias("shared"), F.max("own").over(of_key).alias("any_own"))
-    return shared.where("shared and (own is null or any_own)").drop("shared", "any_own").distinct()
+    shared = keys.select("*", (F.min("hash").over(of_key) != F.max("hash").over(of_key)).alias("shared"), F.max("kind").over(of_key).alias("most"))
+    kind = F.col("kind")
+    return (shared.where((F.col("most") > PROBE) & F.col("shared")).distinct()
+            .select("hash", "key", F.when(kind < 0, kind == OWN).alias("own"), F.when(kind >= 0, F.shiftright(kind, 1)).alias("shorter"),
+                    F.when(kind >= 0, kind.bitwiseAND(F.lit(1))).alias("block")))
 
 
 def _near_links(cut: DataFrame) -> DataFrame:
@@ -239,48 +258,57 @@ def _near_links(cut: DataFrame) -> DataFrame:
 def _word_links(met: DataFrame, lines: DataFrame) -> DataFrame:
     """Links that join all lines which few word edits part; ``met`` has the hashes of lines by key."""
     size = F.count("*").over(Window.partitionBy("key"))
-    met = stored(met.select("key", "hash").distinct().withColumn("lines", size).join(lines.select("hash", "copies"), "hash"), "line-groups")
+    marked = lines.select("hash", "copies", "marks")
+    met = stored(met.select("key", "hash").distinct().withColumn("lines", size).join(marked, "hash"), "line-groups")
     central, left = _to_centres(met, lines)
     few = _to_each_other(left, met.where(F.col("lines") <= GROUP_LIMIT), lines)
 
     # Large groups with lines far from the centre: their lines meet again by the rarest words that each has, as
     # counted over all such lines.
-    held = (met.where(F.col("lines") > GROUP_LIMIT).join(left.select("key").distinct(), "key").select("hash").distinct()
-            .join(lines.select("hash", "copies", _words(F.col("line")).alias("words")), "hash"))
+    large = met.where(F.col("lines") > GROUP_LIMIT).join(left.select("key").distinct(), "key").select("hash").distinct()
+    held = lines.select("hash", "copies", "marks", _words(F.col("line")).alias("words")).join(_few(large, met), "hash")
     number = F.row_number().over(Window.partitionBy("hash", "word").orderBy("at"))
-    single = (held.select("hash", "copies", F.size("words").alias("size"), F.posexplode(F.transform("words", lambda word: F.xxhash64(word))).alias("at", "word"))
-              .select("hash", "copies", "size", F.xxhash64("word", number).alias("key")))
+    single = (held.select("hash", "copies", "marks", F.posexplode(F.transform("words", lambda word: F.xxhash64(word))).alias("at", "word"))
+              .select("hash", "copies", "marks", F.xxhash64("word", number).alias("key")))
     often = F.count("*").over(Window.partitionBy("key"))
     rank = F.row_number().over(Window.partitionBy("hash").orderBy("often", "key"))
     split = (single.withColumn("often", often).withColumn("rank", rank)
-             .where((F.col("rank") <= _word_edits(F.col("size")) + 1) & (F.col("often") > 1)))
-    split = stored(split.select("key", "hash", "copies"), "line-groups")
+             .where((F.col("rank") <= _word_edits(F.col("marks.size")) + 1) & (F.col("often") > 1)))
+    split = stored(split.select("key", "hash", "copies", "marks"), "line-groups")
     central_again, left_again = _to_centres(split, lines)
     return central.unionByName(few).unionByName(central_again).unionByName(_to_each_other(left_again, split, lines)).distinct()
 
 
 def _to_centres(groups: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from the lines of each group to its most common one, and ``key`` and ``one`` of those too far from it."""
-    centre = groups.groupBy("key").agg(F.max(F.struct("copies", "hash")).alias("most")).select("key", F.col("most.hash").alias("centre"))
-    tried = groups.join(centre, "key").where("hash != centre").select("key", "hash", "centre")
-    near = stored(_near_words(tried.select(F.col("hash").alias("a"), F.col("centre").alias("b")).distinct(), lines, ["a", "b"]), "line-links")
-    left = tried.join(near, (F.col("hash") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", F.col("hash").alias("one"))
+    """Links from the lines of each group to its most common one, and ``key``, ``one`` and ``marks`` of those too far from it."""
+    centre = groups.groupBy("key").agg(F.max(F.struct("copies", "hash", "marks")).alias("centre"))
+    tried = groups.join(centre, "key").where("hash != centre.hash").select("key", F.col("hash").alias("one"), "marks", "centre")
+    maybe = tried.where(_maybe_near(F.col("marks"), F.col("centre.marks")))
+    near = stored(_near_words(maybe.select(F.col("one").alias("a"), F.col("centre.hash").alias("b")), lines), "line-links")
+    left = tried.join(near, (F.col("one") == F.col("a")) & (F.col("centre.hash") == F.col("b")), "left_anti").select("key", "one", "marks")
     return near.select("place_a", "place_b").toDF("a", "b"), left
 
 
 def _to_each_other(left: DataFrame, groups: DataFrame, lines: DataFrame) -> DataFrame:
     """Links between the lines ``left`` over and all lines of their groups."""
-    pairs = left.join(groups.select("key", F.col("hash").alias("other")), "key").where("one != other")
-    return _near_words(pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct(), lines)
-
-
-def _near_words(pairs: DataFrame, lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Of pairs of hashes ``a``, ``b`` those of lines that few word edits part, as places ``a``, ``b``
-    (or, to ``keep`` the hashes, as ``place_a``, ``place_b``)."""
-    for end in ("a", "b"):
-        pairs = pairs.join(lines.select(F.col("hash").alias(end), F.col("place").alias(f"place_{end}"), _words(F.col("line")).alias(f"words_{end}")), end)
-    near = pairs.where(within_word_edits(F.col("words_a"), F.col("words_b")))
-    return near.select(*keep, "place_a", "place_b") if keep else near.select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))
+    others = groups.select("key", F.col("hash").alias("other"), F.col("marks").alias("other_marks"))
+    pairs = left.join(others, "key").where((F.col("one") != F.col("other")) & _maybe_near(F.col("marks"), F.col("other_marks")))
+    near = _near_words(pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")), lines)
+    return near.select("place_a", "place_b").toDF("a", "b")
+
+
+def _near_words(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of pairs of hashes ``a``, ``b`` those of lines that few word edits part, with ``place_a`` and ``place_b``."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("hash"))
+    # Both texts of a pair come together by one shuffle, which a line with many partners does not skew.
+    texts = lines.select("hash", "place", "line").join(_few(ends, pairs), "hash")
+    of_a = F.col("hash") == F.col("a")
+    both = texts.groupBy("a", "b").agg(*[F.max(F.when(end, F.struct("place", "line"))).alias(name) for name, end in (("one", of_a), ("other", ~of_a))])
+    # The words are found once, not at each place where the comparison names them.
+    words = F.array(F.struct(_words(F.col("one.line")).alias("a"), _words(F.col("other.line")).alias("b")))
+    near = F.exists(words, lambda pair: within_word_edits(pair.a, pair.b))
+    return both.where(near).select("a", "b", F.col("one.place").alias("place_a"), F.col("other.place").alias("place_b"))
 
 
 def _compare(met: DataFrame) -> DataFrame:

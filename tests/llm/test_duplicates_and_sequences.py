@@ -170,6 +170,20 @@ def test_rare_words_are_counted_without_a_join(spark, monkeypatch):
     assert joins and not [line for line in joins if "word#" in line]
 
 
+def test_texts_are_fetched_only_for_lines_whose_words_may_be_near(spark, monkeypatch):
+    fetched, near_words = [], line_dedup._near_words
+
+    def noted(pairs, *rest):
+        fetched.append(pairs.distinct().count())
+        return near_words(pairs, *rest)
+    monkeypatch.setattr(line_dedup, "_near_words", noted)
+    # Notices made up for the test: all begin alike, and only the last repeats another but for a word.
+    notices = [" ".join([f"p{i}" for i in range(10)] + [f"own{n}of{i}" for i in range(12)]) for n in range(9)]
+    docs = documents(spark, [*notices, notices[4].replace("own4of3", "new")])
+    assert [r.place.id for r in line_dedup.repeated_lines(docs).collect()] == [9]
+    assert fetched and max(fetched) <= 1
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}, (5, 2, 1), 1.5, 2) == pytest.approx({"a": 200, "b": 500 / 3, None: 250 / 3})
     assert mixing.source_targets({"a": 0, "b": 10}, (5, 2), 1.5, 2) == pytest.approx({"a": 0, "b": 15})
